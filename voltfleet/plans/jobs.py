@@ -17,6 +17,9 @@ from voltfleet.plans import reports
 from voltfleet.schemas import AMBIENT_SENSORS, TELEMETRY_TABLES, WEATHER_COLUMNS
 from voltfleet.session import run_dir
 from voltfleet.sources import forecast, sinks, tables
+from voltfleet.streaming.feeds import stream_refresh_market, stream_refresh_weather
+from voltfleet.streaming.ingest import stream_ingest_telemetry
+from voltfleet.streaming.live import stream_live_energy, stream_live_rack_delta, stream_thermal_alerts
 
 BATTERY_COLUMNS = ["site_id", "date", "timestamp", "rack_id", "battery_module_id", "module_voltage_V",
                    "rack_total_current_A", "module_temperature_C", "soc_percent"]
@@ -501,3 +504,38 @@ def fit_inverter_efficiency_curve_job(spark: SparkSession, root: str) -> DataFra
 def ingest_telemetry_job(spark: SparkSession, root: str) -> DataFrame:
     """Land the telemetry tables partitioned by slot day and report rows stored."""
     return sinks.ingest_telemetry(spark, root, run_dir(spark, "ingest_telemetry"))
+
+
+# --- streams ----------------------------------------------------------------------------------
+
+def stream_ingest_telemetry_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the landed telemetry into day-partitioned tables and report rows stored."""
+    work = run_dir(spark, "stream_ingest_telemetry")
+    return stream_ingest_telemetry(spark, root, f"{work}/store", f"{work}/checkpoints")
+
+
+def stream_refresh_market_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stream-label landed market prices and keep the latest snapshot per site published."""
+    work = run_dir(spark, "stream_refresh_market")
+    return stream_refresh_market(spark, root, f"{work}/out", f"{work}/checkpoint")
+
+
+def stream_refresh_weather_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stream-refresh forecast analytics and keep the latest forecast per site published."""
+    work = run_dir(spark, "stream_refresh_weather")
+    return stream_refresh_weather(spark, root, f"{work}/out", f"{work}/checkpoint")
+
+
+def stream_live_energy_job(spark: SparkSession, root: str) -> DataFrame:
+    """Daily energy and efficiency per site, kept current by a stream."""
+    return stream_live_energy(spark, root, run_dir(spark, "stream_live_energy"))
+
+
+def stream_live_rack_delta_job(spark: SparkSession, root: str) -> DataFrame:
+    """Rack temperature spread per 10-minute slot, kept current by a stream."""
+    return stream_live_rack_delta(spark, root, run_dir(spark, "stream_live_rack_delta"))
+
+
+def stream_thermal_alerts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Thermal alerts per site and 10-minute slot, kept current by a stream."""
+    return stream_thermal_alerts(spark, root, run_dir(spark, "stream_thermal_alerts"))
