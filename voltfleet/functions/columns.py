@@ -1,9 +1,9 @@
 """Column expressions shared by the operators.
 
 All of them are built from Spark's own functions, so they stay inside whole-stage code
-generation. Times are ``TIMESTAMP_NTZ`` wall-clock values; the helpers here use only zone-free
-arithmetic (``timestampdiff``/``timestampadd`` and field extraction), so the session time zone
-never shifts a reading.
+generation. Times are ``TIMESTAMP_NTZ`` wall-clock values. Spark's ``timestampdiff``,
+``timestampadd`` and ``date_trunc`` pass such values through the session time zone, which shifts readings inside a
+daylight-saving gap, so the helpers here build times from date and clock fields instead.
 """
 
 from __future__ import annotations
@@ -19,13 +19,33 @@ STEP_MINUTES = 10
 SLOTS_PER_DAY = 24 * 60 // STEP_MINUTES
 
 
+def _col(c: Column | str) -> Column:
+    return F.col(c) if isinstance(c, str) else c
 
-def _epoch() -> Column:
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
+def at_minute(day: Column, minute_of_day: Column) -> Column:
+    """Wall-clock time ``minute_of_day`` minutes after midnight of ``day`` (built from fields, zone-free)."""
+    return F.make_timestamp_ntz(F.year(day), F.month(day), F.dayofmonth(day),
+                                (minute_of_day / 60).cast("int"), minute_of_day % 60, F.lit(0))
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+
+def _seconds_of_day(t: Column) -> Column:
+    return F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
+
+
+def slot_number(ts: Column | str, step_minutes: int = STEP_MINUTES) -> Column:
+    """Count of sampling marks since 1970-01-01 of the nearest mark; consecutive marks differ by 1.
+
+    Computed from the date and the clock fields, so no session time zone or daylight-saving gap
+    can shift it. Fractions of a second are ignored, which never moves a reading across a
+    half-step boundary because those fall on whole seconds.
+    """
+    t = _col(ts)
+    step_s = step_minutes * 60
+    per_day = 24 * 60 // step_minutes
+    days = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("long")
+    within = F.floor((_seconds_of_day(t) + F.lit(step_s // 2)) / F.lit(step_s)).cast("long")
+    return days * per_day + within
 
 
 def slot_start(ts: Column | str, step_minutes: int = STEP_MINUTES) -> Column:
@@ -34,15 +54,16 @@ def slot_start(ts: Column | str, step_minutes: int = STEP_MINUTES) -> Column:
     With a 10-minute step, 23:59:57 goes to 00:00 of the next day and 12:05:00 to 12:10.
     A NULL time gives NULL.
     """
-    step_us = step_minutes * 60 * 1_000_000
-    shifted = F.timestamp_diff("MICROSECOND", _epoch(), _col(ts)) + F.lit(step_us // 2)
-    marks = F.floor(shifted / F.lit(step_us)).cast("long")
-    return F.timestamp_add("MINUTE", marks * F.lit(step_minutes), _epoch())
+    per_day = 24 * 60 // step_minutes
+    n = slot_number(ts, step_minutes)
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(n / per_day).cast("int"))
+    return at_minute(day, ((n % per_day) * step_minutes).cast("int"))
 
 
 def slot_date(ts: Column | str, step_minutes: int = STEP_MINUTES) -> Column:
     """Calendar day of the nearest sampling mark."""
-    return F.to_date(slot_start(ts, step_minutes))
+    per_day = 24 * 60 // step_minutes
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(slot_number(ts, step_minutes) / per_day).cast("int"))
 
 
 def short_module_id(module: Column | str) -> Column:
@@ -104,9 +125,10 @@ def date_keys(ts: Column | str) -> dict[str, Column]:
 def time_parts(ts: Column | str) -> dict[str, Column]:
     """Starts of the day, hour and minute, and the decimal hour of day (fractions of a second ignored)."""
     t = _col(ts)
-    day_start = F.to_date(t).cast("timestamp_ntz")
-    hour_start = F.timestamp_add("HOUR", F.hour(t), day_start)
-    minute_start = F.timestamp_add("MINUTE", F.minute(t), hour_start)
+    day = F.to_date(t)
+    day_start = at_minute(day, F.lit(0))
+    hour_start = at_minute(day, F.hour(t) * 60)
+    minute_start = at_minute(day, F.hour(t) * 60 + F.minute(t))
     decimal_hour = F.hour(t) + F.minute(t) / F.lit(60.0) + F.second(t) / F.lit(3600.0)
     return {"day_start": day_start, "hour_start": hour_start, "minute_start": minute_start,
             "decimal_hour": decimal_hour.cast("double")}

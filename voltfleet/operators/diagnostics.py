@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from voltfleet.functions.columns import clamp, slot_start
+from voltfleet.functions.columns import clamp, slot_number, slot_start
 from voltfleet.operators.assets import high_current_samples
 from voltfleet.operators.common import distinct_rows
 from voltfleet.operators.thermal import slot_readings
@@ -88,10 +88,9 @@ def ambient_slots(environment: DataFrame, sensor: str = "ambient_temp_sensor_01_
 def _with_previous(slots: DataFrame, minutes: int = 10) -> DataFrame:
     """Add ``T_prev``: the module's ``T`` at the slot exactly ``minutes`` earlier, else NULL."""
     w = Window.partitionBy(*MODULE).orderBy("slot_ts")
-    prev_ts = F.lag("slot_ts").over(w)
-    prev_t = F.lag("T").over(w)
-    gap_ok = prev_ts == F.timestamp_add("MINUTE", F.lit(-minutes), F.col("slot_ts"))
-    return slots.withColumn("T_prev", F.when(gap_ok, prev_t))
+    number = slot_number("slot_ts", minutes)
+    gap_ok = F.lag(number).over(w) == number - 1
+    return slots.withColumn("T_prev", F.when(gap_ok, F.lag("T").over(w)))
 
 
 def thermal_inputs(battery: DataFrame, environment: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltfleet.functions.columns import SLOTS_PER_DAY, STEP_MINUTES, slot_date, slot_start
+from voltfleet.functions.columns import SLOTS_PER_DAY, STEP_MINUTES, at_minute, slot_date, slot_number
 from voltfleet.operators.common import distinct_rows
 from voltfleet.schemas import AMBIENT_SENSORS
 
@@ -58,11 +58,9 @@ def null_profile(frame: DataFrame, table_name: str, keys: tuple[str, ...] = ("si
 def _asset_slots(frame: DataFrame, table_name: str) -> DataFrame:
     """Distinct (asset, slot index, slot day) of the readings that have a time."""
     keys = ASSET_KEYS[table_name]
-    slot = slot_start("timestamp")
-    day = slot_date("timestamp")
-    minutes = F.hour(slot) * 60 + F.minute(slot)
+    n = slot_number("timestamp")
     return (frame.where(F.col("timestamp").isNotNull())
-            .select(*keys, day.alias("day"), (minutes / STEP_MINUTES).cast("int").alias("slot_index"))
+            .select(*keys, slot_date("timestamp").alias("day"), (n % SLOTS_PER_DAY).cast("int").alias("slot_index"))
             .distinct())
 
 
@@ -84,8 +82,7 @@ def missing_slots(tables: dict[str, DataFrame]) -> DataFrame:
             (F.col("rack_id") if "rack_id" in keys else F.lit(None).cast("string")).alias("rack_id"),
             (F.col("battery_module_id") if "battery_module_id" in keys else F.lit(None).cast("string"))
             .alias("battery_module_id"),
-            F.timestamp_add("MINUTE", F.col("slot_index") * STEP_MINUTES, F.col("day").cast("timestamp_ntz"))
-            .alias("slot_ts"))
+            at_minute(F.col("day"), F.col("slot_index") * STEP_MINUTES).alias("slot_ts"))
         out = rows if out is None else out.unionByName(rows)
     return out
 
