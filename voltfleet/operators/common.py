@@ -5,8 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 
 def distinct_rows(frame: DataFrame, cluster_by: Sequence[str] | None = None) -> DataFrame:
@@ -21,17 +19,3 @@ def distinct_rows(frame: DataFrame, cluster_by: Sequence[str] | None = None) ->
     if cluster_by:
         frame = frame.repartition(*cluster_by)
     return frame.distinct()
-
-
-def rank_desc(frame: DataFrame, value: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Add ``_rank``: 1 plus the number of rows (in the same partition) with a strictly greater value.
-
-    Ranks come from a histogram of distinct values instead of one global sort: rows are counted
-    per value, the histogram (as large as the number of distinct values, not the number of rows)
-    gets running totals, and the rank is joined back on the value.
-    """
-    keys = list(partition_by)
-    hist = frame.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(*keys).orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, -1)
-    hist = hist.withColumn("_rank", (F.coalesce(F.sum("_n").over(w), F.lit(0)) + 1).cast("int")).drop("_n")
-    return frame.join(hist, [*keys, value], "inner")

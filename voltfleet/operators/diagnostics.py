@@ -155,30 +155,30 @@ def fit_thermal_coefficients(battery: DataFrame, environment: DataFrame, min_pai
     """Least-squares heating and cooling coefficients of each module, without intercept.
 
     ``T_t - T_prev = heating_a * I_t^2 - loss_lambda * (T_prev - A_t)`` over every pair of
-    consecutive slots. The 2x2 normal equations come from one partial aggregation of sums; the
-    RMSE is a second aggregation over the same module partitioning, never a gather of the rows.
+    consecutive slots. The 2x2 normal equations come from window sums over the module, which
+    reuse the partitioning of the previous-slot window, so each pair gets its residual in the same
+    pass and one aggregation gives the coefficients and the RMSE.
     """
     rows = thermal_inputs(battery, environment)
     pairs = rows.where(F.col("T").isNotNull() & F.col("T_prev").isNotNull() & F.col("I").isNotNull()
                        & F.col("A").isNotNull())
     pairs = pairs.select(*MODULE, (F.col("T") - F.col("T_prev")).alias("y"),
                          (F.col("I") * F.col("I")).alias("x1"), (F.col("A") - F.col("T_prev")).alias("x2"))
-    sums = pairs.groupBy(*MODULE).agg(
-        F.count(F.lit(1)).alias("pairs"), F.sum(F.col("x1") * F.col("x1")).alias("s11"),
-        F.sum(F.col("x1") * F.col("x2")).alias("s12"), F.sum(F.col("x2") * F.col("x2")).alias("s22"),
-        F.sum(F.col("x1") * F.col("y")).alias("s1y"), F.sum(F.col("x2") * F.col("y")).alias("s2y"))
+    w = Window.partitionBy(*MODULE)
+    sums = {"n": F.count(F.lit(1)), "s11": F.sum(F.col("x1") * F.col("x1")), "s12": F.sum(F.col("x1") * F.col("x2")),
+            "s22": F.sum(F.col("x2") * F.col("x2")), "s1y": F.sum(F.col("x1") * F.col("y")),
+            "s2y": F.sum(F.col("x2") * F.col("y"))}
+    pairs = pairs.select("*", *[agg.over(w).alias(name) for name, agg in sums.items()])
     det = F.col("s11") * F.col("s22") - F.col("s12") * F.col("s12")
-    unique = (F.col("pairs") >= min_pairs) & (F.abs(det) > F.lit(1e-12) * F.col("s11") * F.col("s22")) & (det != 0)
-    a = (F.col("s22") * F.col("s1y") - F.col("s12") * F.col("s2y")) / det
-    b = (F.col("s11") * F.col("s2y") - F.col("s12") * F.col("s1y")) / det
-    coef = sums.select(*MODULE, "pairs", F.when(unique, a).alias("heating_a"), F.when(unique, b).alias("loss_lambda"))
-    sse = (pairs.join(coef, list(MODULE))
-           .groupBy(*MODULE)
-           .agg(F.avg(F.pow(F.col("y") - F.col("heating_a") * F.col("x1") - F.col("loss_lambda") * F.col("x2"), 2))
-                .alias("_mse")))
-    return coef.join(sse, list(MODULE), "left").select(
-        *MODULE, "heating_a", "loss_lambda", F.col("pairs").cast("bigint").alias("pairs"),
-        F.sqrt("_mse").alias("rmse"))
+    unique = (F.col("n") >= min_pairs) & (det != 0) & (F.abs(det) > F.lit(1e-12) * F.col("s11") * F.col("s22"))
+    pairs = pairs.select(*MODULE, "x1", "x2", "y", "n",
+                         F.when(unique, (F.col("s22") * F.col("s1y") - F.col("s12") * F.col("s2y")) / det).alias("a"),
+                         F.when(unique, (F.col("s11") * F.col("s2y") - F.col("s12") * F.col("s1y")) / det).alias("b"))
+    error = F.col("y") - F.col("a") * F.col("x1") - F.col("b") * F.col("x2")
+    fit = pairs.groupBy(*MODULE).agg(F.first("a").alias("heating_a"), F.first("b").alias("loss_lambda"),
+                                     F.count(F.lit(1)).alias("pairs"), F.avg(error * error).alias("_mse"))
+    return fit.select(*MODULE, "heating_a", "loss_lambda", F.col("pairs").cast("bigint").alias("pairs"),
+                      F.sqrt("_mse").alias("rmse"))
 
 
 def _varies(c: str) -> Column:

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from voltfleet.functions.columns import rule_severity
 from voltfleet.operators.market import PRICE, latest_snapshot_extremes
-from voltfleet.operators.weather import latest_accepted_payloads, refresh_weather, weather_peaks
+from voltfleet.operators.weather import latest_accepted_payloads, payload_figures, refresh_weather
+from voltfleet.sources.forecast import checked_payloads, filled_payloads
 from voltfleet.sources.tables import scan_latest_snapshot
 
 # Rule thresholds, as used by the dashboard.
@@ -64,8 +65,7 @@ def top_recommendations(rules: DataFrame, k: int = 2, keys: Sequence[str] = ("si
 def latest_weather_peaks(payloads: DataFrame) -> DataFrame:
     """Per site, the peaks of its newest accepted forecast."""
     latest = latest_accepted_payloads(payloads)
-    rows, _ = refresh_weather(latest)
-    peaks = weather_peaks(rows)
+    peaks = payload_figures(filled_payloads(checked_payloads(latest)))
     return peaks.select("site_id", F.col("snapshot_ts").alias("weather_snapshot_ts"),
                         "max_temperature_2m", "max_global_radiation")
 
@@ -89,8 +89,8 @@ def daily_market_weather(market: DataFrame, payloads: DataFrame) -> DataFrame:
     market_side = latest_snapshot_extremes(market_day, by=("site_id", "day"))
     payload_day = payloads.withColumn("day", F.to_date("snapshot_ts"))
     latest = latest_accepted_payloads(payload_day, by=("site_id", "day"))
-    rows, _ = refresh_weather(latest.drop("day"))
-    weather_side = (weather_peaks(rows).withColumn("day", F.to_date("snapshot_ts"))
+    peaks = payload_figures(filled_payloads(checked_payloads(latest.drop("day"))))
+    weather_side = (peaks.withColumn("day", F.to_date("snapshot_ts"))
                     .select("site_id", "day", "max_temperature_2m", "max_global_radiation"))
     return market_side.join(weather_side, ["site_id", "day"], "inner")
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltfleet.functions.columns import slot_date, slot_start
-from voltfleet.operators.common import distinct_rows, rank_desc
+from voltfleet.operators.common import distinct_rows
 
 TEMP = "module_temperature_C"
 ZERO_STD_REPLACEMENT = 1e-6
@@ -149,6 +149,8 @@ def hottest_modules(battery: DataFrame, k: int = 20, threshold_sigma: float = 3.
     per_module = (alerts.groupBy("site_id", "rack_id", "battery_module_id")
                   .agg(F.count(F.lit(1)).alias("alerts"),
                        F.max(F.abs("temperature_z_score")).alias("max_abs_z")))
-    ranked = rank_desc(per_module, "alerts").where(F.col("_rank") <= k)
-    return ranked.select("site_id", "rack_id", "battery_module_id", "alerts", "max_abs_z",
-                         F.col("_rank").alias("alert_rank"))
+    # A rank filter lets Spark keep only each partition's top ranks (ties included) before the
+    # single ordered partition, so the global ranking never gathers every module in one task.
+    ranked = per_module.withColumn("alert_rank", F.rank().over(Window.orderBy(F.col("alerts").desc())).cast("int"))
+    return ranked.where(F.col("alert_rank") <= k).select("site_id", "rack_id", "battery_module_id", "alerts",
+                                                         "max_abs_z", "alert_rank")

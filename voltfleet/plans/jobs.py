@@ -7,6 +7,7 @@ folder under the session's shared ``spark.checkpoint.dir`` and return what they
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -336,7 +337,11 @@ def refresh_weather_analytics_job(spark: SparkSession, root: str) -> DataFrame:
 def refresh_weather_analytics(payloads: DataFrame, out: str) -> DataFrame:
     """Store enriched forecast hours, rejected payloads and range warnings under ``out``; publish latest per site."""
     spark = payloads.sparkSession
-    rows, rejected = weather.refresh_weather(payloads)
+    # Both outputs come from one parse of each body: the checked payloads are kept for the
+    # two writes and released once the results are stored.
+    checked = forecast.checked_payloads(payloads).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = weather.enrich_rows(forecast.explode_filled(forecast.filled_payloads(checked)))
+    rejected = forecast.rejected_payloads(checked)
     sinks.write_partitioned(rejected.withColumn("snapshot_day", F.to_date("snapshot_ts")),
                             f"{out}/forecast_quarantine", "snapshot_day")
     sinks.write_partitioned(rows.select(*weather.WEATHER_ROW_COLUMNS).withColumn("snapshot_day",
@@ -349,22 +354,23 @@ def refresh_weather_analytics(payloads: DataFrame, out: str) -> DataFrame:
     newest = stored.groupBy("site_id").agg(F.max(F.struct("snapshot_ts", "payload_id"))["payload_id"].alias("payload_id"))
     sinks.publish(stored.join(newest.select("payload_id"), "payload_id", "left_semi").drop("snapshot_day"),
                   f"{out}/weather_analytics_latest")
+    checked.unpersist()
     return stored.select(*weather.WEATHER_ROW_COLUMNS)
 
 
-def _accepted_rows(spark, root) -> DataFrame:
-    rows, _ = weather.refresh_weather(_payloads(spark, root))
-    return rows
+def _payload_figures(spark, root) -> DataFrame:
+    return weather.payload_figures(forecast.filled_payloads(forecast.checked_payloads(_payloads(spark, root))))
 
 
 def weather_peaks_job(spark: SparkSession, root: str) -> DataFrame:
     """Peak temperature, radiation and solar output of every accepted forecast."""
-    return weather.weather_peaks(_accepted_rows(spark, root))
+    return _payload_figures(spark, root).drop("out_of_range_hours")
 
 
 def flag_temperature_range_job(spark: SparkSession, root: str) -> DataFrame:
     """Out-of-range temperature warning of every accepted forecast."""
-    return weather.flag_temperature_range(_accepted_rows(spark, root))
+    return _payload_figures(spark, root).select("payload_id", "site_id", "snapshot_ts", "out_of_range_hours",
+                                                (F.col("out_of_range_hours") > 0).alias("temperature_warning"))
 
 
 # --- strategy ---------------------------------------------------------------------------------

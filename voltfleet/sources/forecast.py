@@ -127,17 +127,38 @@ def decode_forecast_json(payloads: DataFrame) -> DataFrame:
     return _explode_hourly(parsed, measures, times)
 
 
-def decode_valid_filled(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split payloads into (filled hourly rows of accepted payloads, rejected payloads with reason).
+def checked_payloads(payloads: DataFrame) -> DataFrame:
+    """Payload rows with the parsed block (``_hourly``) and the rejection reason (``_reason``)."""
+    return with_hourly(payloads).withColumn("_reason", reject_reason(F.col("body"), F.col("_hourly")))
+
+
+def filled_payloads(checked: DataFrame) -> DataFrame:
+    """One row per accepted payload with its time array and gap-filled measurement arrays.
 
-    Each accepted payload's measurements are filled as whole arrays (linear inside a gap, last
-    value after, first value before) before exploding, so the fill never leaves the payload's row.
+    Measurements are filled as whole arrays (linear inside a gap, last value after, first value
+    before), so the fill never leaves the payload's row. Array columns take the output names
+    (``temperature_2m``, ``cloudcover_percent``, ...).
     """
-    parsed = with_hourly(payloads).withColumn("_reason", reject_reason(F.col("body"), F.col("_hourly")))
-    accepted = keep_where(parsed, F.col("_reason").isNull())
+    accepted = keep_where(checked, F.col("_reason").isNull())
     arrays = _arrays(F.col("_hourly"))
-    measures = {name: fill_array(_numbers(arrays[name])) for name in FORECAST_MEASURES}
-    rows = _explode_hourly(accepted, measures, arrays["time"])
-    rejected = keep_where(parsed, F.col("_reason").isNotNull()).select(
+    return accepted.select("payload_id", "site_id", "snapshot_ts", arrays["time"].alias("time"),
+                           *[fill_array(_numbers(arrays[name])).alias(FORECAST_MEASURES[name])
+                             for name in FORECAST_MEASURES])
+
+
+def rejected_payloads(checked: DataFrame) -> DataFrame:
+    """Rejected payloads with their ``reject_reason`` and original body, for quarantine."""
+    return keep_where(checked, F.col("_reason").isNotNull()).select(
         "payload_id", "site_id", "snapshot_ts", F.col("_reason").alias("reject_reason"), "body")
-    return rows, rejected
+
+
+def explode_filled(filled: DataFrame) -> DataFrame:
+    """Forecast hours of accepted payloads from their filled arrays."""
+    measures = {name: F.col(out) for name, out in FORECAST_MEASURES.items()}
+    return _explode_hourly(filled, measures, F.col("time"))
+
+
+def decode_valid_filled(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split payloads into (filled hourly rows of accepted payloads, rejected payloads with reason)."""
+    checked = checked_payloads(payloads)
+    return explode_filled(filled_payloads(checked)), rejected_payloads(checked)
