@@ -296,6 +296,66 @@ SELECT site_id, rack_id, battery_module_id, date, count(*) AS readings, max(modu
 FROM (SELECT DISTINCT * FROM battery_telemetry) WHERE module_temperature_C IS NOT NULL GROUP BY 1, 2, 3, 4
 """
 
+NULL_PROFILE_SQL = """
+WITH e AS (UNPIVOT (SELECT site_id, date, count(*) AS rows,
+             count(*) FILTER (WHERE timestamp IS NULL) AS "timestamp",
+             count(*) FILTER (WHERE ambient_temp_sensor_01_C IS NULL) AS ambient_temp_sensor_01_C,
+             count(*) FILTER (WHERE ambient_temp_sensor_02_C IS NULL) AS ambient_temp_sensor_02_C,
+             count(*) FILTER (WHERE ambient_temp_sensor_03_C IS NULL) AS ambient_temp_sensor_03_C,
+             count(*) FILTER (WHERE ambient_temp_sensor_04_C_HIGH_ANOMALY IS NULL) AS ambient_temp_sensor_04_C_HIGH_ANOMALY,
+             count(*) FILTER (WHERE ambient_temp_sensor_05_C_LOW_ANOMALY IS NULL) AS ambient_temp_sensor_05_C_LOW_ANOMALY,
+             count(*) FILTER (WHERE max_solar_radiation_W_m2 IS NULL) AS max_solar_radiation_W_m2,
+             count(*) FILTER (WHERE grid_condition_ok IS NULL) AS grid_condition_ok
+           FROM environment_telemetry GROUP BY 1, 2)
+           ON COLUMNS(* EXCLUDE (site_id, date, rows)) INTO NAME column_name VALUE null_values),
+i AS (UNPIVOT (SELECT site_id, date, count(*) AS rows,
+             count(*) FILTER (WHERE timestamp IS NULL) AS "timestamp",
+             count(*) FILTER (WHERE inverter_efficiency_percent IS NULL) AS inverter_efficiency_percent,
+             count(*) FILTER (WHERE active_power_output_MW IS NULL) AS active_power_output_MW,
+             count(*) FILTER (WHERE reactive_power_MVAR IS NULL) AS reactive_power_MVAR
+           FROM inverter_telemetry GROUP BY 1, 2)
+           ON COLUMNS(* EXCLUDE (site_id, date, rows)) INTO NAME column_name VALUE null_values),
+b AS (UNPIVOT (SELECT site_id, date, count(*) AS rows,
+             count(*) FILTER (WHERE timestamp IS NULL) AS "timestamp",
+             count(*) FILTER (WHERE rack_id IS NULL) AS rack_id,
+             count(*) FILTER (WHERE battery_module_id IS NULL) AS battery_module_id,
+             count(*) FILTER (WHERE module_voltage_V IS NULL) AS module_voltage_V,
+             count(*) FILTER (WHERE rack_total_current_A IS NULL) AS rack_total_current_A,
+             count(*) FILTER (WHERE module_temperature_C IS NULL) AS module_temperature_C,
+             count(*) FILTER (WHERE soc_percent IS NULL) AS soc_percent
+           FROM battery_telemetry GROUP BY 1, 2)
+           ON COLUMNS(* EXCLUDE (site_id, date, rows)) INTO NAME column_name VALUE null_values)
+SELECT 'environment' AS table_name, site_id, date, column_name, rows, null_values, null_values > 0 AS has_nulls FROM e
+UNION ALL SELECT 'inverter', site_id, date, column_name, rows, null_values, null_values > 0 FROM i
+UNION ALL SELECT 'battery', site_id, date, column_name, rows, null_values, null_values > 0 FROM b
+"""
+
+DAILY_FLEET_REPORT_SQL = f"""
+WITH r AS (SELECT DISTINCT * FROM inverter_telemetry),
+t AS (
+  SELECT site_id, date,
+         SUM(CASE WHEN coalesce(active_power_output_MW, 0) > 0 THEN active_power_output_MW * (10.0e0/60.0e0) ELSE 0.0e0 END) AS d,
+         SUM(CASE WHEN coalesce(active_power_output_MW, 0) < 0 THEN -active_power_output_MW * (10.0e0/60.0e0) ELSE 0.0e0 END) AS c,
+         count(DISTINCT {_slot('timestamp')}) FILTER (WHERE CAST({_slot('timestamp')} AS DATE) = date) AS present
+  FROM r GROUP BY site_id, date),
+e AS (SELECT site_id, date, max(ambient_temp_sensor_01_C) AS amb FROM environment_telemetry GROUP BY 1, 2),
+b AS (SELECT *, {_slot('timestamp')} AS m FROM (SELECT DISTINCT * FROM battery_telemetry) WHERE timestamp IS NOT NULL),
+spread AS (SELECT site_id, CAST(m AS DATE) AS date, max(dt) AS max_rack_delta_C FROM
+            (SELECT site_id, rack_id, m, max(module_temperature_C) - min(module_temperature_C) AS dt FROM b GROUP BY 1, 2, 3)
+           GROUP BY 1, 2),
+s AS (SELECT site_id, m, quantile_cont(module_temperature_C, 0.5) AS med, stddev_samp(module_temperature_C) AS sd
+      FROM b WHERE module_temperature_C IS NOT NULL GROUP BY 1, 2),
+al AS (SELECT b.site_id, CAST(b.m AS DATE) AS date, count(*) AS n FROM b JOIN s USING (site_id, m)
+       WHERE b.module_temperature_C IS NOT NULL
+         AND abs((b.module_temperature_C - s.med) / CASE WHEN s.sd = 0 THEN 1e-6 ELSE s.sd END) > 3.0e0
+       GROUP BY 1, 2)
+SELECT t.site_id, t.date, t.d AS total_discharged_MWh, t.c AS total_charged_MWh,
+       CASE WHEN t.c > 0 THEN 100.0e0 * t.d / t.c ELSE 0.0e0 END AS rte_percent,
+       e.amb AS max_ambient_temp_C, spread.max_rack_delta_C, coalesce(al.n, 0) AS thermal_alerts,
+       144 - t.present AS missing_inverter_slots
+FROM t LEFT JOIN e USING (site_id, date) LEFT JOIN spread USING (site_id, date) LEFT JOIN al USING (site_id, date)
+"""
+
 # Job name -> statement of its full result.
 ORACLE_SQL: dict[str, str] = {
     "energy_and_rte": ENERGY_AND_RTE_SQL,
@@ -330,4 +390,6 @@ ORACLE_SQL: dict[str, str] = {
     "thermal_risk_band": THERMAL_RISK_BAND_SQL,
     "scan_latest_snapshot": SCAN_LATEST_SNAPSHOT_SQL,
     "available_dates": AVAILABLE_DATES_SQL,
+    "null_profile": NULL_PROFILE_SQL,
+    "daily_fleet_report": DAILY_FLEET_REPORT_SQL,
 }

@@ -17,6 +17,11 @@ from voltfleet.operators.thermal import TEMP, slot_rack_delta, slot_thermal_scor
 SITE_DAY = ["site_id", "date"]
 
 
+def strip_blanks(text):
+    """Remove leading and trailing white space of any kind (tabs, line breaks, no-break spaces)."""
+    return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
+
+
 def peak_ambient(environment: DataFrame, sensor: str = "ambient_temp_sensor_01_C") -> DataFrame:
     """Greatest non-NULL reading of one ambient sensor per site and landed day."""
     return environment.groupBy(*SITE_DAY).agg(F.max(sensor).alias("max_ambient_temp_C"))
@@ -76,7 +81,7 @@ def fleet_rte_ranking(inverter: DataFrame, sites: DataFrame, k: int = 10,
     energy = energy_and_rte(inverter, step_hours=step_hours).where(F.col("total_charged_MWh") > 0)
     w = Window.partitionBy("date").orderBy(F.col("rte_percent").desc())
     ranked = energy.withColumn("rte_rank", F.rank().over(w).cast("int")).where(F.col("rte_rank") <= k)
-    names = sites.select("site_id", F.trim(F.col("site_name")).alias("site_name")).dropDuplicates(["site_id"])
+    names = sites.select("site_id", strip_blanks(F.col("site_name")).alias("site_name")).dropDuplicates(["site_id"])
     return ranked.join(names, "site_id", "left").select(
         "date", "site_id", "site_name", "rte_rank", "rte_percent", "total_charged_MWh", "total_discharged_MWh")
 
