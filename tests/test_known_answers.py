@@ -322,3 +322,38 @@ def test_filter_modules_needs_rack_choice(spark):
     assert [(r.rack_id, r.battery_module_id) for r in out] == [("rack_01", "m1")]
     assert assets.filter_racks(frame, []).count() == 0
     assert assets.filter_racks(frame, ["rack_1"]).count() == 0
+
+
+def test_resistance_drift_against_datasheet(spark):
+    rows = [(T0 + dt.timedelta(minutes=10 * k), "rack_01", "m1", 25.0, cur, 3.6 - 0.012 * cur) for k, cur in
+            enumerate([10.0, 20.0, -15.0, 30.0])]
+    rows.append((T0 + dt.timedelta(minutes=50), "rack_01", "m1", 25.0, 40.0, 2.5))  # clipped at the limit
+    specs = spark.createDataFrame([("s1", "rack_01", "m1", 0.010, 0.012, 0.05, 100.0, "LFP")],
+                                  "site_id string, rack_id string, battery_module_id string, internal_resistance_ohm double, "
+                                  "thermal_loss_factor double, heating_coefficient double, nominal_capacity_ah double, chemistry string")
+    out = diagnostics.resistance_drift(battery_rows(spark, rows), specs).first()
+    assert out.fitted_resistance_ohm == pytest.approx(0.012) and out.samples == 4
+    assert out.drift_ohm == pytest.approx(0.002) and out.drift_percent == pytest.approx(20.0)
+
+
+def test_grid_fault_summary(spark):
+    from voltfleet.operators import quality
+    cols = ("site_id string, date date, timestamp timestamp_ntz, ambient_temp_sensor_01_C double, "
+            "ambient_temp_sensor_02_C double, ambient_temp_sensor_03_C double, ambient_temp_sensor_04_C_HIGH_ANOMALY double, "
+            "ambient_temp_sensor_05_C_LOW_ANOMALY double, max_solar_radiation_W_m2 double, grid_condition_ok long")
+    rows = [("s1", T0.date(), T0 + dt.timedelta(minutes=10 * k), 20.0, 20.0, 20.0, 28.0, -6.5, 0.0, flag)
+            for k, flag in enumerate([1, 0, 0, None])]
+    rows.append(rows[1])  # an exact re-sent row counts once
+    out = quality.grid_fault_summary(spark.createDataFrame(rows, cols)).first()
+    assert (out.readings, out.fault_readings, out.fault_percent) == (4, 2, 50.0)
+    assert out.first_fault_ts == T0 + dt.timedelta(minutes=10) and out.last_fault_ts == T0 + dt.timedelta(minutes=20)
+
+
+def test_daily_risk_bands(spark):
+    rows = [(T0 + dt.timedelta(seconds=s), "rack_01", m, t, 0.0, 3.5) for s, m, t in
+            [(-3, "m1", 20.0), (4, "m2", 31.0),                      # one slot, spread 11: high risk
+             (600, "m1", 20.0), (601, "m2", 27.0),                   # next slot, spread 7: concern
+             (1200, "m1", 20.0)]]                                    # single reading, spread 0: normal
+    out = thermal.daily_risk_bands(battery_rows(spark, rows)).first()
+    assert (out.rack_slots, out.normal_slots, out.concern_slots, out.high_risk_slots) == (3, 1, 1, 1)
+    assert out.max_delta_t_C == pytest.approx(11.0)

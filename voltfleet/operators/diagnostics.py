@@ -201,6 +201,30 @@ def internal_resistance(battery: DataFrame, by: Sequence[str] = MODULE, threshol
                       F.col("samples").cast("bigint").alias("samples"))
 
 
+def resistance_drift(battery: DataFrame, specs: DataFrame, threshold_a: float = 5.0) -> DataFrame:
+    """Fitted internal resistance of each module beside its datasheet value, and the drift between them.
+
+    The fit is the high-current slope of :func:`internal_resistance`, leaving out readings at the
+    voltage limits, where the measured voltage is clipped and would flatten the slope. Modules age
+    towards higher resistance, so a growing positive drift marks modules to inspect.
+    """
+    v = F.col("module_voltage_V")
+    rows = high_current_samples(distinct_rows(battery), threshold_a).where(
+        v.isNotNull() & F.col("rack_total_current_A").isNotNull() & (v > VOLTAGE_MIN) & (v < VOLTAGE_MAX))
+    rows = rows.select(*MODULE, F.col("rack_total_current_A").alias("i"), v.alias("y"))
+    fit = rows.groupBy(*MODULE).agg(F.regr_slope("y", "i").alias("_slope"), F.count(F.lit(1)).alias("samples"),
+                                     _varies("i").alias("_vi"))
+    spec = module_specs_unique(specs).select(*MODULE, F.col("internal_resistance_ohm").alias("nominal_resistance_ohm"))
+    fitted = F.when(F.col("_vi"), -F.col("_slope"))
+    out = fit.join(spec, list(MODULE), "left").select(*MODULE, "nominal_resistance_ohm",
+                                                      fitted.alias("fitted_resistance_ohm"),
+                                                      F.col("samples").cast("bigint").alias("samples"))
+    drift = F.col("fitted_resistance_ohm") - F.col("nominal_resistance_ohm")
+    return out.select("*", drift.alias("drift_ohm"),
+                      F.when(F.col("nominal_resistance_ohm") > 0,
+                             F.lit(100.0) * drift / F.col("nominal_resistance_ohm")).alias("drift_percent"))
+
+
 def internal_resistance_daily(battery: DataFrame, threshold_a: float = 5.0) -> DataFrame:
     """Per module and landed day resistance, and its change from the module's earliest fitted day."""
     daily = internal_resistance(battery, by=(*MODULE, "date"), threshold_a=threshold_a)

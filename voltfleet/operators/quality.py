@@ -126,3 +126,20 @@ def sensor_offset_daily(environment: DataFrame, sensors=AMBIENT_SENSORS) -> Data
     return offsets.groupBy("site_id", "date", "sensor").agg(
         F.count(F.lit(1)).alias("readings"), F.avg("offset").alias("mean_offset_C"),
         F.max(F.abs("offset")).alias("max_abs_offset_C"))
+
+
+def grid_fault_summary(environment: DataFrame) -> DataFrame:
+    """Per site and landed day: readings, readings reporting a grid fault, their share, first and last fault time.
+
+    A fault is a distinct environment reading with ``grid_condition_ok = 0``; readings without the
+    flag count as readings but not as faults.
+    """
+    rows = distinct_rows(environment)
+    fault = F.col("grid_condition_ok") == 0
+    out = rows.groupBy("site_id", "date").agg(
+        F.count(F.lit(1)).alias("readings"), F.count_if(fault).alias("fault_readings"),
+        F.min(F.when(fault, F.col("timestamp"))).alias("first_fault_ts"),
+        F.max(F.when(fault, F.col("timestamp"))).alias("last_fault_ts"))
+    return out.select("site_id", "date", "readings", "fault_readings",
+                      (F.lit(100.0) * F.col("fault_readings") / F.col("readings")).alias("fault_percent"),
+                      "first_fault_ts", "last_fault_ts")

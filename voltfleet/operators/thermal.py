@@ -154,3 +154,18 @@ def hottest_modules(battery: DataFrame, k: int = 20, threshold_sigma: float = 3.
     ranked = per_module.withColumn("alert_rank", F.rank().over(Window.orderBy(F.col("alerts").desc())).cast("int"))
     return ranked.where(F.col("alert_rank") <= k).select("site_id", "rack_id", "battery_module_id", "alerts",
                                                          "max_abs_z", "alert_rank")
+
+
+def daily_risk_bands(battery: DataFrame) -> DataFrame:
+    """Per site and slot day, how many rack spreads (per 10-minute slot) fall in each risk band.
+
+    Spreads are taken on the nearest-slot grid, so jittered readings of one slot are compared
+    with each other; rack-slots without any temperature are not counted.
+    """
+    spreads = slot_rack_delta(battery).where(F.col("delta_t_C").isNotNull())
+    banded = thermal_risk_band(spreads.select("site_id", "slot_ts", "rack_id", "delta_t_C"))
+    counts = banded.groupBy("site_id", F.to_date("slot_ts").alias("date")).agg(
+        F.count(F.lit(1)).alias("rack_slots"),
+        *[F.count_if(F.col("risk_band") == band).alias(f"{band}_slots") for band in ("normal", "concern", "high_risk")],
+        F.max("delta_t_C").alias("max_delta_t_C"))
+    return counts

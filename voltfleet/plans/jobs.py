@@ -505,6 +505,21 @@ def fit_inverter_efficiency_curve_job(spark: SparkSession, root: str) -> DataFra
     return diagnostics.fit_inverter_efficiency_curve(_inverter(spark, root))
 
 
+def resistance_drift_job(spark: SparkSession, root: str) -> DataFrame:
+    """Fitted internal resistance of every module against its datasheet value."""
+    return diagnostics.resistance_drift(_battery(spark, root), _read(spark, root, "module_specs"))
+
+
+def grid_fault_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    """Grid fault readings per site and day."""
+    return quality.grid_fault_summary(_environment(spark, root))
+
+
+def daily_risk_bands_job(spark: SparkSession, root: str) -> DataFrame:
+    """Rack spread risk-band counts per site and day on the 10-minute grid."""
+    return thermal.daily_risk_bands(_battery(spark, root))
+
+
 # --- ingestion --------------------------------------------------------------------------------
 
 def ingest_telemetry_job(spark: SparkSession, root: str) -> DataFrame:
