@@ -10,7 +10,7 @@ from tests.conftest import data_dir
 from voltfleet.operators import energy, thermal
 from voltfleet.plans import jobs
 from voltfleet.sources import sinks
-from voltfleet.sources.tables import read_table
+from voltfleet.sources.tables import latest_snapshot, read_table
 from voltfleet.streaming import feeds, ingest, live
 
 ROOT = data_dir("odd")
@@ -59,13 +59,31 @@ def test_ingest_rerun_replaces_only_written_days(spark):
 
 
 def test_stream_market_equals_batch(spark):
-    streamed = feeds.stream_refresh_market(spark, ROOT, f"{scratch()}/out", f"{scratch()}/ck")
-    same(streamed, jobs.refresh_market_analytics_job(spark, ROOT))
+    out = f"{scratch()}/out"
+    streamed = feeds.stream_refresh_market(spark, ROOT, out, f"{scratch()}/ck")
+    batch = jobs.refresh_market_analytics_job(spark, ROOT)
+    same(streamed, batch)
+    same(spark.read.parquet(f"{out}/market_analytics_latest").select(*batch.columns), latest_snapshot(batch))
+
+
+def test_stream_market_in_two_rounds(spark):
+    landing, out, ck = scratch(), f"{scratch()}/out", f"{scratch()}/ck"
+    first, rest = land_in_two_rounds(spark, "market_prices", landing)
+    first.repartition(2).write.parquet(f"{landing}/market_prices.parquet")
+    feeds.stream_refresh_market(spark, landing, out, ck, max_files=1)
+    rest.repartition(2).write.mode("append").parquet(f"{landing}/market_prices.parquet")
+    streamed = feeds.stream_refresh_market(spark, landing, out, ck, max_files=1)
+    batch = jobs.refresh_market_analytics_job(spark, ROOT)
+    same(streamed, batch)
+    same(spark.read.parquet(f"{out}/market_analytics_latest").select(*batch.columns), latest_snapshot(batch))
 
 
 def test_stream_weather_equals_batch(spark):
-    streamed = feeds.stream_refresh_weather(spark, ROOT, f"{scratch()}/out", f"{scratch()}/ck")
-    same(streamed, jobs.refresh_weather_analytics_job(spark, ROOT))
+    out = f"{scratch()}/out"
+    streamed = feeds.stream_refresh_weather(spark, ROOT, out, f"{scratch()}/ck")
+    batch = jobs.refresh_weather_analytics_job(spark, ROOT)
+    same(streamed, batch)
+    same(spark.read.parquet(f"{out}/weather_analytics_latest").select(*batch.columns), feeds.newest_forecast(batch))
 
 
 def test_stream_live_energy_equals_batch(spark):

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from voltfleet.session import shared_dir
 from voltfleet.sources.tables import check_schema
 
 
@@ -56,13 +57,15 @@ def append_new_rows(rows: DataFrame, store: str, partition_col: str) -> None:
     """Append the rows of ``rows`` not yet in the partitioned ``store``.
 
     ``rows`` must already be free of exact repeats. Stored rows are matched on every column with
-    NULL-safe equality (a hash join on all columns); the join on the partition column lets
-    dynamic partition pruning read only the days the batch touches. Replaying a batch after its
-    append committed appends nothing.
+    NULL-safe equality (a hash join on all columns). The store is first cut to the partitions the
+    batch touches with a left semi join on the partition column, which dynamic partition pruning
+    turns into a partition filter (it does not prune the right side of an anti join), so a batch
+    reads only its own days of history. Replaying a batch after its append committed appends nothing.
     """
     spark = rows.sparkSession
     if exists(spark, store):
-        stored = spark.read.schema(rows.schema).parquet(store)
+        touched = rows.select(partition_col).distinct()
+        stored = spark.read.schema(rows.schema).parquet(store).join(touched, partition_col, "left_semi")
         rows = rows.join(stored, null_safe_match(rows, stored, rows.columns), "left_anti")
     rows.hint("rebalance", partition_col).write.mode("append").partitionBy(partition_col).parquet(store)
 
@@ -74,6 +77,17 @@ def overwrite_batch(frame: DataFrame, path: str, batch_id: int, partition_col: s
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path))
 
 
+def republish_latest(candidates: DataFrame, path: str, newest) -> None:
+    """Replace the published result at ``path`` with ``newest(candidates)``.
+
+    ``candidates`` may read the current published result; the new result is checkpointed (to the
+    session's shared checkpoint folder) before the overwrite, so the write never reads the files it
+    replaces.
+    """
+    shared_dir(candidates.sparkSession)
+    newest(candidates).checkpoint(eager=True).write.mode("overwrite").parquet(path)
+
+
 def run_to_completion(query_builder, checkpoint: str, batch_fn, name: str) -> None:
     """Start ``query_builder`` with ``batch_fn`` in ``foreachBatch``, process everything available, then stop."""
     query = (query_builder.writeStream.queryName(name).option("checkpointLocation", checkpoint)

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from voltfleet import schemas
 from voltfleet.operators import market, weather
-from voltfleet.sources.sinks import publish, write_partitioned
+from voltfleet.sources.sinks import write_partitioned
 from voltfleet.sources.tables import latest_snapshot, table_path
-from voltfleet.streaming.common import append_new_rows, bind, overwrite_batch, read_stream, run_to_completion
+from voltfleet.streaming.common import (append_new_rows, bind, exists, overwrite_batch, read_stream, republish_latest,
+                                       run_to_completion)
 
 MARKET_COLUMNS = ["site_id", "snapshot_ts", "timestamp", "price_eur_mwh"]
 
@@ -30,8 +31,11 @@ def market_batch(batch: DataFrame, batch_id: int, out: str) -> None:
     stored = spark.read.parquet(raw_path).join(days, "snapshot_day", "left_semi")
     labelled = market.label_prices(stored.select(*MARKET_COLUMNS)).withColumn("snapshot_day", F.to_date("snapshot_ts"))
     write_partitioned(labelled, labels_path, "snapshot_day")
-    latest = latest_snapshot(spark.read.parquet(labels_path)).drop("snapshot_day")
-    publish(latest, f"{out}/market_analytics_latest")
+    # The new latest snapshot of a site is either the published one or one of the relabelled days.
+    fresh = spark.read.parquet(labels_path).join(days, "snapshot_day", "left_semi").drop("snapshot_day")
+    latest_path = f"{out}/market_analytics_latest"
+    republish_latest(_with_previous(spark, fresh, latest_path, ["site_id", "snapshot_ts"]), latest_path,
+                     latest_snapshot)
 
 
 def stream_refresh_market(spark: SparkSession, source_root: str, out: str, checkpoint: str,
@@ -48,11 +52,24 @@ def weather_batch(batch: DataFrame, batch_id: int, out: str) -> None:
     rows, rejected = weather.refresh_weather(batch)
     overwrite_batch(rows.select(*weather.WEATHER_ROW_COLUMNS), f"{out}/weather_analytics", batch_id)
     overwrite_batch(rejected, f"{out}/forecast_quarantine", batch_id)
-    stored = spark.read.parquet(f"{out}/weather_analytics")
-    newest = stored.groupBy("site_id").agg(
-        F.max(F.struct("snapshot_ts", "payload_id"))["payload_id"].alias("payload_id"))
-    publish(stored.join(newest.select("payload_id"), "payload_id", "left_semi").drop("batch_id"),
-            f"{out}/weather_analytics_latest")
+    # The new latest forecast of a site is either the published one or one stored by this batch.
+    fresh = spark.read.parquet(f"{out}/weather_analytics").where(F.col("batch_id") == batch_id).drop("batch_id")
+    latest_path = f"{out}/weather_analytics_latest"
+    republish_latest(_with_previous(spark, fresh, latest_path, ["payload_id"]), latest_path, newest_forecast)
+
+
+def _with_previous(spark: SparkSession, fresh: DataFrame, latest_path: str, keys: list[str]) -> DataFrame:
+    """``fresh`` rows plus the published rows whose ``keys`` the fresh rows do not replace."""
+    if not exists(spark, latest_path):
+        return fresh
+    previous = spark.read.parquet(latest_path).join(fresh.select(*keys).distinct(), keys, "left_anti")
+    return fresh.unionByName(previous)
+
+
+def newest_forecast(rows: DataFrame) -> DataFrame:
+    """Rows of each site's newest forecast (greatest ``snapshot_ts``, then greatest ``payload_id``)."""
+    newest = rows.groupBy("site_id").agg(F.max(F.struct("snapshot_ts", "payload_id"))["payload_id"].alias("payload_id"))
+    return rows.join(newest.select("payload_id"), "payload_id", "left_semi")
 
 
 def stream_refresh_weather(spark: SparkSession, source_root: str, out: str, checkpoint: str,
