@@ -145,17 +145,15 @@ def clamp(value: Column | str, lo: float | None = None, hi: float | None = None)
     return F.when(v.isNotNull(), out)
 
 
-def _format_series(values: pd.Series, decimals: pd.Series, units: pd.Series) -> pd.Series:
-    out = []
-    for v, d, u in zip(values, decimals, units):
-        if v is None or pd.isna(v):
-            out.append(None)
-        else:
-            out.append(f"{float(v):.{int(d)}f}{u}")
-    return pd.Series(out, dtype=object)
+def _fixed_decimal_udf():
+    """Arrow-batched text formatter, defined inside a function so it is shipped to the Python
+    workers by value and needs nothing but pandas there."""
+    def fixed_decimal(values: pd.Series, decimals: pd.Series, units: pd.Series) -> pd.Series:
+        out = [None if v is None or pd.isna(v) else f"{float(v):.{int(d)}f}{u}"
+               for v, d, u in zip(values, decimals, units)]
+        return pd.Series(out, dtype=object)
 
-
-_format_udf = F.pandas_udf(_format_series, T.StringType())
+    return F.pandas_udf(fixed_decimal, T.StringType())
 
 
 def format_fixed(value: Column | str, decimals: int, unit: str = "") -> Column:
@@ -164,7 +162,7 @@ def format_fixed(value: Column | str, decimals: int, unit: str = "") -> Column:
     The JVM's ``%f`` rounds the shortest decimal rendering half up (1.005 -> 1.01), so this one
     formatting step runs as an Arrow-batched pandas function over the (small) report rows.
     """
-    return _format_udf(_col(value).cast("double"), F.lit(decimals), F.lit(unit))
+    return _fixed_decimal_udf()(_col(value).cast("double"), F.lit(decimals), F.lit(unit))
 
 
 # Severity class of each strategy rule code.
