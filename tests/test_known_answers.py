@@ -357,3 +357,27 @@ def test_daily_risk_bands(spark):
     out = thermal.daily_risk_bands(battery_rows(spark, rows)).first()
     assert (out.rack_slots, out.normal_slots, out.concern_slots, out.high_risk_slots) == (3, 1, 1, 1)
     assert out.max_delta_t_C == pytest.approx(11.0)
+
+
+def test_day_from_file_name(spark):
+    frame = spark.createDataFrame([("env_20260601.parquet",), ("market_20260612_0915.parquet",), ("x.parquet",)],
+                                  "n string")
+    assert [r.d for r in frame.select(fx.day_from_file_name("n").alias("d")).collect()] == [dt.date(2026, 6, 1), None, None]
+
+
+def test_anomaly_fallback_without_value_column(spark):
+    frame = spark.createDataFrame([("s1", T0, 25.0)], "site_id string, timestamp timestamp_ntz, t double")
+    out = thermal.thermal_anomalies(frame, value_col="temperature").first()
+    assert out.temperature_z_score == 0.0 and not out.is_thermal_anomaly
+    with pytest.raises(ValueError):
+        thermal.thermal_anomalies(frame, value_col="temperature", strict=True)
+
+
+def test_resistance_with_charge_term_removed(spark):
+    rows = [("s1", T0.date(), T0 + dt.timedelta(minutes=10 * k), "rack_01", "m1", 3.2 + 0.8 * soc / 100 - 0.01 * cur, cur,
+             25.0, soc) for k, (cur, soc) in enumerate([(10.0, 40.0), (20.0, 45.0), (-15.0, 60.0), (30.0, 30.0)])]
+    frame = spark.createDataFrame(rows, BATTERY)
+    plain = diagnostics.internal_resistance(frame).first().resistance_ohm
+    fixed = diagnostics.internal_resistance(frame, remove_charge_term=True).first()
+    assert fixed.resistance_ohm == pytest.approx(0.01) and fixed.intercept_V == pytest.approx(3.2)
+    assert plain != pytest.approx(0.01)

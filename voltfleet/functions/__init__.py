@@ -5,6 +5,7 @@ from voltfleet.functions.columns import (
     canonical_asset_id,
     clamp,
     date_keys,
+    day_from_file_name,
     format_fixed,
     global_module_id,
     rule_severity,

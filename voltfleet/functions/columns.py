@@ -122,6 +122,16 @@ def date_keys(ts: Column | str) -> dict[str, Column]:
     }
 
 
+def day_from_file_name(name: Column | str) -> Column:
+    """Day encoded as ``_YYYYMMDD`` before the extension of a landed file name, else NULL.
+
+    Use it on ``_metadata.file_name`` selected at the scan, e.g.
+    ``spark.read.parquet(p).select("*", day_from_file_name("_metadata.file_name"))``.
+    """
+    digits = F.regexp_extract(_col(name), r"_([0-9]{8})\.[A-Za-z0-9]+$", 1)
+    return F.when(digits != "", F.to_date(F.try_to_timestamp(digits, F.lit("yyyyMMdd")).cast("timestamp_ntz")))
+
+
 def time_parts(ts: Column | str) -> dict[str, Column]:
     """Starts of the day, hour and minute, and the decimal hour of day (fractions of a second ignored)."""
     t = _col(ts)

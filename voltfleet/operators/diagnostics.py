@@ -185,11 +185,22 @@ def _varies(c: str) -> Column:
     return F.min(c) < F.max(c)
 
 
-def internal_resistance(battery: DataFrame, by: Sequence[str] = MODULE, threshold_a: float = 5.0) -> DataFrame:
-    """Resistance as minus the least-squares slope of voltage on current over high-current readings."""
+def internal_resistance(battery: DataFrame, by: Sequence[str] = MODULE, threshold_a: float = 5.0,
+                        drop_clamped: bool = False, remove_charge_term: bool = False) -> DataFrame:
+    """Resistance as minus the least-squares slope of voltage on current over high-current readings.
+
+    ``drop_clamped`` leaves out readings at the voltage limits (clipped by the cell range);
+    ``remove_charge_term`` first subtracts the model's charge-state term ``0.8 soc/100`` from the
+    voltage. Both reduce the bias of the plain slope when the data follow the voltage model.
+    """
     keys = list(by)
     rows = high_current_samples(distinct_rows(battery), threshold_a).where(
         F.col("module_voltage_V").isNotNull() & F.col("rack_total_current_A").isNotNull())
+    if drop_clamped:
+        rows = rows.where((F.col("module_voltage_V") > VOLTAGE_MIN) & (F.col("module_voltage_V") < VOLTAGE_MAX))
+    if remove_charge_term:
+        rows = rows.where(F.col("soc_percent").isNotNull()).withColumn(
+            "module_voltage_V", F.col("module_voltage_V") - F.lit(VOLTAGE_SPAN) * F.col("soc_percent") / F.lit(100.0))
     v, i = "module_voltage_V", "rack_total_current_A"
     fit = rows.groupBy(*keys).agg(
         F.regr_slope(v, i).alias("_slope"), F.regr_intercept(v, i).alias("_icpt"), F.regr_r2(v, i).alias("_r2"),

@@ -90,12 +90,18 @@ def z_score(value: Column, median: Column, std: Column) -> Column:
 
 
 def thermal_anomalies(battery: DataFrame, threshold_sigma: float = 3.0, value_col: str = TEMP,
-                      by: Sequence[str] = ("site_id", "timestamp")) -> DataFrame:
+                      by: Sequence[str] = ("site_id", "timestamp"), strict: bool = False) -> DataFrame:
     """Score each distinct reading against the median and sample deviation of its group.
 
     ``temperature_z_score`` is NULL for a group of one, a NULL value or a NULL time;
     ``is_thermal_anomaly`` is true when the absolute score is strictly above ``threshold_sigma``.
+    Without a ``value_col`` column every row scores 0 and is not an anomaly, as the dashboard
+    did; ``strict=True`` raises instead.
     """
+    if value_col not in battery.columns:
+        if strict:
+            raise ValueError(f"no column {value_col!r} to score")
+        return battery.select("*", F.lit(0.0).alias("temperature_z_score"), F.lit(False).alias("is_thermal_anomaly"))
     keys = list(by)
     w = _stats_window(keys)
     rows = distinct_rows(battery, cluster_by=keys)

@@ -273,8 +273,9 @@ def refresh_market_analytics_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh_market_analytics(prices: DataFrame, out: str) -> DataFrame:
-    """Store labelled snapshots (once each, by snapshot day) under ``out`` and publish the latest per site."""
+    """Store raw snapshots by fetch minute and labelled snapshots by day under ``out``; publish the latest per site."""
     spark = prices.sparkSession
+    sinks.append_raw_snapshot(prices, f"{out}/market_raw")
     labelled = market.label_prices(prices).withColumn("snapshot_day", F.to_date("snapshot_ts"))
     sinks.write_partitioned(labelled, f"{out}/market_analytics", "snapshot_day")
     stored = spark.read.parquet(f"{out}/market_analytics")
