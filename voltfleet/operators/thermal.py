@@ -1,10 +1,11 @@
 """Rack temperature spread, site-wide temperature statistics and thermal anomaly scores.
 
 Groups use either the exact reading time (``timestamp``), as the dashboard did, or the nearest
-10-minute slot (``slot_ts``), which undoes the per-reading clock jitter. Statistics are computed
-with windows partitioned by site and time, so each reading is scored in the same pass that
-computes its group's median and deviation; the groups are small (the modules of one site at one
-instant), so no partition grows with the fleet.
+10-minute slot (``slot_ts``), which undoes the per-reading clock jitter. A site-wide group holds
+every module of a site at one instant, so a hub site that gains racks makes its groups grow with
+the fleet. Group statistics are therefore aggregates with map-side combining (the exact median
+keeps a count per distinct value, the deviation running moments), joined back to the readings;
+adaptive execution splits a hub group's join partition instead of sending it to one task.
 """
 
 from __future__ import annotations
@@ -41,7 +42,7 @@ def temperature_delta(battery: DataFrame, time_col: str = "timestamp", grid: boo
     if grid:
         frame = frame.withColumn("slot_ts", slot_start("timestamp"))
         time_col = "slot_ts"
-    frame = distinct_rows(frame, cluster_by=["site_id", time_col])
+    frame = distinct_rows(frame)
     return (frame.groupBy("site_id", time_col, "rack_id")
             .agg(F.max(TEMP).alias("max_temperature_C"), F.min(TEMP).alias("min_temperature_C"))
             .withColumn("delta_t_C", F.col("max_temperature_C") - F.col("min_temperature_C")))
@@ -55,32 +56,32 @@ def thermal_risk_band(delta: DataFrame) -> DataFrame:
     return delta.select("site_id", time_col, "rack_id", "delta_t_C", band.alias("risk_band"))
 
 
-def spatial_stats(battery: DataFrame, time_col: str = "timestamp") -> DataFrame:
-    """Number, median and sample standard deviation of module temperatures per site and time."""
-    frame = distinct_rows(battery.where(F.col(time_col).isNotNull()), cluster_by=["site_id", time_col])
-    return frame.groupBy("site_id", time_col).agg(
-        F.count(TEMP).alias("readings"),
-        F.median(TEMP).alias("spatial_median"),
-        F.stddev_samp(TEMP).alias("spatial_std"))
+def group_stats(rows: DataFrame, by: Sequence[str], value: str = TEMP) -> DataFrame:
+    """Per group of ``by`` (rows with a NULL key left out): count, exact median and sample deviation of ``value``."""
+    keys = list(by)
+    complete = F.lit(True)
+    for k in keys:
+        complete = complete & F.col(k).isNotNull()
+    return rows.where(complete).groupBy(*keys).agg(
+        F.count(value).alias("readings"), F.median(value).alias("spatial_median"),
+        F.stddev_samp(value).alias("spatial_std"))
 
 
-def _stats_window(by: Sequence[str]) -> Window:
-    return Window.partitionBy(*by)
+def spatial_stats(battery: DataFrame, time_col: str = "timestamp") -> DataFrame:
+    """Number, median and sample standard deviation of module temperatures per site and time."""
+    return group_stats(distinct_rows(battery), ["site_id", time_col])
 
 
 def attach_spatial_stats(battery: DataFrame, time_col: str = "timestamp") -> DataFrame:
     """Every distinct reading with the median and deviation of its site's temperatures at its time.
 
-    One window pass over (``site_id``, time) replaces the aggregate-and-join-back, so no reading
-    is dropped or repeated; a reading without a time gets NULL statistics.
+    The statistics are one row per group, so the left join keeps every reading exactly once; a
+    reading without a time matches no group and gets NULL statistics.
     """
     by = ["site_id", time_col]
-    w = _stats_window(by)
-    rows = distinct_rows(battery, cluster_by=by)
-    has_time = F.col(time_col).isNotNull()
-    return rows.select(*battery.columns,
-                       F.when(has_time, F.median(TEMP).over(w)).alias("spatial_median"),
-                       F.when(has_time, F.stddev_samp(TEMP).over(w)).alias("spatial_std"))
+    rows = distinct_rows(battery)
+    stats = group_stats(rows, by).drop("readings")
+    return rows.join(stats, by, "left").select(*battery.columns, "spatial_median", "spatial_std")
 
 
 def z_score(value: Column, median: Column, std: Column) -> Column:
@@ -103,33 +104,26 @@ def thermal_anomalies(battery: DataFrame, threshold_sigma: float = 3.0, value_co
             raise ValueError(f"no column {value_col!r} to score")
         return battery.select("*", F.lit(0.0).alias("temperature_z_score"), F.lit(False).alias("is_thermal_anomaly"))
     keys = list(by)
-    w = _stats_window(keys)
-    rows = distinct_rows(battery, cluster_by=keys)
-    complete = F.lit(True)
-    for k in keys:
-        complete = complete & F.col(k).isNotNull()
-    z = F.when(complete, z_score(F.col(value_col), F.median(value_col).over(w), F.stddev_samp(value_col).over(w)))
-    scored = rows.select(*battery.columns, z.alias("temperature_z_score"))
+    rows = distinct_rows(battery)
+    stats = group_stats(rows, keys, value_col)
+    z = z_score(F.col(value_col), F.col("spatial_median"), F.col("spatial_std"))
+    scored = rows.join(stats, keys, "left").select(*battery.columns, z.alias("temperature_z_score"))
     flag = F.coalesce(F.abs(F.col("temperature_z_score")) > F.lit(float(threshold_sigma)), F.lit(False))
     return scored.withColumn("is_thermal_anomaly", flag)
 
 
 def slot_readings(battery: DataFrame) -> DataFrame:
-    """Distinct readings that have a time, with ``slot_ts`` and ``slot_date`` added.
-
-    Rows are hash-partitioned by (``site_id``, ``slot_ts``) so later per-slot windows and
-    aggregates reuse the partitioning.
-    """
-    frame = with_slot(battery.where(F.col("timestamp").isNotNull()))
-    return distinct_rows(frame, cluster_by=["site_id", "slot_ts"])
+    """Distinct readings that have a time, with ``slot_ts`` and ``slot_date`` added."""
+    return with_slot(distinct_rows(battery.where(F.col("timestamp").isNotNull())))
 
 
 def slot_thermal_scores(battery: DataFrame) -> DataFrame:
     """Every distinct reading with a time and temperature, scored against its site and slot."""
     rows = slot_readings(battery).where(F.col(TEMP).isNotNull())
-    w = _stats_window(["site_id", "slot_ts"])
-    return rows.withColumn("temperature_z_score",
-                           z_score(F.col(TEMP), F.median(TEMP).over(w), F.stddev_samp(TEMP).over(w)))
+    stats = group_stats(rows, ["site_id", "slot_ts"])
+    return (rows.join(stats, ["site_id", "slot_ts"], "inner")
+            .withColumn("temperature_z_score", z_score(F.col(TEMP), F.col("spatial_median"), F.col("spatial_std")))
+            .drop("readings", "spatial_median", "spatial_std"))
 
 
 def slot_thermal_alerts(battery: DataFrame, threshold_sigma: float = 3.0) -> DataFrame:
