@@ -12,7 +12,7 @@ from voltfleet.operators.assets import filter_modules, filter_racks, high_curren
 from voltfleet.operators.common import distinct_rows
 from voltfleet.operators.energy import STEP_HOURS, energy_and_rte
 from voltfleet.operators.strategy import (daily_market_weather, strategy_rules, top_recommendations)
-from voltfleet.operators.thermal import TEMP, slot_rack_delta, slot_thermal_scores
+from voltfleet.operators.thermal import slot_rack_delta, slot_thermal_scores
 
 SITE_DAY = ["site_id", "date"]
 
@@ -57,12 +57,11 @@ def daily_fleet_report(inverter: DataFrame, environment: DataFrame, battery: Dat
              .select(*SITE_DAY, slot_start("timestamp").alias("_slot"))
              .where(F.to_date("_slot") == F.col("date"))
              .groupBy(*SITE_DAY).agg(F.count_distinct("_slot").alias("_present")))
-    # Spread and alerts both come from the same scored readings, so their shuffle is shared.
-    scored = slot_thermal_scores(battery)
-    spread = (scored.groupBy("site_id", "rack_id", "slot_ts", "slot_date")
-              .agg((F.max(TEMP) - F.min(TEMP)).alias("_delta"))
-              .groupBy("site_id", F.col("slot_date").alias("date")).agg(F.max("_delta").alias("max_rack_delta_C")))
-    alerts = (scored.where(F.abs(F.col("temperature_z_score")) > F.lit(float(threshold_sigma)))
+    # The spread needs only max and min per rack and slot (repeats cannot change them), so it is
+    # reduced straight from the readings; only the alert count needs the scored readings.
+    spread = (slot_rack_delta(battery).withColumn("date", F.to_date("slot_ts"))
+              .groupBy(*SITE_DAY).agg(F.max("delta_t_C").alias("max_rack_delta_C")))
+    alerts = (slot_thermal_scores(battery).where(F.abs(F.col("temperature_z_score")) > F.lit(float(threshold_sigma)))
               .groupBy("site_id", F.col("slot_date").alias("date")).agg(F.count(F.lit(1)).alias("_alerts")))
     report = (energy.join(peak_ambient(environment), SITE_DAY, "left")
               .join(spread, SITE_DAY, "left").join(alerts, SITE_DAY, "left").join(slots, SITE_DAY, "left"))
