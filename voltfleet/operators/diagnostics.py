@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from voltfleet.functions.columns import clamp, slot_number, slot_start
 from voltfleet.operators.assets import high_current_samples
 from voltfleet.operators.common import distinct_rows
-from voltfleet.operators.thermal import slot_readings
+from voltfleet.operators.thermal import with_slot
 
 MODULE = ("site_id", "rack_id", "battery_module_id")
 
@@ -63,7 +63,7 @@ def module_voltage_residual(battery: DataFrame, specs: DataFrame) -> DataFrame:
     The datasheet table has one row per module; the join is a plain equi-join that adaptive
     execution turns into a broadcast when its measured size is small, and a shuffle join otherwise.
     """
-    rows = distinct_rows(battery)
+    rows = module_rows(battery)
     spec = module_specs_unique(specs).select(*MODULE, "internal_resistance_ohm")
     joined = rows.join(spec, list(MODULE), "left")
     ocv = F.lit(VOLTAGE_EMPTY) + F.lit(VOLTAGE_SPAN) * F.col("soc_percent") / F.lit(100.0)
@@ -73,9 +73,20 @@ def module_voltage_residual(battery: DataFrame, specs: DataFrame) -> DataFrame:
                          (F.col("module_voltage_V") - expected).alias("voltage_residual"))
 
 
+def module_rows(battery: DataFrame) -> DataFrame:
+    """Distinct battery rows, hash-partitioned by module.
+
+    One module's rows are bounded by the time span, not by the size of the fleet, so the module
+    is a safe clustering key: this one shuffle serves the de-duplication and every later
+    per-module aggregate, window and datasheet join.
+    """
+    return distinct_rows(battery, cluster_by=list(MODULE))
+
+
 def module_slots(battery: DataFrame) -> DataFrame:
     """Per module and 10-minute slot: mean temperature ``T`` and mean current ``I`` of distinct readings."""
-    return (slot_readings(battery).groupBy(*MODULE, "slot_ts")
+    rows = with_slot(module_rows(battery.where(F.col("timestamp").isNotNull())))
+    return (rows.groupBy(*MODULE, "slot_ts")
             .agg(F.avg("module_temperature_C").alias("T"), F.avg("rack_total_current_A").alias("I")))
 
 
@@ -194,7 +205,8 @@ def internal_resistance(battery: DataFrame, by: Sequence[str] = MODULE, threshol
     voltage. Both reduce the bias of the plain slope when the data follow the voltage model.
     """
     keys = list(by)
-    rows = high_current_samples(distinct_rows(battery), threshold_a).where(
+    rows = distinct_rows(battery, cluster_by=list(MODULE) if set(MODULE) <= set(keys) else None)
+    rows = high_current_samples(rows, threshold_a).where(
         F.col("module_voltage_V").isNotNull() & F.col("rack_total_current_A").isNotNull())
     if drop_clamped:
         rows = rows.where((F.col("module_voltage_V") > VOLTAGE_MIN) & (F.col("module_voltage_V") < VOLTAGE_MAX))
@@ -220,7 +232,7 @@ def resistance_drift(battery: DataFrame, specs: DataFrame, threshold_a: float =
     towards higher resistance, so a growing positive drift marks modules to inspect.
     """
     v = F.col("module_voltage_V")
-    rows = high_current_samples(distinct_rows(battery), threshold_a).where(
+    rows = high_current_samples(module_rows(battery), threshold_a).where(
         v.isNotNull() & F.col("rack_total_current_A").isNotNull() & (v > VOLTAGE_MIN) & (v < VOLTAGE_MAX))
     rows = rows.select(*MODULE, F.col("rack_total_current_A").alias("i"), v.alias("y"))
     fit = rows.groupBy(*MODULE).agg(F.regr_slope("y", "i").alias("_slope"), F.count(F.lit(1)).alias("samples"),

@@ -28,7 +28,10 @@ def approx_price_thresholds(market: DataFrame, low_q: float = 0.2, high_q: float
 
 def approx_module_temperature_quantiles(battery: DataFrame, accuracy: int = ACCURACY) -> DataFrame:
     """Per module and landed day: readings, exact maximum and estimated 50/95/99th percentile temperature."""
-    rows = distinct_rows(battery).where(F.col("module_temperature_C").isNotNull())
+    # One module's rows are bounded by the time span, so clustering on the module is skew-safe and
+    # serves both the de-duplication and the per-module-day aggregation.
+    rows = distinct_rows(battery, cluster_by=["site_id", "rack_id", "battery_module_id"]).where(
+        F.col("module_temperature_C").isNotNull())
     q = F.percentile_approx("module_temperature_C", [0.5, 0.95, 0.99], accuracy)
     return (rows.groupBy("site_id", "rack_id", "battery_module_id", "date")
             .agg(F.count(F.lit(1)).alias("readings"), F.max("module_temperature_C").alias("max_temperature_C"),
