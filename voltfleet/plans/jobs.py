@@ -278,7 +278,7 @@ def refresh_market_analytics(prices: DataFrame, out: str) -> DataFrame:
     sinks.append_raw_snapshot(prices, f"{out}/market_raw")
     labelled = market.label_prices(prices).withColumn("snapshot_day", F.to_date("snapshot_ts"))
     sinks.write_partitioned(labelled, f"{out}/market_analytics", "snapshot_day")
-    stored = spark.read.parquet(f"{out}/market_analytics")
+    stored = sinks.read_stored(spark, f"{out}/market_analytics", labelled.schema)
     sinks.publish(tables.latest_snapshot(stored).drop("snapshot_day"), f"{out}/market_analytics_latest")
     return stored.select(*MARKET_COLUMNS, "recommendation")
 
@@ -345,10 +345,9 @@ def refresh_weather_analytics(payloads: DataFrame, out: str) -> DataFrame:
     rejected = forecast.rejected_payloads(checked)
     sinks.write_partitioned(rejected.withColumn("snapshot_day", F.to_date("snapshot_ts")),
                             f"{out}/forecast_quarantine", "snapshot_day")
-    sinks.write_partitioned(rows.select(*weather.WEATHER_ROW_COLUMNS).withColumn("snapshot_day",
-                                                                                   F.to_date("snapshot_ts")),
-                            f"{out}/weather_analytics", "snapshot_day")
-    stored = spark.read.parquet(f"{out}/weather_analytics")
+    hourly = rows.select(*weather.WEATHER_ROW_COLUMNS).withColumn("snapshot_day", F.to_date("snapshot_ts"))
+    sinks.write_partitioned(hourly, f"{out}/weather_analytics", "snapshot_day")
+    stored = sinks.read_stored(spark, f"{out}/weather_analytics", hourly.schema)
     sinks.write_partitioned(weather.flag_temperature_range(stored).where(F.col("temperature_warning"))
                             .withColumn("snapshot_day", F.to_date("snapshot_ts")),
                             f"{out}/temperature_warnings", "snapshot_day")

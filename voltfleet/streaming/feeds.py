@@ -10,15 +10,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from voltfleet import schemas
 from voltfleet.operators import market, weather
-from voltfleet.sources.sinks import write_partitioned
+from voltfleet.sources.sinks import read_stored, write_partitioned
 from voltfleet.sources.tables import latest_snapshot, table_path
 from voltfleet.streaming.common import (append_new_rows, bind, exists, overwrite_batch, read_stream, republish_latest,
                                        run_to_completion)
 
 MARKET_COLUMNS = ["site_id", "snapshot_ts", "timestamp", "price_eur_mwh"]
+WEATHER_ROW_SCHEMA = ("payload_id bigint, site_id string, snapshot_ts timestamp_ntz, hour_index int, "
+                      "timestamp timestamp_ntz, temperature_2m double, cloudcover_percent double, "
+                      "direct_radiation_w_m2 double, diffuse_radiation_w_m2 double, global_radiation double, "
+                      "estimated_power_kw double, temperature_out_of_range boolean, batch_id long")
 
 
 def market_batch(batch: DataFrame, batch_id: int, out: str) -> None:
@@ -28,11 +33,11 @@ def market_batch(batch: DataFrame, batch_id: int, out: str) -> None:
     rows = batch.distinct().withColumn("snapshot_day", F.to_date("snapshot_ts"))
     append_new_rows(rows, raw_path, "snapshot_day")
     days = rows.select("snapshot_day").distinct()
-    stored = spark.read.parquet(raw_path).join(days, "snapshot_day", "left_semi")
+    stored = read_stored(spark, raw_path, rows.schema).join(days, "snapshot_day", "left_semi")
     labelled = market.label_prices(stored.select(*MARKET_COLUMNS)).withColumn("snapshot_day", F.to_date("snapshot_ts"))
     write_partitioned(labelled, labels_path, "snapshot_day")
     # The new latest snapshot of a site is either the published one or one of the relabelled days.
-    fresh = spark.read.parquet(labels_path).join(days, "snapshot_day", "left_semi").drop("snapshot_day")
+    fresh = read_stored(spark, labels_path, labelled.schema).join(days, "snapshot_day", "left_semi").drop("snapshot_day")
     latest_path = f"{out}/market_analytics_latest"
     republish_latest(_with_previous(spark, fresh, latest_path, ["site_id", "snapshot_ts"]), latest_path,
                      latest_snapshot)
@@ -43,17 +48,21 @@ def stream_refresh_market(spark: SparkSession, source_root: str, out: str, check
     """Label landed market prices as they arrive; return every stored labelled row."""
     stream = read_stream(spark, table_path(source_root, "market_prices"), schemas.MARKET, max_files=max_files)
     run_to_completion(stream, checkpoint, bind(market_batch, out=out), "refresh_market")
-    return spark.read.parquet(f"{out}/market_analytics").select(*MARKET_COLUMNS, "recommendation")
+    schema = T.StructType([*schemas.MARKET.fields, T.StructField("recommendation", T.StringType()),
+                           T.StructField("snapshot_day", T.DateType())])
+    return read_stored(spark, f"{out}/market_analytics", schema).select(*MARKET_COLUMNS, "recommendation")
 
 
 def weather_batch(batch: DataFrame, batch_id: int, out: str) -> None:
     """Decode, validate, fill and enrich one batch of payloads; write rows, quarantine and latest."""
     spark = batch.sparkSession
     rows, rejected = weather.refresh_weather(batch)
-    overwrite_batch(rows.select(*weather.WEATHER_ROW_COLUMNS), f"{out}/weather_analytics", batch_id)
+    hourly = rows.select(*weather.WEATHER_ROW_COLUMNS)
+    overwrite_batch(hourly, f"{out}/weather_analytics", batch_id)
     overwrite_batch(rejected, f"{out}/forecast_quarantine", batch_id)
     # The new latest forecast of a site is either the published one or one stored by this batch.
-    fresh = spark.read.parquet(f"{out}/weather_analytics").where(F.col("batch_id") == batch_id).drop("batch_id")
+    fresh = (read_stored(spark, f"{out}/weather_analytics", WEATHER_ROW_SCHEMA)
+             .where(F.col("batch_id") == batch_id).drop("batch_id"))
     latest_path = f"{out}/weather_analytics_latest"
     republish_latest(_with_previous(spark, fresh, latest_path, ["payload_id"]), latest_path, newest_forecast)
 
@@ -82,4 +91,4 @@ def stream_refresh_weather(spark: SparkSession, source_root: str, out: str, chec
     stream = read_stream(spark, table_path(source_root, "forecast_payloads"), schemas.FORECAST_PAYLOADS,
                          max_files=max_files)
     run_to_completion(stream, checkpoint, bind(weather_batch, out=out), "refresh_weather")
-    return spark.read.parquet(f"{out}/weather_analytics").select(*weather.WEATHER_ROW_COLUMNS)
+    return read_stored(spark, f"{out}/weather_analytics", WEATHER_ROW_SCHEMA).select(*weather.WEATHER_ROW_COLUMNS)

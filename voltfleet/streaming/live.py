@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 from voltfleet import schemas
 from voltfleet.operators.energy import STEP_HOURS, charged, discharged, rte
 from voltfleet.operators.thermal import slot_readings, slot_thermal_alerts
-from voltfleet.sources.sinks import write_partitioned
+from voltfleet.sources.sinks import read_stored, write_partitioned
 from voltfleet.sources.tables import table_path
-from voltfleet.streaming.common import bind, exists, overwrite_batch, read_stream, run_to_completion
+from voltfleet.streaming.common import bind, overwrite_batch, read_stream, run_to_completion
 from voltfleet.streaming.ingest import ingest_table_stream
 
 
@@ -66,9 +66,7 @@ def current_energy(spark: SparkSession, updates: str) -> DataFrame:
     """Newest version of every site-day from the update log."""
     cols = "site_id string, window_start timestamp_ntz, window_end timestamp_ntz, " \
            "total_discharged_MWh double, total_charged_MWh double, batch_id long"
-    if not exists(spark, updates):
-        return spark.createDataFrame([], cols).drop("batch_id").withColumn("rte_percent", F.lit(0.0))
-    log = spark.read.parquet(updates)
+    log = read_stored(spark, updates, cols)
     w = Window.partitionBy("site_id", "window_start").orderBy(F.col("batch_id").desc())
     newest = log.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1)
     return newest.select("site_id", "window_start", "window_end", "total_discharged_MWh", "total_charged_MWh",
@@ -93,8 +91,12 @@ def stream_live_rack_delta(spark: SparkSession, source_root: str, work: str,
     return merge_rack_partials(spark, partials)
 
 
+RACK_PARTIALS = ("site_id string, rack_id string, slot_ts timestamp_ntz, max_t double, min_t double, n long, "
+                 "batch_id long")
+
+
 def merge_rack_partials(spark: SparkSession, partials: str) -> DataFrame:
-    merged = (spark.read.parquet(partials).groupBy("site_id", "rack_id", "slot_ts")
+    merged = (read_stored(spark, partials, RACK_PARTIALS).groupBy("site_id", "rack_id", "slot_ts")
               .agg(F.max("max_t").alias("max_temperature_C"), F.min("min_t").alias("min_temperature_C"),
                    F.sum("n").alias("readings")))
     return merged.select("site_id", "rack_id", "slot_ts", "max_temperature_C", "min_temperature_C",
@@ -119,10 +121,6 @@ def stream_thermal_alerts(spark: SparkSession, source_root: str, work: str, thre
     out = f"{work}/thermal_alerts"
     run_to_completion(_stored_stream(spark, store, "battery_telemetry"), f"{work}/checkpoints/thermal_alerts",
                       bind(alerts_batch, store=store, out=out, threshold_sigma=threshold_sigma), "thermal_alerts")
-    cols = ["site_id", "slot_ts", "rack_id", "battery_module_id", "timestamp", "module_temperature_C",
-            "temperature_z_score"]
-    if not exists(spark, out):
-        return spark.createDataFrame([], "site_id string, slot_ts timestamp_ntz, rack_id string, "
-                                         "battery_module_id string, timestamp timestamp_ntz, "
-                                         "module_temperature_C double, temperature_z_score double")
-    return spark.read.parquet(out).select(*cols)
+    schema = ("site_id string, slot_ts timestamp_ntz, rack_id string, battery_module_id string, "
+              "timestamp timestamp_ntz, module_temperature_C double, temperature_z_score double, slot_date date")
+    return read_stored(spark, out, schema).drop("slot_date")
