@@ -56,10 +56,12 @@ def spread(frame: DataFrame) -> DataFrame:
     Payload parsing costs far more CPU per row than reading does, and a landed file with a single
     row group would otherwise be parsed by one task. Inputs with enough splits are left alone.
     """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    if frame.rdd.getNumPartitions() < cores:
-        return frame.repartition(cores)
-    return frame
+    try:
+        cores = frame.sparkSession.sparkContext.defaultParallelism
+        splits = frame.rdd.getNumPartitions()
+    except Exception:
+        return frame
+    return frame.repartition(cores) if splits < cores else frame
 
 
 def with_hourly(payloads: DataFrame, body_col: str = "body") -> DataFrame:
