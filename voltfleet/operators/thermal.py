@@ -143,6 +143,16 @@ def slot_rack_delta(battery: DataFrame) -> DataFrame:
             .withColumn("delta_t_C", F.col("max_temperature_C") - F.col("min_temperature_C")))
 
 
+def slot_rack_spread(battery: DataFrame) -> DataFrame:
+    """Largest minus smallest module temperature per site, rack and 10-minute slot (NULL without temperatures).
+
+    Max and min cannot change with repeated rows, so the optimizer drops the de-duplication and
+    the readings are reduced with map-side partial aggregation straight from the scan.
+    """
+    rows = slot_readings(battery)
+    return rows.groupBy("site_id", "rack_id", "slot_ts").agg((F.max(TEMP) - F.min(TEMP)).alias("delta_t_C"))
+
+
 def hottest_modules(battery: DataFrame, k: int = 20, threshold_sigma: float = 3.0) -> DataFrame:
     """Modules with the most slot alerts over the whole period, best ``k`` ranks with ties kept."""
     alerts = slot_thermal_alerts(battery, threshold_sigma)

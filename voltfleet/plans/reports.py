@@ -12,7 +12,7 @@ from voltfleet.operators.assets import filter_modules, filter_racks, high_curren
 from voltfleet.operators.common import distinct_rows
 from voltfleet.operators.energy import STEP_HOURS, energy_and_rte
 from voltfleet.operators.strategy import (daily_market_weather, strategy_rules, top_recommendations)
-from voltfleet.operators.thermal import slot_rack_delta, slot_thermal_scores
+from voltfleet.operators.thermal import slot_rack_spread, slot_thermal_scores
 
 SITE_DAY = ["site_id", "date"]
 
@@ -59,8 +59,8 @@ def daily_fleet_report(inverter: DataFrame, environment: DataFrame, battery: Dat
              .groupBy(*SITE_DAY).agg(F.count_distinct("_slot").alias("_present")))
     # The spread needs only max and min per rack and slot (repeats cannot change them), so it is
     # reduced straight from the readings; only the alert count needs the scored readings.
-    spread = (slot_rack_delta(battery).withColumn("date", F.to_date("slot_ts"))
-              .groupBy(*SITE_DAY).agg(F.max("delta_t_C").alias("max_rack_delta_C")))
+    spread = (slot_rack_spread(battery).groupBy("site_id", F.to_date("slot_ts").alias("date"))
+              .agg(F.max("delta_t_C").alias("max_rack_delta_C")))
     alerts = (slot_thermal_scores(battery).where(F.abs(F.col("temperature_z_score")) > F.lit(float(threshold_sigma)))
               .groupBy("site_id", F.col("slot_date").alias("date")).agg(F.count(F.lit(1)).alias("_alerts")))
     report = (energy.join(peak_ambient(environment), SITE_DAY, "left")
@@ -106,7 +106,7 @@ def site_day_report(environment: DataFrame, inverter: DataFrame, battery: DataFr
     if racks is not None:
         bat = filter_racks(bat, racks) if modules is None else filter_modules(bat, racks, modules)
     kpis = kpi_summary(env, inv, step_hours)
-    spread = (slot_rack_delta(bat).groupBy("site_id", F.to_date("slot_ts").alias("date"))
+    spread = (slot_rack_spread(bat).groupBy("site_id", F.to_date("slot_ts").alias("date"))
               .agg(F.max("delta_t_C").alias("max_rack_delta_C")))
     samples = (high_current_samples(distinct_rows(bat)).groupBy(*SITE_DAY)
                .agg(F.count(F.lit(1)).alias("high_current_samples")))
