@@ -356,6 +356,95 @@ SELECT t.site_id, t.date, t.d AS total_discharged_MWh, t.c AS total_charged_MWh,
 FROM t LEFT JOIN e USING (site_id, date) LEFT JOIN spread USING (site_id, date) LEFT JOIN al USING (site_id, date)
 """
 
+INTERNAL_RESISTANCE_DAILY_SQL = """
+WITH d AS (SELECT DISTINCT * FROM battery_telemetry),
+h AS (SELECT * FROM d WHERE module_voltage_V IS NOT NULL AND rack_total_current_A IS NOT NULL
+      AND (rack_total_current_A > 5.0e0 OR rack_total_current_A < -5.0e0)),
+f AS (SELECT site_id, rack_id, battery_module_id, date,
+       CASE WHEN min(rack_total_current_A) < max(rack_total_current_A) THEN -regr_slope(module_voltage_V, rack_total_current_A) END AS resistance_ohm,
+       CASE WHEN min(rack_total_current_A) < max(rack_total_current_A) AND min(module_voltage_V) < max(module_voltage_V)
+            THEN power(corr(module_voltage_V, rack_total_current_A), 2) END AS r_squared,
+       count(*) AS samples
+      FROM h GROUP BY 1, 2, 3, 4),
+b AS (SELECT site_id, rack_id, battery_module_id, arg_min(resistance_ohm, date) AS base
+      FROM f WHERE resistance_ohm IS NOT NULL GROUP BY 1, 2, 3)
+SELECT f.*, f.resistance_ohm - b.base AS change_ohm FROM f LEFT JOIN b USING (site_id, rack_id, battery_module_id)
+"""
+
+FILTER_RACKS_SQL = "SELECT * FROM battery_telemetry WHERE rack_id IN ('rack_01', 'rack_02')"
+
+FILTER_MODULES_SQL = """
+SELECT * FROM battery_telemetry WHERE rack_id IN ('rack_01', 'rack_02')
+  AND battery_module_id IN ('battery_module_01', 'battery_module_02')
+"""
+
+SORT_BY_TIME_SQL = "SELECT * FROM battery_telemetry"
+
+MODULE_SERIES_SQL = """
+SELECT site_id, rack_id, battery_module_id, timestamp, module_voltage_V, module_temperature_C
+FROM (SELECT DISTINCT * FROM battery_telemetry)
+"""
+
+SCAN_TELEMETRY_DAYS_SQL = "SELECT * FROM battery_telemetry WHERE date BETWEEN DATE '2026-06-01' AND DATE '2026-06-14'"
+
+GRID_FAULT_SUMMARY_SQL = """
+SELECT site_id, date, count(*) AS readings, count(*) FILTER (WHERE grid_condition_ok = 0) AS fault_readings,
+       100.0e0 * count(*) FILTER (WHERE grid_condition_ok = 0) / count(*) AS fault_percent,
+       min(timestamp) FILTER (WHERE grid_condition_ok = 0) AS first_fault_ts,
+       max(timestamp) FILTER (WHERE grid_condition_ok = 0) AS last_fault_ts
+FROM (SELECT DISTINCT * FROM environment_telemetry) GROUP BY 1, 2
+"""
+
+DAILY_RISK_BANDS_SQL = f"""
+WITH s AS (SELECT site_id, rack_id, {_slot('timestamp')} AS m,
+                  max(module_temperature_C) - min(module_temperature_C) AS d
+           FROM battery_telemetry WHERE timestamp IS NOT NULL GROUP BY 1, 2, 3)
+SELECT site_id, CAST(m AS DATE) AS date, count(*) AS rack_slots,
+       count(*) FILTER (WHERE d < 5) AS normal_slots, count(*) FILTER (WHERE d >= 5 AND d <= 10) AS concern_slots,
+       count(*) FILTER (WHERE d > 10) AS high_risk_slots, max(d) AS max_delta_t_C
+FROM s WHERE d IS NOT NULL GROUP BY 1, 2
+"""
+
+RESISTANCE_DRIFT_SQL = """
+WITH h AS (SELECT * FROM (SELECT DISTINCT * FROM battery_telemetry)
+           WHERE module_voltage_V IS NOT NULL AND rack_total_current_A IS NOT NULL
+             AND (rack_total_current_A > 5.0e0 OR rack_total_current_A < -5.0e0)
+             AND module_voltage_V > 2.5e0 AND module_voltage_V < 4.2e0),
+f AS (SELECT site_id, rack_id, battery_module_id,
+             CASE WHEN min(rack_total_current_A) < max(rack_total_current_A)
+                  THEN -regr_slope(module_voltage_V, rack_total_current_A) END AS fitted_resistance_ohm,
+             count(*) AS samples FROM h GROUP BY 1, 2, 3),
+s AS (SELECT DISTINCT site_id, rack_id, battery_module_id, internal_resistance_ohm AS nominal_resistance_ohm FROM module_specs)
+SELECT f.site_id, f.rack_id, f.battery_module_id, s.nominal_resistance_ohm, f.fitted_resistance_ohm, f.samples,
+       f.fitted_resistance_ohm - s.nominal_resistance_ohm AS drift_ohm,
+       CASE WHEN s.nominal_resistance_ohm > 0
+            THEN 100.0e0 * (f.fitted_resistance_ohm - s.nominal_resistance_ohm) / s.nominal_resistance_ohm END AS drift_percent
+FROM f LEFT JOIN s USING (site_id, rack_id, battery_module_id)
+"""
+
+FIT_INVERTER_EFFICIENCY_CURVE_SQL = """
+WITH r AS (SELECT inverter_efficiency_percent AS e, power(active_power_output_MW / 5.0e0, 2) AS x, site_id
+           FROM (SELECT DISTINCT * FROM inverter_telemetry)
+           WHERE active_power_output_MW IS NOT NULL AND inverter_efficiency_percent IS NOT NULL
+             AND inverter_efficiency_percent > 95.0e0 AND inverter_efficiency_percent < 99.5e0)
+SELECT site_id,
+       CASE WHEN min(x) < max(x) THEN regr_intercept(e, x) END AS c0,
+       CASE WHEN min(x) < max(x) THEN -regr_slope(e, x) END AS c2,
+       count(*) AS samples,
+       CASE WHEN min(x) < max(x) AND min(e) < max(e) THEN power(corr(e, x), 2) END AS r_squared
+FROM r GROUP BY site_id
+"""
+
+ASSET_ID_SQL = """
+WITH p AS (SELECT DISTINCT rack_id, battery_module_id FROM module_specs
+           WHERE regexp_full_match(rack_id, 'rack_[0-9]+') AND regexp_full_match(battery_module_id, 'battery_module_[0-9]+'))
+SELECT rack_id, battery_module_id, CAST(substr(rack_id, 6) AS BIGINT) AS rack_number,
+       CAST(substr(battery_module_id, 16) AS BIGINT) AS module_number,
+       'rack_' || lpad(CAST(CAST(substr(rack_id, 6) AS BIGINT) AS VARCHAR), 2, '0') AS canonical_rack_id,
+       'battery_module_' || lpad(CAST(CAST(substr(battery_module_id, 16) AS BIGINT) AS VARCHAR), 2, '0') AS canonical_module_id
+FROM p
+"""
+
 # Job name -> statement of its full result.
 ORACLE_SQL: dict[str, str] = {
     "energy_and_rte": ENERGY_AND_RTE_SQL,
@@ -392,4 +481,15 @@ ORACLE_SQL: dict[str, str] = {
     "available_dates": AVAILABLE_DATES_SQL,
     "null_profile": NULL_PROFILE_SQL,
     "daily_fleet_report": DAILY_FLEET_REPORT_SQL,
+    "internal_resistance_daily": INTERNAL_RESISTANCE_DAILY_SQL,
+    "filter_racks": FILTER_RACKS_SQL,
+    "filter_modules": FILTER_MODULES_SQL,
+    "sort_by_time": SORT_BY_TIME_SQL,
+    "module_series": MODULE_SERIES_SQL,
+    "scan_telemetry_days": SCAN_TELEMETRY_DAYS_SQL,
+    "grid_fault_summary": GRID_FAULT_SUMMARY_SQL,
+    "daily_risk_bands": DAILY_RISK_BANDS_SQL,
+    "resistance_drift": RESISTANCE_DRIFT_SQL,
+    "fit_inverter_efficiency_curve": FIT_INVERTER_EFFICIENCY_CURVE_SQL,
+    "asset_id": ASSET_ID_SQL,
 }
