@@ -1,7 +1,8 @@
 """Run one named job over a table folder: ``python -m voltfleet JOB ROOT [--out PATH] [--show N]``.
 
 ``JOB`` is a job name such as ``energy_and_rte`` or ``daily_fleet_report`` (see ``--list``).
-With ``--out`` the result is written as Parquet; otherwise its first rows are printed. The
+With ``--out`` the result is written as Parquet to a path that must not exist yet; otherwise
+its first rows are printed. The
 session comes from ``spark-submit`` settings when present, else a local one is built.
 """
 
@@ -36,7 +37,8 @@ def main(argv: list[str] | None = None) -> None:
     spark = active if active is not None else build_session()
     result = getattr(jobs, f"{args.job}_job")(spark, args.root)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        # Refuses an existing path rather than replacing whatever is there.
+        result.write.mode("errorifexists").parquet(args.out)
     else:
         result.show(args.show, truncate=False)
 
