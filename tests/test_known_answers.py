@@ -309,6 +309,7 @@ def test_thermal_rollout_and_fit_recover_model(spark):
 def test_fleet_ranking_ties_share_rank(spark):
     rows = [(s, T0.date(), T0 + dt.timedelta(minutes=10 * i), 97.0, p, 0.0) for s, ps in
             {"a": [-1.0, 0.9], "b": [-1.0, 0.9], "c": [-1.0, 0.5], "d": [1.0]}.items() for i, p in enumerate(ps)]
+    # Made-up site names for the test, with blanks around one of them.
     sites = spark.createDataFrame([("a", "  Zielona Góra  "), ("b", "B")], "site_id string, site_name string")
     out = {r.site_id: r for r in reports.fleet_rte_ranking(spark.createDataFrame(rows, INVERTER), sites, k=2).collect()}
     assert sorted(out) == ["a", "b"] and out["a"].rte_rank == 1 and out["b"].rte_rank == 1
@@ -381,3 +382,27 @@ def test_resistance_with_charge_term_removed(spark):
     fixed = diagnostics.internal_resistance(frame, remove_charge_term=True).first()
     assert fixed.resistance_ohm == pytest.approx(0.01) and fixed.intercept_V == pytest.approx(3.2)
     assert plain != pytest.approx(0.01)
+
+
+def test_module_cycles_daily(spark):
+    socs = [50.0, 40.0, None, 60.0, 60.0]
+    data = [("s1", T0.date(), T0 + dt.timedelta(minutes=10 * k), "rack_01", "m1", 3.5, 0.0, 25.0, soc)
+            for k, soc in enumerate(socs)]
+    data.append(data[0])  # an exact re-sent row counts once
+    out = diagnostics.module_cycles_daily(spark.createDataFrame(data, BATTERY)).first()
+    assert (out.slots, out.soc_min_percent, out.soc_max_percent) == (4, 40.0, 60.0)
+    assert out.soc_throughput_percent == pytest.approx(30.0) and out.equivalent_full_cycles == pytest.approx(0.15)
+
+
+def test_site_report_views(spark):
+    from tests.conftest import data_dir
+    from voltfleet.sources.tables import read_table
+    root = data_dir("odd")
+    t = {n: read_table(spark, root, n) for n in ("environment_telemetry", "inverter_telemetry", "battery_telemetry",
+                                                 "market_prices", "forecast_payloads")}
+    views = reports.site_report(t["environment_telemetry"], t["inverter_telemetry"], t["battery_telemetry"],
+                                t["market_prices"], t["forecast_payloads"], sites=["site_hub_001"],
+                                racks=["rack_01"])
+    assert set(views) == {"kpis", "energy", "sensors", "rack_spread", "high_current", "module_series", "advice"}
+    assert {r.site_id for r in views["kpis"].collect()} <= {"site_hub_001"}
+    assert {r.rack_id for r in views["high_current"].select("rack_id").distinct().collect()} <= {"rack_01"}

@@ -258,6 +258,25 @@ def internal_resistance_daily(battery: DataFrame, threshold_a: float = 5.0) -> D
                         (F.col("resistance_ohm") - first).alias("change_ohm"))
 
 
+def module_cycles_daily(battery: DataFrame) -> DataFrame:
+    """Per module and slot day: state-of-charge range, throughput and equivalent full cycles.
+
+    Charge state per 10-minute slot is the mean of the module's distinct readings; the throughput
+    is the sum of absolute changes between consecutive slots of the day that have a charge state,
+    and one equivalent full cycle is 200 percentage points (a full discharge and a full charge).
+    Cycle counts are the usual basis for tracking capacity fade.
+    """
+    rows = with_slot(module_rows(battery.where(F.col("timestamp").isNotNull())))
+    slots = (rows.groupBy(*MODULE, "slot_ts", "slot_date").agg(F.avg("soc_percent").alias("soc"))
+             .where(F.col("soc").isNotNull()))
+    w = Window.partitionBy(*MODULE, "slot_date").orderBy("slot_ts")
+    moved = F.abs(F.col("soc") - F.lag("soc").over(w))
+    daily = slots.withColumn("_moved", moved).groupBy(*MODULE, F.col("slot_date").alias("date")).agg(
+        F.count(F.lit(1)).alias("slots"), F.min("soc").alias("soc_min_percent"), F.max("soc").alias("soc_max_percent"),
+        F.coalesce(F.sum("_moved"), F.lit(0.0)).alias("soc_throughput_percent"))
+    return daily.withColumn("equivalent_full_cycles", F.col("soc_throughput_percent") / F.lit(200.0))
+
+
 def fit_inverter_efficiency_curve(inverter: DataFrame) -> DataFrame:
     """Per site, least-squares ``c0`` and ``c2`` of efficiency = c0 - c2 (P/5)^2 on unclipped readings."""
     rows = distinct_rows(inverter).where(

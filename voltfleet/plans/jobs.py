@@ -515,6 +515,11 @@ def grid_fault_summary_job(spark: SparkSession, root: str) -> DataFrame:
     return quality.grid_fault_summary(_environment(spark, root))
 
 
+def module_cycles_daily_job(spark: SparkSession, root: str) -> DataFrame:
+    """Charge-state throughput and equivalent full cycles of every module and day."""
+    return diagnostics.module_cycles_daily(_battery(spark, root))
+
+
 def daily_risk_bands_job(spark: SparkSession, root: str) -> DataFrame:
     """Rack spread risk-band counts per site and day on the 10-minute grid."""
     return thermal.daily_risk_bands(_battery(spark, root))

@@ -445,6 +445,17 @@ SELECT rack_id, battery_module_id, CAST(substr(rack_id, 6) AS BIGINT) AS rack_nu
 FROM p
 """
 
+MODULE_CYCLES_DAILY_SQL = f"""
+WITH r AS (SELECT *, {_slot('timestamp')} AS m FROM (SELECT DISTINCT * FROM battery_telemetry) WHERE timestamp IS NOT NULL),
+s AS (SELECT site_id, rack_id, battery_module_id, m, CAST(m AS DATE) AS day, avg(soc_percent) AS soc
+      FROM r GROUP BY 1, 2, 3, 4, 5 HAVING avg(soc_percent) IS NOT NULL),
+d AS (SELECT *, abs(soc - lag(soc) OVER (PARTITION BY site_id, rack_id, battery_module_id, day ORDER BY m)) AS moved FROM s)
+SELECT site_id, rack_id, battery_module_id, day AS date, count(*) AS slots, min(soc) AS soc_min_percent,
+       max(soc) AS soc_max_percent, coalesce(sum(moved), 0.0e0) AS soc_throughput_percent,
+       coalesce(sum(moved), 0.0e0) / 200.0e0 AS equivalent_full_cycles
+FROM d GROUP BY 1, 2, 3, 4
+"""
+
 # Job name -> statement of its full result.
 ORACLE_SQL: dict[str, str] = {
     "energy_and_rte": ENERGY_AND_RTE_SQL,
@@ -492,4 +503,5 @@ ORACLE_SQL: dict[str, str] = {
     "resistance_drift": RESISTANCE_DRIFT_SQL,
     "fit_inverter_efficiency_curve": FIT_INVERTER_EFFICIENCY_CURVE_SQL,
     "asset_id": ASSET_ID_SQL,
+    "module_cycles_daily": MODULE_CYCLES_DAILY_SQL,
 }

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltfleet.functions.columns import SLOTS_PER_DAY, format_fixed, slot_start
-from voltfleet.operators.assets import filter_modules, filter_racks, high_current_samples
+from voltfleet.operators.assets import (filter_modules, filter_racks, high_current_samples, module_series,
+                                        unpivot_sensors)
 from voltfleet.operators.common import distinct_rows
-from voltfleet.operators.energy import STEP_HOURS, energy_and_rte
+from voltfleet.operators.energy import STEP_HOURS, energy_and_rte, state_of_energy
 from voltfleet.operators.strategy import (daily_market_weather, strategy_rules, top_recommendations)
-from voltfleet.operators.thermal import slot_rack_spread, slot_thermal_scores
+from voltfleet.operators.thermal import slot_rack_spread, slot_thermal_scores, thermal_risk_band
 
 SITE_DAY = ["site_id", "date"]
 
@@ -85,6 +86,46 @@ def fleet_rte_ranking(inverter: DataFrame, sites: DataFrame, k: int = 10,
         "date", "site_id", "site_name", "rte_rank", "rte_percent", "total_charged_MWh", "total_discharged_MWh")
 
 
+def site_report(environment: DataFrame, inverter: DataFrame, battery: DataFrame, market: DataFrame,
+                payloads: DataFrame, sites: Iterable[str] | None = None, dates: Sequence | None = None,
+                racks: Iterable[str] | None = None, modules: Iterable[Sequence[str]] | None = None,
+                k: int = 2, step_hours: float = STEP_HOURS) -> dict[str, DataFrame]:
+    """The monitoring views of chosen sites, days, racks and modules, as named lazy DataFrames.
+
+    ``kpis``, ``energy`` (state of energy through each day) and ``sensors`` (ambient sensors as
+    rows) cover whole sites; ``rack_spread`` (jitter-corrected, with risk band), ``high_current``
+    and ``module_series`` cover only the chosen racks and modules, as the dashboard's hardware
+    filter does; ``advice`` holds the first ``k`` strategy actions of each day. Nothing runs until
+    an action is called on one of them.
+    """
+    env, inv, bat = (_scope(f, sites, dates) for f in (environment, inverter, battery))
+    if racks is not None:
+        bat = filter_racks(bat, racks) if modules is None else filter_modules(bat, racks, modules)
+    mkt = _scope(market, sites, None)
+    pay = _scope(payloads, sites, None)
+    advice = top_recommendations(strategy_rules(daily_market_weather(mkt, pay), keys=("site_id", "day")), k,
+                                 keys=("site_id", "day"))
+    if dates is not None:
+        advice = advice.where(F.col("day").isin([F.lit(d).cast("date") for d in dates]))
+    return {
+        "kpis": kpi_summary(env, inv, step_hours),
+        "energy": state_of_energy(inv, step_hours=step_hours),
+        "sensors": unpivot_sensors(env),
+        "rack_spread": thermal_risk_band(slot_rack_spread(bat)),
+        "high_current": high_current_samples(bat),
+        "module_series": module_series(bat),
+        "advice": advice,
+    }
+
+
+def _scope(frame: DataFrame, sites, dates) -> DataFrame:
+    if sites is not None:
+        frame = frame.where(F.col("site_id").isin(list(sites)))
+    if dates is not None:
+        frame = frame.where(F.col("date").isin([F.lit(d).cast("date") for d in dates]))
+    return frame
+
+
 def site_day_report(environment: DataFrame, inverter: DataFrame, battery: DataFrame, market: DataFrame,
                     payloads: DataFrame, sites: Iterable[str] | None = None, dates: Sequence | None = None,
                     racks: Iterable[str] | None = None, modules: Iterable[Sequence[str]] | None = None,
@@ -95,14 +136,7 @@ def site_day_report(environment: DataFrame, inverter: DataFrame, battery: DataFr
     the chosen racks and modules, as the dashboard's hardware filter does; strategy advice is the
     first ``k`` rules from that day's latest market snapshot and accepted forecast.
     """
-    def scope(frame: DataFrame, date_col: str | None = "date") -> DataFrame:
-        if sites is not None:
-            frame = frame.where(F.col("site_id").isin(list(sites)))
-        if dates is not None and date_col is not None:
-            frame = frame.where(F.col(date_col).isin([F.lit(d).cast("date") for d in dates]))
-        return frame
-
-    env, inv, bat = scope(environment), scope(inverter), scope(battery)
+    env, inv, bat = (_scope(f, sites, dates) for f in (environment, inverter, battery))
     if racks is not None:
         bat = filter_racks(bat, racks) if modules is None else filter_modules(bat, racks, modules)
     kpis = kpi_summary(env, inv, step_hours)
