@@ -69,3 +69,28 @@ def test_missing_table_fails_the_scan(spark):
         scan_telemetry_days(spark, root, "2026-06-01", "2026-06-14")
     assert jobs.available_dates_job(spark, root).count() > 0
     assert jobs.scan_latest_snapshot_job(spark, root).count() == 0
+
+
+def test_rerun_replaces_only_its_days(spark):
+    full = tempfile.mkdtemp(prefix="voltfleet-full-")
+    part = tempfile.mkdtemp(prefix="voltfleet-part-")
+    names = ("environment_telemetry", "inverter_telemetry", "battery_telemetry")
+    for name in names:
+        frame = read_table(spark, ROOT, name)
+        frame.write.parquet(f"{full}/{name}.parquet")
+        # A re-landed copy of the first two days with a shifted measurement, made up for the test.
+        early = frame.where(F.col("date") <= F.lit("2026-06-02").cast("date"))
+        first_measure = [c for c in frame.columns if c not in ("site_id", "date", "timestamp", "rack_id",
+                                                                "battery_module_id")][0]
+        early.withColumn(first_measure, F.col(first_measure) + 1000.0).write.parquet(f"{part}/{name}.parquet")
+    store = f"{tempfile.mkdtemp(prefix='voltfleet-store-')}/store"
+    before = sinks.ingest_telemetry(spark, full, store)
+    report = sinks.ingest_telemetry(spark, part, store)
+    assert {r.date.isoformat() for r in report.select("date").distinct().collect()} <= {"2026-06-01", "2026-06-02",
+                                                                                         "2026-06-03"}
+    late_before = before.where(F.col("date") > F.lit("2026-06-03").cast("date"))
+    late_after = sinks.stored_row_counts(spark, store).where(F.col("date") > F.lit("2026-06-03").cast("date"))
+    assert_same_rows(late_after, late_before.columns, [tuple(r) for r in late_before.collect()])
+    inv = spark.read.parquet(f"{store}/inverter_telemetry.parquet")
+    assert inv.where((F.col("date") == F.lit("2026-06-01").cast("date"))
+                     & (F.col("inverter_efficiency_percent") < 500)).count() == 0
