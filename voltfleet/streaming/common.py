@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,9 +89,14 @@ def republish_latest(candidates: DataFrame, path: str, newest) -> None:
     newest(candidates).checkpoint(eager=True).write.mode("overwrite").parquet(path)
 
 
+def unique_name(name: str) -> str:
+    """A query name no other active stream of the session uses (names must be unique while running)."""
+    return f"{name}_{uuid.uuid4().hex[:8]}"
+
+
 def run_to_completion(query_builder, checkpoint: str, batch_fn, name: str) -> None:
     """Start ``query_builder`` with ``batch_fn`` in ``foreachBatch``, process everything available, then stop."""
-    query = (query_builder.writeStream.queryName(name).option("checkpointLocation", checkpoint)
+    query = (query_builder.writeStream.queryName(unique_name(name)).option("checkpointLocation", checkpoint)
              .foreachBatch(batch_fn).trigger(availableNow=True).start())
     query.awaitTermination()
     if query.exception() is not None:

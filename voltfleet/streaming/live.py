@@ -21,7 +21,7 @@ from voltfleet.operators.energy import STEP_HOURS, charged, discharged, rte
 from voltfleet.operators.thermal import slot_readings, slot_thermal_alerts
 from voltfleet.sources.sinks import read_stored, write_partitioned
 from voltfleet.sources.tables import table_path
-from voltfleet.streaming.common import bind, overwrite_batch, read_stream, run_to_completion
+from voltfleet.streaming.common import bind, overwrite_batch, read_stream, run_to_completion, unique_name
 from voltfleet.streaming.ingest import ingest_table_stream
 
 
@@ -55,10 +55,12 @@ def stream_live_energy(spark: SparkSession, source_root: str, work: str, max_fil
              .select("site_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                      "total_discharged_MWh", "total_charged_MWh"))
     updates = f"{work}/energy_updates"
-    query = (daily.writeStream.queryName("live_energy").outputMode("update")
+    query = (daily.writeStream.queryName(unique_name("live_energy")).outputMode("update")
              .option("checkpointLocation", f"{work}/checkpoints/live_energy")
              .foreachBatch(bind(energy_updates_batch, out=updates)).trigger(availableNow=True).start())
     query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
     return current_energy(spark, updates)
 
 
