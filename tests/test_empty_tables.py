@@ -20,5 +20,4 @@ def empty_root(spark):
 
 @pytest.mark.parametrize("name", JOBS)
 def test_job_on_empty_tables(spark, empty_root, name):
-    rows = getattr(jobs, name)(spark, empty_root).count()
-    assert rows == (5 if name == "sensor_label_job" else 0)
+    assert getattr(jobs, name)(spark, empty_root).count() == 0

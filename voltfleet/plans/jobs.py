@@ -15,7 +15,7 @@ from voltfleet import functions as fx
 from voltfleet.operators import (assets, diagnostics, energy, market, quality, quantiles, strategy, thermal,
                                  timeseries, weather)
 from voltfleet.plans import reports
-from voltfleet.schemas import AMBIENT_SENSORS, TELEMETRY_TABLES, WEATHER_COLUMNS
+from voltfleet.schemas import TELEMETRY_TABLES, WEATHER_COLUMNS
 from voltfleet.session import run_dir
 from voltfleet.sources import forecast, sinks, tables
 from voltfleet.streaming.feeds import stream_refresh_market, stream_refresh_weather
@@ -176,11 +176,9 @@ def global_module_id_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sensor_label_job(spark: SparkSession, root: str) -> DataFrame:
-    """Legend labels of the ambient sensor columns found in the environment table."""
-    env = _environment(spark, root)
-    present = [c for c in AMBIENT_SENSORS if c in env.columns]
-    names = spark.createDataFrame([(c,) for c in present], "sensor string")
-    return names.select("sensor", fx.sensor_label("sensor").alias("sensor_label"))
+    """Legend labels of the ambient sensors that report in the environment table (one row per sensor column)."""
+    sensors = assets.unpivot_sensors(_environment(spark, root)).select("sensor").distinct()
+    return sensors.select("sensor", fx.sensor_label("sensor").alias("sensor_label"))
 
 
 def asset_id_job(spark: SparkSession, root: str) -> DataFrame:
