@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir
 from voltfleet.operators import energy, timeseries
-from voltfleet.plans import jobs
+from voltfleet.plans import jobs, reports
 from voltfleet.schemas import WEATHER_COLUMNS
 from voltfleet.sources import forecast, sinks
 from voltfleet.sources.tables import SchemaMismatch, read_table, scan_telemetry_days
@@ -94,3 +94,18 @@ def test_rerun_replaces_only_its_days(spark):
     inv = spark.read.parquet(f"{store}/inverter_telemetry.parquet")
     assert inv.where((F.col("date") == F.lit("2026-06-01").cast("date"))
                      & (F.col("inverter_efficiency_percent") < 500)).count() == 0
+
+
+def test_hardware_choice_narrows_battery_figures_only(spark):
+    t = {n: read_table(spark, ROOT, n) for n in ("environment_telemetry", "inverter_telemetry", "battery_telemetry",
+                                                 "market_prices", "forecast_payloads")}
+    args = (t["environment_telemetry"], t["inverter_telemetry"], t["battery_telemetry"], t["market_prices"],
+            t["forecast_payloads"])
+    whole = {(r.site_id, r.date): r for r in reports.site_day_report(*args).collect()}
+    narrow = {(r.site_id, r.date): r for r in reports.site_day_report(*args, racks=["rack_01"]).collect()}
+    assert whole.keys() == narrow.keys() and whole
+    for key, w in whole.items():
+        n = narrow[key]
+        assert (n.total_discharged_MWh, n.total_charged_MWh, n.rte_percent, n.max_ambient_temp_C) == \
+               (w.total_discharged_MWh, w.total_charged_MWh, w.rte_percent, w.max_ambient_temp_C)
+        assert n.high_current_samples <= w.high_current_samples
