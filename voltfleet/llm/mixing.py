@@ -46,14 +46,15 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max
     return rows.select("source", "source_size", F.coalesce(F.col("shared") * F.col("weight"), F.col("cap")).alias("target"))
 
 
-def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_epochs: float = 3, seed: int = 17) -> DataFrame:
-    """What the mix takes of each row: doc_id, source, size, source_size, target, taken.
+def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_epochs: float = 3, seed: int = 17,
+                carry: tuple[str, ...] = ()) -> DataFrame:
+    """What the mix takes of each row: doc_id, source, size, source_size, target, taken, and ``carry``.
 
     ``taken`` counts words with repetitions: whole passes over the text, then its first words. Rows
     with a NULL text have size 0; NULL is a source of its own. The same rows and seed always give
     the same mix, whatever the partitioning.
     """
-    rows = docs.select("doc_id", "source", word_count().alias("size"))
+    rows = docs.select("doc_id", "source", word_count().alias("size"), F.struct(*carry).alias("carried") if carry else F.lit(None).alias("carried"))
     rows = rows.withColumn("order", F.xxhash64("doc_id", "size", F.lit(seed))).withColumn("slice", F.pmod("order", F.lit(SLICES)))
     # sums of slices first: no task ever orders all documents of a source
     slices = rows.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
@@ -71,10 +72,25 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_epo
     return (
         placed.withColumn("start", start).withColumn("epochs", epochs)
         .withColumn("taken", F.col("epochs") * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), part - F.col("start"))))
-        .select("doc_id", "source", "size", "source_size", "target", "taken")
+        .select("doc_id", "source", "size", "source_size", "target", "taken", *(F.col(f"carried.{c}").alias(c) for c in carry))
     )
 
 
+def mixed_texts(docs: DataFrame, seed: int = 17) -> DataFrame:
+    """The mix itself: the columns of ``docs`` and ``repetition``, one row for each pass over a text.
+
+    The last pass over a document at the boundary holds its first words only, one space between.
+    """
+    others = tuple(c for c in docs.columns if c not in ("doc_id", "source"))
+    mix = mix_sources(docs.withColumnsRenamed({c: f"own_{c}" for c in others}).withColumn("text", F.col("own_text")), seed=seed,
+                      carry=tuple(f"own_{c}" for c in others))
+    passes = mix.where("taken > 0").withColumn("repetition", F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size")).cast("int"))))
+    left = F.col("taken") - (F.col("repetition") - 1) * F.col("size")
+    words = F.regexp_extract_all("own_text", F.lit(WORD_PATTERN), F.lit(0))
+    text = F.when(left >= F.col("size"), F.col("own_text")).otherwise(F.array_join(F.slice(words, F.lit(1), left.cast("int")), " "))
+    return passes.withColumn("own_text", text).withColumnsRenamed({f"own_{c}": c for c in others}).select(*docs.columns, "repetition")
+
+
 def mix_sources_job(spark: SparkSession, root: str) -> DataFrame:
     """Mix of all sources of the documents table."""
     return mix_sources(spark.read.parquet(f"{root}/documents.parquet"))

@@ -31,6 +31,8 @@ LANDMARKS = 160
 TRAINING_DOCUMENTS = 3000
 TRAINING_LENGTH = 20_000
 NEGLIGIBLE = 0.6
+#: Score from which a text counts as toxic; training puts it between the two labels.
+THRESHOLD = 0.7
 
 #: Letters are 1 to 26 in either case; of other alphabets the last bytes of a letter count, so that
 #: they too ignore case; digits and punctuation are skipped. 59 marks the edges of a word.
@@ -81,14 +83,17 @@ class Landmarks:
     def similarities(self, words: Words) -> np.ndarray:
         """Kernel values between words and landmarks to the fourth power; small ones count as 0."""
         n, many = len(words.start), np.diff(self.first)
-        norm, shared, parts = np.zeros(n), np.zeros(n), []
+        norm, shared, unbroken, parts = np.zeros(n), np.zeros(n), np.zeros(n), []
         for owner, triple, weight in _triples(words):
             hit = many[triple] > 0
             norm += np.bincount(owner, minlength=n) * weight**2
             shared += np.bincount(owner[hit], minlength=n) * weight**2
+            if weight == 1:
+                unbroken += np.bincount(owner[hit], minlength=n)
             parts.append((owner[hit], triple[hit], weight))
-        # by Cauchy-Schwarz no landmark is closer than the share of triples that any landmark has
-        likely = shared > NEGLIGIBLE**2 * norm
+        # by Cauchy-Schwarz no landmark is closer than the share of triples that any landmark has;
+        # a close word also has two places at least where three letters stand together as in one
+        likely = (shared > NEGLIGIBLE**2 * norm) & (unbroken >= 2)
         row = np.cumsum(likely) - 1
         close = np.zeros(int(likely.sum()) * self.count)
         for owner, triple, weight in parts:
@@ -98,7 +103,8 @@ class Landmarks:
             close += np.bincount(np.repeat(row[owner], times) * self.count + self.landmark[entry], self.weight[entry] * weight, len(close))
         out = np.zeros((n, self.count), np.float32)
         close = close.reshape(-1, self.count) / np.sqrt(norm[likely])[:, None]
-        out[likely] = np.where(close > NEGLIGIBLE, close, 0) ** 4
+        close[close <= NEGLIGIBLE] = 0
+        out[likely] = np.square(np.square(close))
         return out
 
 
@@ -229,31 +235,44 @@ def _threshold(score: np.ndarray, labels: np.ndarray) -> float:
     return float((bounds[at] + bounds[at + 1]) / 2)
 
 
+def text_scores(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
+    """Score of each text: the probability that its worst sentence gives."""
+    worst = np.full(len(texts), model.bias)
+    for low, high in blocks(texts):
+        words = split_words(texts.slice(low, high - low), lower=True)
+        if len(words.start):
+            distinct, number = _distinct(_letters(words))
+            weight, sentence = model.word_weights(distinct), _sentences(words)
+            of = np.repeat(np.arange(low, high), words.counts)[np.flatnonzero(np.append(True, sentence[1:] != sentence[:-1]))]
+            in_sentence, word = _once(sentence, number, weight != 0)
+            np.maximum.at(worst, of, np.bincount(in_sentence, weight[word], len(of)) + model.bias)
+    return 1 / (1 + np.exp(-np.clip(model.slope * (worst - model.middle), -30, 30) - np.log(THRESHOLD / (1 - THRESHOLD))))
+
+
 def _scores(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts, scores = text_array(batch.column("text")), []
-        for low, high in blocks(texts):
-            words = split_words(texts.slice(low, high - low), lower=True)
-            worst = np.full(high - low, model.bias)
-            if len(words.start):
-                distinct, number = _distinct(_letters(words))
-                weight = model.word_weights(distinct)
-                sentence = _sentences(words)
-                of = np.repeat(np.arange(high - low), words.counts)[np.flatnonzero(np.append(True, sentence[1:] != sentence[:-1]))]
-                in_sentence, word = _once(sentence, number, weight != 0)
-                np.maximum.at(worst, of, np.bincount(in_sentence, weight[word], len(of)) + model.bias)
-            scores.append(1 / (1 + np.exp(-np.clip(model.slope * (worst - model.middle), -30, 30) - np.log(0.7 / 0.3))))
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.concatenate([*scores, np.zeros(0)]))], ["doc_id", "score"])
-
-
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
-    """One row per row of ``docs``: doc_id, score (0 to 1) and predicted (1 from ``threshold`` on).
+        scores = text_scores(text_array(batch.column("text")), model)
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores)], ["doc_id", "score"])
+
+
+def _below(batches: Iterator[pa.RecordBatch], model: ToxicityModel) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.filter(pa.array(text_scores(text_array(batch.column("text")), model) < THRESHOLD))
+
+
+def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """One row per row of ``docs``: doc_id, score (0 to 1) and predicted (1 from ``THRESHOLD`` on).
 
     Whole texts are scored, by their text alone. Texts without words, and NULL, score like a
     sentence without any suspicious word.
     """
     scored = docs.select("doc_id", "text").mapInArrow(partial(_scores, model=model), "doc_id long, score double")
-    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+    return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
+
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The rows of ``docs`` that score below ``THRESHOLD``, all columns unchanged."""
+    return docs.mapInArrow(partial(_below, model=model), docs.schema)
 
 
 def held_out() -> F.Column:
