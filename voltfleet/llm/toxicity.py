@@ -1,8 +1,8 @@
 """Toxicity scores from a string-kernel support vector machine.
 
 Words are compared by the letters they share in order, gaps allowed: every three letters within a
-span of ``SPAN`` count, the less the wider they lie apart. An insult with letters inserted, left out
-or separated by punctuation therefore stays close to its plain form. The kernel between a sentence
+span of ``SPAN`` count, the less the wider they lie apart. An insult with letters inserted or left out
+therefore stays close to its plain form; punctuation and digits within a word don't count at all. The kernel between a sentence
 and a landmark word is the sum of word similarities to the fourth power, so that only close words count. Landmarks (Nyström's method) turn it
 into a short feature vector, on which a linear support vector machine is trained with sentences of
 labelled documents. Only some sentences of a toxic document insult; training picks the most
