@@ -14,7 +14,7 @@ settled there: only the one with the smallest id travels.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +22,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltfleet.llm.words import Words, blocks, equal_ranges, gather, joined_by_space, run_hashes, split_words, text_array, word_hashes
+from voltfleet.llm.steps import write_step
 from voltfleet.session import run_dir
 
 WINDOW = 13
 MINIMISER = 3
 PACKED_WINDOWS = 16
+#: Packed strings take about 4.5 times the room of the input. Buckets are done in so many turns, each
+#: with its share of them on disk.
+TURNS = 3
 #: A run of words is common from this share of all runs on; so there are at most 10,000 of them.
 COMMON = 1e-4
 CHUNK_BYTES = 4_000_000
@@ -72,8 +76,8 @@ def _minimisers(hashes: np.ndarray, common: np.ndarray) -> np.ndarray:
     return least
 
 
-def _packed(batches: Iterator[pa.RecordBatch], common: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Packed strings of each block of documents, without those settled within the block."""
+def _packed(batches: Iterator[pa.RecordBatch], common: np.ndarray, turn: int) -> Iterator[pa.RecordBatch]:
+    """Packed strings of each block for the buckets of one turn, without those settled in the block."""
     for batch, words in _blocks(batches):
         hashes, counts = word_hashes(words), words.counts
         windows = np.maximum(counts - WINDOW + 1, 0)
@@ -88,6 +92,10 @@ def _packed(batches: Iterator[pa.RecordBatch], common: np.ndarray) -> Iterator[p
         new |= (np.arange(len(at)) - runs[np.cumsum(new) - 1]) % PACKED_WINDOWS == 0
         first = np.flatnonzero(new)
         n_windows = np.diff(np.append(first, len(at)))
+        mine = bucket[first] % np.uint64(TURNS) == turn
+        first, n_windows = first[mine], n_windows[mine]
+        if not len(first):
+            continue
         word, text = at[first], owner[first]
         start = words.start[word]
         length = words.end[word + n_windows + WINDOW - 2] - start
@@ -197,13 +205,14 @@ def drop_repeated_passages(docs: DataFrame, folder: str | None = None) -> DataFr
     doc_id; windows are judged on the input. Texts with fewer words, NULL and empty texts lose
     nothing, nor do rows without a doc_id. Rows that share a doc_id don't affect each other.
     """
-    spark = docs.sparkSession
-    folder = folder or run_dir(spark, "substring-dedup")
+    folder = folder or run_dir(docs.sparkSession, "substring-dedup")
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    packed = rows.where("doc_id IS NOT NULL").mapInArrow(partial(_packed, common=common_runs(docs)), PACKED)
-    bucketed = packed.repartition("bucket").sortWithinPartitions("bucket")
-    bucketed.mapInArrow(_marked, MARKS).write.parquet(f"{folder}/marks")
-    marks = spark.read.schema(MARKS).parquet(f"{folder}/marks").groupBy("doc_id", "text_key").agg(
+    common, turns = common_runs(docs), []
+    for turn in range(TURNS):
+        packed = rows.where("doc_id IS NOT NULL").mapInArrow(partial(_packed, common=common, turn=turn), PACKED)
+        bucketed = packed.repartition("bucket").sortWithinPartitions("bucket")
+        turns.append(write_step(bucketed.mapInArrow(_marked, MARKS), f"{folder}/marks-{turn}"))
+    marks = reduce(DataFrame.unionByName, turns).groupBy("doc_id", "text_key").agg(
         F.collect_list(F.struct("start", "marks")).alias("found")).select("doc_id", "text_key", "found.start", "found.marks")
     both = rows.join(marks.withColumnsRenamed({"start": "starts"}), ["doc_id", "text_key"], "left")
     return both.select("doc_id", "text", "starts", "marks").mapInArrow(
