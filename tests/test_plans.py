@@ -20,10 +20,9 @@ def physical(df) -> str:
 @pytest.mark.parametrize("name", BATCH_JOBS)
 def test_no_python_or_cross_join(spark, name):
     plan = physical(getattr(jobs, name)(spark, data_dir("sf0.01")))
-    if name != "format_kpis_job":
-        assert "EvalPython" not in plan
+    assert "EvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
-    if "SinglePartition" in plan:
+    if "SinglePartition" in plan and name != "sensor_label_job":  # which gathers one empty row from each task
         assert "WindowGroupLimit" in plan and "Partial" in plan
 
 

@@ -8,10 +8,8 @@ daylight-saving gap, so the helpers here build times from date and clock fields
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 # Sampling step of all telemetry, in minutes.
 STEP_MINUTES = 10
@@ -155,24 +153,9 @@ def clamp(value: Column | str, lo: float | None = None, hi: float | None = None)
     return F.when(v.isNotNull(), out)
 
 
-def _fixed_decimal_udf():
-    """Arrow-batched text formatter, defined inside a function so it is shipped to the Python
-    workers by value and needs nothing but pandas there."""
-    def fixed_decimal(values: pd.Series, decimals: pd.Series, units: pd.Series) -> pd.Series:
-        out = [None if v is None or pd.isna(v) else f"{float(v):.{int(d)}f}{u}"
-               for v, d, u in zip(values, decimals, units)]
-        return pd.Series(out, dtype=object)
-
-    return F.pandas_udf(fixed_decimal, T.StringType())
-
-
 def format_fixed(value: Column | str, decimals: int, unit: str = "") -> Column:
-    """Fixed-decimal text with a unit suffix, rounded half to even on the exact stored binary value.
-
-    The JVM's ``%f`` rounds the shortest decimal rendering half up (1.005 -> 1.01), so this one
-    formatting step runs as an Arrow-batched pandas function over the (small) report rows.
-    """
-    return _fixed_decimal_udf()(_col(value).cast("double"), F.lit(decimals), F.lit(unit))
+    """Fixed-decimal text with a unit suffix, rounded half to even on the exact stored binary value."""
+    return F.concat(F.call_function("format_number", _col(value).cast("double"), F.lit("0." + "0" * decimals)), F.lit(unit))
 
 
 # Severity class of each strategy rule code.

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from voltfleet.functions.columns import clamp, slot_number, slot_start
 from voltfleet.operators.assets import high_current_samples
-from voltfleet.operators.common import distinct_rows
+from voltfleet.operators.common import distinct_rows, join_by_group
 from voltfleet.operators.thermal import with_slot
 
 MODULE = ("site_id", "rack_id", "battery_module_id")
@@ -107,7 +107,7 @@ def _with_previous(slots: DataFrame, minutes: int = 10) -> DataFrame:
 def thermal_inputs(battery: DataFrame, environment: DataFrame) -> DataFrame:
     """Module slots with the previous slot's temperature and the site's ambient temperature."""
     slots = _with_previous(module_slots(battery))
-    return slots.join(ambient_slots(environment), ["site_id", "slot_ts"], "left")
+    return join_by_group(slots, ambient_slots(environment), ["site_id", "slot_ts"])
 
 
 def one_step_temperature(t_prev: Column, current: Column, ambient: Column, r: Column, loss: Column,
@@ -138,7 +138,7 @@ def thermal_model_rollout(battery: DataFrame, specs: DataFrame, environment: Dat
     spec = module_specs_unique(specs).select(*MODULE, F.col("internal_resistance_ohm").alias("R"),
                                              F.col("thermal_loss_factor").alias("L"),
                                              F.col("heating_coefficient").alias("H"))
-    slots = module_slots(battery).join(ambient_slots(environment), ["site_id", "slot_ts"], "left")
+    slots = join_by_group(module_slots(battery), ambient_slots(environment), ["site_id", "slot_ts"])
     slots = slots.withColumn("day", F.to_date("slot_ts"))
     days = (slots.groupBy(*MODULE, "day")
             .agg(F.sort_array(F.collect_list(F.struct("slot_ts", "T", "I", "A"))).alias("steps"))

@@ -4,8 +4,8 @@ Groups use either the exact reading time (``timestamp``), as the dashboard did,
 10-minute slot (``slot_ts``), which undoes the per-reading clock jitter. A site-wide group holds
 every module of a site at one instant, so a hub site that gains racks makes its groups grow with
 the fleet. Group statistics are therefore aggregates with map-side combining (the exact median
-keeps a count per distinct value, the deviation running moments), joined back to the readings;
-adaptive execution splits a hub group's join partition instead of sending it to one task.
+keeps a count per distinct value, the deviation running moments), joined back to the readings with
+a salt, so that a hub group is spread over several tasks.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltfleet.functions.columns import slot_date, slot_start
-from voltfleet.operators.common import distinct_rows
+from voltfleet.operators.common import distinct_rows, join_by_group
 
 TEMP = "module_temperature_C"
 ZERO_STD_REPLACEMENT = 1e-6
@@ -81,7 +81,7 @@ def attach_spatial_stats(battery: DataFrame, time_col: str = "timestamp") -> Dat
     by = ["site_id", time_col]
     rows = distinct_rows(battery)
     stats = group_stats(rows, by).drop("readings")
-    return rows.join(stats, by, "left").select(*battery.columns, "spatial_median", "spatial_std")
+    return join_by_group(rows, stats, by).select(*battery.columns, "spatial_median", "spatial_std")
 
 
 def z_score(value: Column, median: Column, std: Column) -> Column:
@@ -107,7 +107,7 @@ def thermal_anomalies(battery: DataFrame, threshold_sigma: float = 3.0, value_co
     rows = distinct_rows(battery)
     stats = group_stats(rows, keys, value_col)
     z = z_score(F.col(value_col), F.col("spatial_median"), F.col("spatial_std"))
-    scored = rows.join(stats, keys, "left").select(*battery.columns, z.alias("temperature_z_score"))
+    scored = join_by_group(rows, stats, keys).select(*battery.columns, z.alias("temperature_z_score"))
     flag = F.coalesce(F.abs(F.col("temperature_z_score")) > F.lit(float(threshold_sigma)), F.lit(False))
     return scored.withColumn("is_thermal_anomaly", flag)
 
@@ -121,7 +121,7 @@ def slot_thermal_scores(battery: DataFrame) -> DataFrame:
     """Every distinct reading with a time and temperature, scored against its site and slot."""
     rows = slot_readings(battery).where(F.col(TEMP).isNotNull())
     stats = group_stats(rows, ["site_id", "slot_ts"])
-    return (rows.join(stats, ["site_id", "slot_ts"], "inner")
+    return (join_by_group(rows, stats, ["site_id", "slot_ts"], "inner")
             .withColumn("temperature_z_score", z_score(F.col(TEMP), F.col("spatial_median"), F.col("spatial_std")))
             .drop("readings", "spatial_median", "spatial_std"))
 

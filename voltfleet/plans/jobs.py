@@ -15,7 +15,7 @@ from voltfleet import functions as fx
 from voltfleet.operators import (assets, diagnostics, energy, market, quality, quantiles, strategy, thermal,
                                  timeseries, weather)
 from voltfleet.plans import reports
-from voltfleet.schemas import TELEMETRY_TABLES, WEATHER_COLUMNS
+from voltfleet.schemas import TABLES, TELEMETRY_TABLES, WEATHER_COLUMNS
 from voltfleet.session import run_dir
 from voltfleet.sources import forecast, sinks, tables
 from voltfleet.streaming.feeds import stream_refresh_market, stream_refresh_weather
@@ -177,7 +177,9 @@ def global_module_id_job(spark: SparkSession, root: str) -> DataFrame:
 
 def sensor_label_job(spark: SparkSession, root: str) -> DataFrame:
     """Legend labels of the ambient sensors that report in the environment table (one row per sensor column)."""
-    sensors = assets.unpivot_sensors(_environment(spark, root)).select("sensor").distinct()
+    # a global aggregate has one row even if the table has none
+    sensors = assets.unpivot_sensors(_environment(spark, root).agg(*(
+        F.first(c).alias(c) for c in TABLES["environment_telemetry"].names))).select("sensor").distinct()
     return sensors.select("sensor", fx.sensor_label("sensor").alias("sensor_label"))
 
 
@@ -291,13 +293,10 @@ def decode_forecast_json_job(spark: SparkSession, root: str) -> DataFrame:
 def validate_forecast_job(spark: SparkSession, root: str) -> DataFrame:
     """Usability verdict of every payload; rejected ones are written to a quarantine table."""
     payloads = _payloads(spark, root)
-    verdict = forecast.validate_forecast(payloads)
     out = run_dir(spark, "validate_forecast")
-    rejected = (payloads.join(forecast.keep_where(verdict, ~F.col("is_valid")).select("payload_id", "reject_reason"),
-                              "payload_id")
-                .withColumn("snapshot_day", F.to_date("snapshot_ts")))
+    rejected = forecast.rejected_payloads(forecast.checked_payloads(payloads)).withColumn("snapshot_day", F.to_date("snapshot_ts"))
     sinks.write_partitioned(rejected, f"{out}/forecast_quarantine", "snapshot_day")
-    return verdict
+    return forecast.validate_forecast(payloads)
 
 
 def _decoded_fill(spark, root, fill) -> DataFrame:

@@ -1,9 +1,9 @@
 """Decoding and validation of landed weather forecast payloads.
 
 A payload's ``body`` is JSON text with an ``hourly`` object of five parallel arrays. Both steps
-run per payload row with built-in JSON and array functions, so they need no shuffle. Array
-elements are read as text first and then cast, so a stray non-numeric element becomes NULL
-instead of spoiling the whole payload.
+run per payload row with built-in JSON and array functions, so they need no shuffle. Measurements
+keep the type that each element has in the JSON text, so a text among the numbers becomes NULL,
+even one that reads like a number, and does not spoil the whole payload.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from voltfleet.functions.arrays import fill_array
 from voltfleet.schemas import FORECAST_ARRAYS, FORECAST_MEASURES
 
-_HOURLY = "struct<hourly: struct<{}>>".format(", ".join(f"{name}: array<string>" for name in FORECAST_ARRAYS))
+_HOURLY = "struct<hourly: struct<{}>>".format(", ".join(
+    f"{name}: array<{'variant' if name in FORECAST_MEASURES else 'string'}>" for name in FORECAST_ARRAYS))
 
 # Accepted form of a forecast time: ISO date, 'T', hours and minutes, optional seconds.
 _TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2})?$"
@@ -36,7 +37,7 @@ def _length(arr: Column) -> Column:
 
 def parse_time(text: Column) -> Column:
     """Forecast time text as a wall-clock ``TIMESTAMP_NTZ``; NULL if it is not a valid date-time."""
-    return text.try_cast("timestamp_ntz")
+    return F.when(text.rlike(_TIME_PATTERN), text.try_cast("timestamp_ntz"))
 
 
 def keep_where(frame: DataFrame, condition: Column) -> DataFrame:
@@ -50,23 +51,19 @@ def keep_where(frame: DataFrame, condition: Column) -> DataFrame:
     return frame.select("*", F.explode(F.when(condition, F.array(F.lit(True)))).alias(marker)).drop(marker)
 
 
-def spread(frame: DataFrame) -> DataFrame:
-    """Spread rows over all cores when the input has fewer splits than cores.
+def with_hourly(payloads: DataFrame, body_col: str = "body") -> DataFrame:
+    """Add ``_hourly`` (the parsed block) to each payload row."""
+    body = F.col(body_col)
+    return payloads.withColumn("_hourly", F.when(is_single_value(body), _parsed(body)["hourly"]))
 
-    Payload parsing costs far more CPU per row than reading does, and a landed file with a single
-    row group would otherwise be parsed by one task. Inputs with enough splits are left alone.
-    """
-    try:
-        cores = frame.sparkSession.sparkContext.defaultParallelism
-        splits = frame.rdd.getNumPartitions()
-    except Exception:
-        return frame
-    return frame.repartition(cores) if splits < cores else frame
 
+def is_single_value(body: Column) -> Column:
+    """Whether the text is one JSON value with nothing after it.
 
-def with_hourly(payloads: DataFrame, body_col: str = "body") -> DataFrame:
-    """Add ``_hourly`` (the parsed block) to each payload row."""
-    return spread(payloads).withColumn("_hourly", _parsed(F.col(body_col))["hourly"])
+    Spark's readers stop at the end of the first value; as the only item of a list, whatever follows
+    it is an error or another item.
+    """
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1, F.lit(False))
 
 
 def reject_reason(body: Column, hourly: Column) -> Column:
@@ -81,9 +78,9 @@ def reject_reason(body: Column, hourly: Column) -> Column:
     lengths = [_length(a) for a in arrays.values()]
     hourly_keys = F.json_object_keys(F.get_json_object(body, "$.hourly"))
     times = F.coalesce(arrays["time"], F.array().cast("array<string>"))
-    bad_time = F.exists(times, lambda t: t.isNull() | ~t.rlike(_TIME_PATTERN) | parse_time(t).isNull())
-    return (F.when(body.isNull() | body.rlike(r"^\s*$"), "empty_payload")
-            .when(F.json_object_keys(body).isNull(), "not_json")
+    bad_time = F.exists(times, lambda t: parse_time(t).isNull())
+    return (F.when(body.isNull() | body.rlike(r"^[\s\p{Z}]*$"), "empty_payload")
+            .when(F.json_object_keys(body).isNull() | ~is_single_value(body), "not_json")
             .when(hourly.isNull() | hourly_keys.isNull() | (F.size(hourly_keys) == 0), "no_hourly")
             .when(F.greatest(*lengths) == 0, "no_rows")
             .when(F.greatest(*lengths) != F.least(*lengths), "unequal_lengths")
@@ -99,7 +96,9 @@ def validate_forecast(payloads: DataFrame) -> DataFrame:
 
 
 def _numbers(arr: Column) -> Column:
-    return F.transform(F.coalesce(arr, F.array().cast("array<string>")), lambda x: x.try_cast("double"))
+    """The elements that are JSON numbers; NULL for all others."""
+    number = lambda x: F.when(F.schema_of_variant(x).rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL)"), F.try_variant_get(x, "$", "double"))
+    return F.coalesce(F.transform(arr, number), F.array().cast("array<double>"))
 
 
 def _explode_hourly(frame: DataFrame, measures: dict[str, Column], times: Column) -> DataFrame:

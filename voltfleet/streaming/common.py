@@ -33,7 +33,8 @@ def read_stream(spark: SparkSession, path: str, schema: T.StructType, max_files:
     kind = _path_kind(spark, path)
     if verify and kind != "missing":
         check_schema(spark.read.parquet(path).schema, schema, path)
-    reader = spark.readStream.schema(schema)
+    # the file source skips files much older than the newest one unless told otherwise
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     if kind == "file":
@@ -54,7 +55,7 @@ def null_safe_match(left: DataFrame, right: DataFrame, columns) -> F.Column:
     return cond
 
 
-def append_new_rows(rows: DataFrame, store: str, partition_col: str) -> None:
+def append_new_rows(rows: DataFrame, store: str, partition_col: str, *within: str) -> None:
     """Append the rows of ``rows`` not yet in the partitioned ``store``.
 
     ``rows`` must already be free of exact repeats. Stored rows are matched on every column with
@@ -68,7 +69,7 @@ def append_new_rows(rows: DataFrame, store: str, partition_col: str) -> None:
         touched = rows.select(partition_col).distinct()
         stored = spark.read.schema(rows.schema).parquet(store).join(touched, partition_col, "left_semi")
         rows = rows.join(stored, null_safe_match(rows, stored, rows.columns), "left_anti")
-    rows.hint("rebalance", partition_col).write.mode("append").partitionBy(partition_col).parquet(store)
+    rows.hint("rebalance", partition_col).write.mode("append").partitionBy(partition_col, *within).parquet(store)
 
 
 def overwrite_batch(frame: DataFrame, path: str, batch_id: int, partition_col: str | None = None) -> None:

@@ -26,7 +26,7 @@ from voltfleet.streaming.ingest import ingest_table_stream
 
 
 def _stored_stream(spark: SparkSession, store: str, table: str) -> DataFrame:
-    return read_stream(spark, store, schemas.TABLES[table], verify=False)
+    return read_stream(spark, store, schemas.TABLES[table], verify=False).select(*schemas.TABLES[table].names)
 
 
 def _ingest(spark, source_root, work, table, max_files):
