@@ -28,8 +28,8 @@ SPAN = 5
 DECAY = 0.8
 LANDMARKS = 160
 #: Documents of each label that training takes at most, and the length up to which it takes them.
-TRAINING_DOCUMENTS = 3000
-TRAINING_LENGTH = 20_000
+TRAINING_DOCUMENTS = 1200
+TRAINING_LENGTH = 10_000
 NEGLIGIBLE = 0.6
 #: Score from which a text counts as toxic; training puts it between the two labels.
 THRESHOLD = 0.7
@@ -194,13 +194,20 @@ def fit_toxicity(texts: list[str], labels: np.ndarray) -> ToxicityModel:
     chosen_words = Words(distinct.data, distinct.start[chosen], distinct.end[chosen], distinct.first)
     landmarks = Landmarks.of(chosen_words)
 
-    close = np.concatenate([landmarks.similarities(Words(distinct.data, distinct.start[k:k + 20_000], distinct.end[k:k + 20_000], distinct.first))
-                            for k in range(0, len(distinct.start), 20_000)])
+    # few words are close to any landmark; only their rows are kept
+    matters, close = np.zeros(len(distinct.start), bool), [np.zeros((0, landmarks.count), np.float32)]
+    for low in range(0, len(matters), 5_000):
+        part = landmarks.similarities(Words(distinct.data, distinct.start[low:low + 5_000], distinct.end[low:low + 5_000], distinct.first))
+        matters[low:low + 5_000] = part.any(axis=1)
+        close.append(part[part.any(axis=1)])
     sentence = _sentences(words)
-    of = document[np.flatnonzero(np.append(True, sentence[1:] != sentence[:-1]))]
-    in_sentence, word = _once(sentence, number, close.any(axis=1))
+    in_document = document[np.flatnonzero(np.append(True, sentence[1:] != sentence[:-1]))]
+    in_sentence, word = _once(sentence, number, matters)
+    kept, at = np.unique(in_sentence, return_inverse=True)
+    # besides its sentences with such words, each document has one that stands for all others
+    of = np.concatenate([in_document[kept], np.arange(len(texts))])
     features = np.zeros((len(of), landmarks.count), np.float32)
-    np.add.at(features, in_sentence, close[word])
+    np.add.at(features, at, np.concatenate(close)[np.cumsum(matters)[word] - 1])
     # Nyström: in these coordinates the plain dot product is the kernel seen through the landmarks
     value, vector = np.linalg.eigh(landmarks.similarities(chosen_words))
     root = vector / np.sqrt(np.maximum(value, 1e-3))
