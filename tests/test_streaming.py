@@ -12,6 +12,7 @@ from voltfleet.plans import jobs
 from voltfleet.sources import sinks
 from voltfleet.sources.tables import latest_snapshot, read_table
 from voltfleet.streaming import feeds, ingest, live
+from voltfleet.streaming.common import published
 
 ROOT = data_dir("odd")
 
@@ -63,7 +64,7 @@ def test_stream_market_equals_batch(spark):
     streamed = feeds.stream_refresh_market(spark, ROOT, out, f"{scratch()}/ck")
     batch = jobs.refresh_market_analytics_job(spark, ROOT)
     same(streamed, batch)
-    same(spark.read.parquet(f"{out}/market_analytics_latest").select(*batch.columns), latest_snapshot(batch))
+    same(published(spark, f"{out}/market_analytics_latest", batch.schema), latest_snapshot(batch))
 
 
 def test_stream_market_in_two_rounds(spark):
@@ -75,7 +76,7 @@ def test_stream_market_in_two_rounds(spark):
     streamed = feeds.stream_refresh_market(spark, landing, out, ck, max_files=1)
     batch = jobs.refresh_market_analytics_job(spark, ROOT)
     same(streamed, batch)
-    same(spark.read.parquet(f"{out}/market_analytics_latest").select(*batch.columns), latest_snapshot(batch))
+    same(published(spark, f"{out}/market_analytics_latest", batch.schema), latest_snapshot(batch))
 
 
 def test_stream_weather_equals_batch(spark):
@@ -83,7 +84,7 @@ def test_stream_weather_equals_batch(spark):
     streamed = feeds.stream_refresh_weather(spark, ROOT, out, f"{scratch()}/ck")
     batch = jobs.refresh_weather_analytics_job(spark, ROOT)
     same(streamed, batch)
-    same(spark.read.parquet(f"{out}/weather_analytics_latest").select(*batch.columns), feeds.newest_forecast(batch))
+    same(published(spark, f"{out}/weather_analytics_latest", batch.schema), feeds.newest_forecast(batch))
 
 
 def test_stream_live_energy_equals_batch(spark):

@@ -273,12 +273,12 @@ def refresh_market_analytics_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def refresh_market_analytics(prices: DataFrame, out: str) -> DataFrame:
-    """Store raw snapshots by fetch minute and labelled snapshots by day under ``out``; publish the latest per site."""
+    """Store raw snapshots with their fetch minute and labelled snapshots under ``out``; publish the latest per site."""
     spark = prices.sparkSession
-    sinks.append_raw_snapshot(prices, f"{out}/market_raw")
-    labelled = market.label_prices(prices).withColumn("snapshot_day", F.to_date("snapshot_ts"))
-    sinks.write_partitioned(labelled, f"{out}/market_analytics", "snapshot_day")
-    stored = sinks.read_stored(spark, f"{out}/market_analytics", labelled.schema)
+    sinks.store_snapshots(prices.distinct().withColumn("fetch_minute", sinks.fetch_minute(F.col("snapshot_ts"))), f"{out}/market_raw")
+    labelled = market.label_prices(prices)
+    sinks.store_snapshots(labelled, f"{out}/market_analytics")
+    stored = sinks.read_stored(spark, f"{out}/market_analytics", labelled.withColumn("snapshot_day", F.to_date("snapshot_ts")).schema)
     sinks.publish(tables.latest_snapshot(stored).drop("snapshot_day"), f"{out}/market_analytics_latest")
     return stored.select(*MARKET_COLUMNS, "recommendation")
 

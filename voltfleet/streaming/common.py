@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from voltfleet.session import shared_dir
+from voltfleet.sources.sinks import read_stored
 from voltfleet.sources.tables import check_schema
 
 
@@ -79,15 +79,23 @@ def overwrite_batch(frame: DataFrame, path: str, batch_id: int, partition_col: s
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path))
 
 
-def republish_latest(candidates: DataFrame, path: str, newest) -> None:
-    """Replace the published result at ``path`` with ``newest(candidates)``.
+def published(spark: SparkSession, path: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    """The current result at ``path``: the version of its newest batch, or of the newest one ``before`` a batch."""
+    versions = read_stored(spark, path, T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())]))
+    if before is not None:
+        versions = versions.where(F.col("batch_id") < before)
+    return versions.join(versions.agg(F.max("batch_id").alias("batch_id")), "batch_id", "left_semi").drop("batch_id")
 
-    ``candidates`` may read the current published result; the new result is checkpointed (to the
-    session's shared checkpoint folder) before the overwrite, so the write never reads the files it
-    replaces.
+
+def republish_latest(fresh: DataFrame, path: str, batch_id: int, keys: list[str], newest) -> None:
+    """Publish ``newest`` of the ``fresh`` rows and the previous version's rows whose ``keys`` they do not replace.
+
+    Each batch writes a version of its own and reads only earlier ones, so a failed or repeated
+    batch leaves the versions before it whole.
     """
-    shared_dir(candidates.sparkSession)
-    newest(candidates).checkpoint(eager=True).write.mode("overwrite").parquet(path)
+    previous = published(fresh.sparkSession, path, fresh.schema, before=batch_id)
+    kept = previous.join(fresh.select(*keys).distinct(), keys, "left_anti")
+    overwrite_batch(newest(fresh.unionByName(kept)), path, batch_id)
 
 
 def unique_name(name: str) -> str:

@@ -16,7 +16,7 @@ from voltfleet import schemas
 from voltfleet.operators import market, weather
 from voltfleet.sources.sinks import read_stored, write_partitioned
 from voltfleet.sources.tables import latest_snapshot, table_path
-from voltfleet.streaming.common import (append_new_rows, bind, exists, overwrite_batch, read_stream, republish_latest,
+from voltfleet.streaming.common import (append_new_rows, bind, overwrite_batch, read_stream, republish_latest,
                                        run_to_completion)
 
 MARKET_COLUMNS = ["site_id", "snapshot_ts", "timestamp", "price_eur_mwh"]
@@ -38,9 +38,7 @@ def market_batch(batch: DataFrame, batch_id: int, out: str) -> None:
     write_partitioned(labelled, labels_path, "snapshot_day")
     # The new latest snapshot of a site is either the published one or one of the relabelled days.
     fresh = read_stored(spark, labels_path, labelled.schema).join(days, "snapshot_day", "left_semi").drop("snapshot_day")
-    latest_path = f"{out}/market_analytics_latest"
-    republish_latest(_with_previous(spark, fresh, latest_path, ["site_id", "snapshot_ts"]), latest_path,
-                     latest_snapshot)
+    republish_latest(fresh, f"{out}/market_analytics_latest", batch_id, ["site_id", "snapshot_ts"], latest_snapshot)
 
 
 def stream_refresh_market(spark: SparkSession, source_root: str, out: str, checkpoint: str,
@@ -63,16 +61,7 @@ def weather_batch(batch: DataFrame, batch_id: int, out: str) -> None:
     # The new latest forecast of a site is either the published one or one stored by this batch.
     fresh = (read_stored(spark, f"{out}/weather_analytics", WEATHER_ROW_SCHEMA)
              .where(F.col("batch_id") == batch_id).drop("batch_id"))
-    latest_path = f"{out}/weather_analytics_latest"
-    republish_latest(_with_previous(spark, fresh, latest_path, ["payload_id"]), latest_path, newest_forecast)
-
-
-def _with_previous(spark: SparkSession, fresh: DataFrame, latest_path: str, keys: list[str]) -> DataFrame:
-    """``fresh`` rows plus the published rows whose ``keys`` the fresh rows do not replace."""
-    if not exists(spark, latest_path):
-        return fresh
-    previous = spark.read.parquet(latest_path).join(fresh.select(*keys).distinct(), keys, "left_anti")
-    return fresh.unionByName(previous)
+    republish_latest(fresh, f"{out}/weather_analytics_latest", batch_id, ["payload_id"], newest_forecast)
 
 
 def newest_forecast(rows: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ reaches the monitoring stage exactly once:
   one row per site-day, whatever the number of readings);
 * rack spread is appended as per-batch partial aggregates (max, min, count) that merge exactly;
 * thermal alerts depend on a whole slot's median and deviation, so each batch recomputes the
-  slot days it touched from the stored readings and replaces those days.
+  slot days it touched from the stored readings; each day counts as its newest batch left it.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from voltfleet import schemas
 from voltfleet.operators.energy import STEP_HOURS, charged, discharged, rte
 from voltfleet.operators.thermal import slot_readings, slot_thermal_alerts
-from voltfleet.sources.sinks import read_stored, write_partitioned
+from voltfleet.sources.sinks import read_stored
 from voltfleet.sources.tables import table_path
 from voltfleet.streaming.common import bind, overwrite_batch, read_stream, run_to_completion, unique_name
 from voltfleet.streaming.ingest import ingest_table_stream
@@ -107,13 +107,29 @@ def merge_rack_partials(spark: SparkSession, partials: str) -> DataFrame:
 
 
 def alerts_batch(batch: DataFrame, batch_id: int, store: str, out: str, threshold_sigma: float) -> None:
-    """Recompute the alerts of every slot day the batch touched, from all stored readings of those days."""
+    """Recompute the alerts of every slot day the batch touched, from all stored readings of those days.
+
+    A row without a slot marks each recomputed day, so that a day whose alerts have all cleared is known too.
+    """
     spark = batch.sparkSession
     days = batch.where(F.col("timestamp").isNotNull()).select("date").distinct()
     stored = spark.read.schema(schemas.BATTERY).parquet(store).join(days, "date", "left_semi")
     alerts = slot_thermal_alerts(stored, threshold_sigma).join(days.withColumnRenamed("date", "slot_date"),
                                                               "slot_date", "left_semi")
-    write_partitioned(alerts, out, "slot_date")
+    marks = days.select(F.col("date").alias("slot_date"))
+    overwrite_batch(alerts.unionByName(marks, allowMissingColumns=True), out, batch_id)
+
+
+ALERT_LOG = ("site_id string, slot_ts timestamp_ntz, rack_id string, battery_module_id string, timestamp timestamp_ntz, "
+             "module_temperature_C double, temperature_z_score double, slot_date date, batch_id long")
+
+
+def current_alerts(spark: SparkSession, log: str) -> DataFrame:
+    """Alerts of every slot day as its newest batch found them."""
+    rows = read_stored(spark, log, ALERT_LOG)
+    newest = rows.where(F.col("slot_ts").isNull()).groupBy("slot_date").agg(F.max("batch_id").alias("batch_id"))
+    return (rows.where(F.col("slot_ts").isNotNull()).join(newest, ["slot_date", "batch_id"], "left_semi")
+            .drop("slot_date", "batch_id"))
 
 
 def stream_thermal_alerts(spark: SparkSession, source_root: str, work: str, threshold_sigma: float = 3.0,
@@ -123,6 +139,4 @@ def stream_thermal_alerts(spark: SparkSession, source_root: str, work: str, thre
     out = f"{work}/thermal_alerts"
     run_to_completion(_stored_stream(spark, store, "battery_telemetry"), f"{work}/checkpoints/thermal_alerts",
                       bind(alerts_batch, store=store, out=out, threshold_sigma=threshold_sigma), "thermal_alerts")
-    schema = ("site_id string, slot_ts timestamp_ntz, rack_id string, battery_module_id string, "
-              "timestamp timestamp_ntz, module_temperature_C double, temperature_z_score double, slot_date date")
-    return read_stored(spark, out, schema).drop("slot_date")
+    return current_alerts(spark, out)
