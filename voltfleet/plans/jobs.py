@@ -30,9 +30,6 @@ MARKET_COLUMNS = ["site_id", "snapshot_ts", "timestamp", "price_eur_mwh"]
 DEFAULT_RACKS = ("rack_01", "rack_02")
 DEFAULT_MODULES = (("rack_01", "battery_module_01"), ("rack_01", "battery_module_02"),
                    ("rack_02", "battery_module_01"), ("rack_02", "battery_module_02"))
-# The fleet's reporting period.
-PERIOD_START = "2026-06-01"
-PERIOD_END = "2026-06-14"
 
 
 def _read(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -242,13 +239,9 @@ def scan_raw_snapshot_job(spark: SparkSession, root: str) -> DataFrame:
     return tables.scan_raw_snapshot(prices, "site_hub_001", newest)
 
 
-def date_range_days(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    return tables.scan_telemetry_days(spark, root, PERIOD_START, PERIOD_END)
-
-
-def scan_telemetry_days_job(spark: SparkSession, root: str) -> DataFrame:
-    """Battery rows of the whole reporting period, read with all three telemetry tables verified."""
-    return date_range_days(spark, root)["battery"]
+def scan_telemetry_days_job(spark: SparkSession, root: str, date_from=None, date_to=None) -> DataFrame:
+    """Battery rows of a range of landed days (all by default), read with all three telemetry tables verified."""
+    return tables.scan_telemetry_days(spark, root, date_from, date_to)["battery"]
 
 
 def available_dates_job(spark: SparkSession, root: str) -> DataFrame:

@@ -385,7 +385,7 @@ SELECT site_id, rack_id, battery_module_id, timestamp, module_voltage_V, module_
 FROM (SELECT DISTINCT * FROM battery_telemetry)
 """
 
-SCAN_TELEMETRY_DAYS_SQL = "SELECT * FROM battery_telemetry WHERE date BETWEEN DATE '2026-06-01' AND DATE '2026-06-14'"
+SCAN_TELEMETRY_DAYS_SQL = "SELECT * FROM battery_telemetry"
 
 GRID_FAULT_SUMMARY_SQL = """
 SELECT site_id, date, count(*) AS readings, count(*) FILTER (WHERE grid_condition_ok = 0) AS fault_readings,

@@ -72,8 +72,8 @@ def read_table_or_empty(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
-def scan_telemetry_days(spark: SparkSession, root: str, date_from, date_to) -> dict[str, DataFrame]:
-    """Read the three telemetry tables for landed days ``date_from`` to ``date_to`` inclusive.
+def scan_telemetry_days(spark: SparkSession, root: str, date_from=None, date_to=None) -> dict[str, DataFrame]:
+    """Read the three telemetry tables for landed days ``date_from`` to ``date_to`` inclusive; None leaves that end open.
 
     All three schemas are verified before any frame is returned, so a broken table fails the
     whole scan. The ``date`` filter is pushed into the Parquet scan (or prunes ``date=``
@@ -82,8 +82,11 @@ def scan_telemetry_days(spark: SparkSession, root: str, date_from, date_to) -> d
     frames = {}
     for short, name in schemas.TELEMETRY_TABLES.items():
         frame = read_table(spark, root, name, verify=True)
-        frames[short] = frame.where(F.col("date").between(F.lit(date_from).cast("date"),
-                                                          F.lit(date_to).cast("date")))
+        if date_from is not None:
+            frame = frame.where(F.col("date") >= F.lit(date_from).cast("date"))
+        if date_to is not None:
+            frame = frame.where(F.col("date") <= F.lit(date_to).cast("date"))
+        frames[short] = frame
     return frames
 
 
