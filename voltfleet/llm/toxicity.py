@@ -30,6 +30,8 @@ LANDMARKS = 160
 #: Documents of each label that training takes at most, and the length up to which it takes them.
 TRAINING_DOCUMENTS = 1200
 TRAINING_LENGTH = 10_000
+#: Labelled documents of each label whose texts are looked up for that; some are too long or missing.
+TRAINING_CANDIDATES = 4 * TRAINING_DOCUMENTS
 NEGLIGIBLE = 0.6
 #: Score from which a text counts as toxic; training puts it between the two labels.
 THRESHOLD = 0.7
@@ -287,9 +289,14 @@ def held_out() -> F.Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
 
 
-def training_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts and labels of the documents that training may see."""
-    return docs.join(labels.select("doc_id", "toxic").where(~held_out()).distinct(), "doc_id").select("text", "toxic")
+def training_rows(docs: DataFrame, labels: DataFrame, candidates: int = TRAINING_CANDIDATES) -> DataFrame:
+    """Texts and labels of documents that training may see: at most ``candidates`` ids of each label, in hashed order.
+
+    The bound lets the ids be broadcast, so that no text is shuffled.
+    """
+    usable = labels.select("doc_id", "toxic").where(~held_out()).distinct()
+    chosen = [usable.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(candidates) for label in (0, 1)]
+    return docs.join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").select("text", "toxic")
 
 
 def toxicity_job(spark: SparkSession, root: str) -> DataFrame:
