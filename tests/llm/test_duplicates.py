@@ -77,6 +77,15 @@ def test_near_duplicates(spark, rows):
     assert drop_near_duplicates(docs).columns == docs.columns
 
 
+def test_original_with_many_copies_unlike_each_other(spark):
+    # made-up text, republished with 20 new words each time: 0.8 to the original, 0.67 between copies
+    text = " ".join(f"w{k}" for k in range(84))
+    docs = [(5000, text, "s", 0, "b")] + [(i, f"{text} {' '.join(f'n{i}x{k}' for k in range(20))}", "s", 0, "b") for i in range(3000)]
+    got = near_duplicates(spark.createDataFrame(docs, SCHEMA))
+    assert {r["component_id"] for r in got.select("component_id").distinct().collect()} == {0}
+    assert got.where("kept").count() == 1
+
+
 def test_repeated_passages(spark, rows):
     words = [(r[0], re.findall(r"[^\x20\x09-\x0D]+", r[1] or "")) for r in rows]
     first = {}
