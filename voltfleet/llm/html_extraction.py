@@ -59,6 +59,7 @@ class Block:
     link_chars: int
     article: bool
     chrome: bool
+    named: tuple[int, ...] = ()
 
 
 @dataclass
@@ -67,6 +68,8 @@ class _Open:
     role: str
     article: bool
     chrome: bool
+    #: Numbers of the enclosing elements that only words in their attributes declare as side parts.
+    named: tuple[int, ...] = ()
 
 
 @dataclass
@@ -78,13 +81,14 @@ class _Page:
     def flush(self, at: _Open) -> None:
         text = " ".join(html.unescape("".join(self.parts)).split())
         if text:
-            self.blocks.append(Block(at.role, text, min(self.link_chars, len(text)), at.article, at.chrome))
+            self.blocks.append(Block(at.role, text, min(self.link_chars, len(text)), at.article, at.chrome, at.named))
         self.parts, self.link_chars = [], 0
 
 
 def read_blocks(source: str) -> list[Block]:
     """Text blocks of a page in order; unclosed and stray tags are tolerated."""
     page, stack, end, links = _Page(), [_Open("", "", False, False)], 0, 0
+    articles: list[tuple[bool, bool, int, int, tuple[int, ...]]] = []
     for token in _TOKEN.finditer(source):
         text = source[end:token.start()]
         page.parts.append(text)
@@ -112,10 +116,19 @@ def read_blocks(source: str) -> list[Block]:
         names = " ".join(m[1].strip("\"'") for m in _NAMES.finditer(token[4])).lower()
         words = set(re.split(r"[^a-z0-9]+", names)) if names else set()
         above, article = stack[-1], tag in ("article", "main") or bool(ARTICLE_WORDS & set(names.split()))
-        declared = tag in CHROME_TAGS or (tag == "header" and not above.article) or (not article and tag != "body" and bool(CHROME_WORDS & words))
-        stack.append(_Open(tag, f"{above.role}/{tag}{'.' + names if names else ''}", above.article or article, above.chrome or declared))
+        declared = tag in CHROME_TAGS or (tag == "header" and not above.article)
+        side, named = bool(CHROME_WORDS & words), above.named
+        if article and not (above.chrome or declared):
+            articles.append((side, tag == "main" or "main" in names.split(), len(named), end, named))
+        elif side and tag not in ("html", "body"):
+            named = (*named, end)
+        stack.append(_Open(tag, f"{above.role}/{tag}{'.' + names if names else ''}", above.article or article, above.chrome or declared, named))
     page.parts.append(source[end:])
     page.flush(stack[-1])
+    # "has-sidebar" around the article names the layout; comments and teasers can be article elements too
+    around = set(min(articles)[-1]) if articles else set()
+    for block in page.blocks:
+        block.chrome = block.chrome or not around.issuperset(block.named)
     return page.blocks
 
 
