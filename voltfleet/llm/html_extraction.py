@@ -146,7 +146,7 @@ def _page_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 role = _token(block.role)
                 counts[role] += 1
                 chars[role] += len(block.text)
-                links[role] += block.link_chars
+                links[role] += 0 if block.article else block.link_chars  # lists of links in an article are no menus
                 counts[_token(block.role, block.text)] += 1
             for token, n in counts.items():
                 for name, value in zip(rows, (host, page, token, n, chars[token], links[token]), strict=True):
