@@ -2,10 +2,11 @@
 
 Pages of one host come from one template. Two kinds of tokens are counted over all pages of a host:
 structural roles (the path of tags and classes down to a block) and texts at a role. Tokens with the
-same occurrence vector, how often each page has them, form an equivalence class. The class of the
-page root holds what every page has exactly once: its texts are fixed parts of the template. Classes
-nested in it repeat within a page; those whose texts are nearly all links are menus. What remains are
-slots. Of these the article is kept, without the parts that tags and class names declare as
+same occurrence vector, how often each page has them, form an equivalence class. Classes that cover
+most of a host's pages with text belong to the template, so a broken page costs nothing. Texts that
+such a page has once are fixed parts. Classes nested in these repeat within a page: their texts are
+fixed when the class also holds a role, whose every block then reads the same. Repeated roles whose
+texts are nearly all links are menus. What remains are slots. Of these the article is kept, without the parts that tags and class names declare as
 navigation, adverts, forms, notices or comments.
 
 Occurrence vectors are never built. A sum of hashes over (page, count) stands for each, so counting is
@@ -30,6 +31,8 @@ from voltfleet.session import run_dir
 #: Hosts with fewer pages have no template: all their texts would look fixed.
 MIN_PAGES = 8
 MENU_LINKS = 0.9
+#: Share of a host's pages with text that a class of its template covers at least.
+COVER = 0.8
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 BLOCKS = frozenset("address article aside blockquote body caption dd details dialog div dl dt fieldset figcaption figure footer form "
@@ -141,7 +144,8 @@ def _page_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows: dict[str, list] = {name: [] for name in ("host", "page", "token", "n", "chars", "link_chars")}
         for host, page, source in zip(*(batch.column(c).to_pylist() for c in ("host", "page", "html")), strict=True):
-            blocks, counts, chars, links = read_blocks(source or ""), Counter({0: 1}), Counter(), Counter()
+            blocks, chars, links = read_blocks(source or ""), Counter(), Counter()
+            counts = Counter({0: 1} if blocks else {})
             for block in blocks:
                 role = _token(block.role)
                 counts[role] += 1
@@ -165,11 +169,14 @@ def site_templates(pages: DataFrame) -> DataFrame:
     tokens = found.groupBy("host", "token").agg(
         F.count(F.lit(1)).alias("pages"), F.sum(F.xxhash64("page", "n").cast("decimal(38,0)")).alias("vector"),
         F.sum("n").alias("n"), F.sum("chars").alias("chars"), F.sum("link_chars").alias("link_chars"))
-    root = tokens.where(F.col("token") == 0).select("host", F.col("pages").alias("all_pages"), F.col("vector").alias("root_vector"))
-    in_template = tokens.where("token != 0 AND pages > 1").join(root.where(F.col("all_pages") >= MIN_PAGES), "host")
-    fixed = (F.col("vector") == F.col("root_vector")) & (F.col("chars") == 0)
+    root = tokens.where(F.col("token") == 0).select("host", F.col("pages").alias("all_pages")).where(F.col("all_pages") >= MIN_PAGES)
+    common = F.col("pages") >= COVER * F.col("all_pages")
     menu = (F.col("chars") > 0) & (F.col("n") > F.col("pages")) & (F.col("link_chars") >= MENU_LINKS * F.col("chars"))
-    return in_template.where(fixed | menu).groupBy("host").agg(F.collect_list("token").alias("template"))
+    classes = tokens.where("token != 0 AND pages > 1").join(root, "host").where(common | menu).groupBy("host", "vector").agg(
+        F.collect_list(F.when(menu, F.col("token"))).alias("menus"), F.collect_list(F.when(common & (F.col("chars") == 0), F.col("token"))).alias("texts"),
+        F.max(F.col("n") > F.col("pages")).alias("repeats"), F.max(F.col("chars") > 0).alias("has_role"))
+    part = F.when(~F.col("repeats") | F.col("has_role"), F.concat("menus", "texts")).otherwise(F.col("menus"))
+    return classes.groupBy("host").agg(F.flatten(F.collect_list(part)).alias("template"))
 
 
 def main_text(blocks: list[Block], template: set[int]) -> str:
