@@ -11,10 +11,14 @@ All work is done by built-in DataFrame functions, within each row.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ROUNDS = 8
+#: Most steps to an allowed value; at least 0.6 of all values are allowed, so 40 steps miss one time in 10**15.
+WALK = 40
 #: A Gregorian cycle of 400 years has 146,097 = 189 x 773 days; dates stay within 1800 to 2199.
 CYCLE = (189, 773)
 CYCLE_START = "1800-01-01"
@@ -86,14 +90,42 @@ def _ints(*values: int) -> F.Column:
     return F.array(*(F.lit(v) for v in values))
 
 
+def _walk(start: F.Column, step: Callable[[F.Column], F.Column], allowed: Callable[[F.Column], F.Column]) -> F.Column:
+    """Repeat a permutation until its value is allowed again, which permutes the allowed values and can be reversed."""
+    return F.aggregate(F.sequence(F.lit(1), F.lit(WALK)), start, lambda now, k: F.when((k > 1) & allowed(now), now).otherwise(step(now)))
+
+
 def _card(value: F.Column, key: str, reverse: bool) -> F.Column:
+    """The longest run of digit groups that is a card number gets a pseudonym; a date or code beside it stays."""
+    sizes = F.transform(F.split(value, "[ -]"), F.length)
+    ends = F.transform(sizes, lambda _, k: F.aggregate(F.slice(sizes, 1, k + 1), F.lit(0), lambda total, n: total + n))
+    runs = F.flatten(F.transform(ends, lambda end, k: F.transform(F.slice(sizes, 1, k + 1), lambda n, j: F.struct(
+        (F.get(ends, j) - n - end).alias("less"), (F.get(ends, j) - n + 1).alias("at")))))
+    runs = F.array_sort(F.filter(runs, lambda run: run["less"] <= -13))
+
+    def cut(digits: F.Column, run: F.Column) -> F.Column:
+        return F.substring(digits, run["at"], -run["less"])
+
+    def first(digits: F.Column) -> F.Column:
+        return F.get(F.filter(runs, lambda run: luhn_sum(cut(digits, run)) == 0), F.lit(0))
+
+    def moved(digits: F.Column, run: F.Column) -> F.Column:
+        return F.concat(F.substring(digits, F.lit(1), run["at"] - 1), _card_number(cut(digits, run), key, reverse),
+                        F.substring(digits, run["at"] - run["less"], F.length(digits)))
+
+    whole = _digits(value)
+    inner = F.get(F.transform(F.array(first(whole)), lambda run: F.when(run.isNotNull(), _walk(
+        whole, lambda now: moved(now, run), lambda now: first(now) == run))), F.lit(0))
+    return _put_back(value, r"\d", F.split(F.when(luhn_sum(whole) == 0, _card_number(whole, key, reverse)).otherwise(inner), ""))
+
+
+def _card_number(value: F.Column, key: str, reverse: bool) -> F.Column:
     """The first digit (the card network) stays, the last is computed anew."""
-    digits = F.split(_digits(value), "")
+    digits = F.split(value, "")
     inner = F.slice(digits, 2, F.size(digits) - 2).cast("array<int>")
     moved = feistel(inner, F.transform(inner, lambda _: F.lit(10)), key, "card", reverse)
     body = F.concat(F.get(digits, F.lit(0)), F.array_join(moved.cast("array<string>"), ""))
-    check = F.pmod(10 - luhn_sum(F.concat(body, F.lit("0"))), F.lit(10)).cast("string")
-    return F.when(luhn_sum(_digits(value)) == 0, _put_back(value, r"\d", F.split(F.concat(body, check), "")))
+    return F.concat(body, F.pmod(10 - luhn_sum(F.concat(body, F.lit("0"))), F.lit(10)).cast("string"))
 
 
 def _phone(value: F.Column, key: str, reverse: bool) -> F.Column:
@@ -113,7 +145,20 @@ def _date(value: F.Column, key: str, reverse: bool) -> F.Column:
         text = F.date_format(F.date_add(F.lit(CYCLE_START).cast("date"), F.get(moved, F.lit(0)) * CYCLE[1] + F.get(moved, F.lit(1))), form)
         text = F.when(day.between(0, CYCLE[0] * CYCLE[1] - 1), text)
         out = F.when(value.rlike(pattern), text) if out is None else out.when(value.rlike(pattern), text)
-    return out
+    return F.coalesce(out, F.when(value.rlike("/"), _day_first(value, key, reverse)))
+
+
+def _day_first(value: F.Column, key: str, reverse: bool) -> F.Column:
+    """A slashed date that is only valid day first; the new day is over 12 too, so it reads the same way."""
+    start, days = F.lit(CYCLE_START).cast("date"), CYCLE[0] * CYCLE[1]
+    day = F.datediff(F.to_date(F.try_to_timestamp(value, F.lit("dd/MM/yyyy"))), start)
+
+    def step(now: F.Column) -> F.Column:
+        parts = feistel(F.array(F.floor(now / CYCLE[1]).cast("int"), now % CYCLE[1]), _ints(*CYCLE), key, "date", reverse)
+        return F.aggregate(parts, F.lit(0), lambda total, v: total * CYCLE[1] + v)
+
+    moved = _walk(day, step, lambda now: F.dayofmonth(F.date_add(start, now)) > 12)
+    return F.when(day.between(0, days - 1), F.date_format(F.date_add(start, moved), "dd/MM/yyyy"))
 
 
 def _ip(value: F.Column, key: str, reverse: bool) -> F.Column:
