@@ -3,7 +3,9 @@
 A mask of ones and zeros slides over a text's words; the words under its ones are hashed, those
 under its zeros may differ. Hashes of the benchmark are joined to hashes of the documents, and each
 hit fixes how the two texts align. The alignment is then checked over the whole passage, word by
-word: a document holds a passage when at least ``min_match`` of its words stand in place.
+word: a document holds a passage when at least ``min_match`` of its words stand in place, or when a
+stretch of ``STRETCH`` words does with at most ``SUBSTITUTED`` of them replaced. So a long quotation
+counts, however long the passage is, and so does a copy with words inserted or dropped.
 
 All work is done by built-in DataFrame functions. The benchmark's hashes are broadcast in blocks of
 a fixed size, so documents are never shuffled and a larger benchmark only means more blocks.
@@ -21,6 +23,8 @@ from voltfleet.llm.words import SPACE_PATTERN
 MASKS = ("1101011", "1110101", "11001011")
 MIN_WORDS = 4
 MIN_MATCH = 0.5
+STRETCH = 13
+SUBSTITUTED = 2
 BLOCK_ITEMS = 50_000
 
 
@@ -68,10 +72,13 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, masks: tuple[str,
                            F.slice("words", F.greatest(shift, F.lit(0)) + 1, F.size("item") + F.least(shift, F.lit(0))).alias("stretch"))
         found = rows if found is None else found.unionByName(rows)
     in_place = F.transform("item", lambda word, k: word == F.get("stretch", k + F.least("shift", F.lit(0))))
+    stretch = F.when(F.size("same") >= STRETCH, F.exists(F.sequence(F.lit(1), F.size("same") - STRETCH + 1), lambda k: F.aggregate(
+        F.slice("same", k, STRETCH), F.lit(0), lambda n, one: n + one) >= STRETCH - SUBSTITUTED)).otherwise(False)
     return (
         found.groupBy("doc_id", "item_id", "shift").agg(F.first("item").alias("item"), F.first("stretch").alias("stretch"))
-        .select("doc_id", "item_id", F.size(F.filter(in_place, lambda same: same)).alias("matched"), F.size("item").alias("item_words"))
-        .where(F.col("matched") >= min_match * F.col("item_words"))
+        .select("doc_id", "item_id", F.transform(in_place, lambda same: F.coalesce(same, F.lit(False)).cast("int")).alias("same"))
+        .select("doc_id", "item_id", F.aggregate("same", F.lit(0), lambda n, one: n + one).alias("matched"), F.size("same").alias("item_words"), "same")
+        .where((F.col("matched") >= min_match * F.col("item_words")) | ((F.col("matched") >= STRETCH - SUBSTITUTED) & stretch))
         .groupBy("doc_id", "item_id").agg(F.max("matched").alias("matched"), F.max("item_words").alias("item_words"))
     )
 
