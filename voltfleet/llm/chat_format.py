@@ -1,7 +1,8 @@
 """Chat training texts from records of different layouts.
 
-A record is a JSON object. The set of its field paths, such as ``messages[].role``, is its schema;
-the schema's fingerprint selects a declared mapping that says where the turns are. Prompt and
+A record is a JSON object. The set of its field paths, such as ``messages[].role``, is its schema.
+Of the declared mappings, which say where the turns are, the one that names most of these paths is
+taken; fields that it does not name don't matter. Prompt and
 completion pairs, instructions with optional input, and message lists thus become the same turns.
 
 A turn is written as ``<|role|>``, its text and ``<|end|>``. Texts that contain such marks are
@@ -67,15 +68,22 @@ def fingerprint(paths: set[str] | frozenset[str]) -> str:
     return hashlib.blake2b("\n".join(sorted(paths)).encode(), digest_size=8).hexdigest()
 
 
-def canonical_turns(record: dict, layouts: dict[str, Mapping]) -> list[tuple[str, str]] | None:
-    """Turns as (role, text), or None if no mapping has the record's schema; null is empty text."""
-    mapping = layouts.get(fingerprint(field_paths(record)))
+def _fits(mapping: Mapping, paths: set[str]) -> bool:
+    """Whether all fields of the mapping are there, and always as plain values."""
+    return mapping.paths <= paths and not any(
+        long.startswith((f"{short}.", f"{short}[")) for path in paths for named in mapping.paths for short, long in ((path, named), (named, path)))
+
+
+def canonical_turns(record: dict, layouts: tuple[Mapping, ...]) -> list[tuple[str, str]] | None:
+    """Turns as (role, text), or None if no mapping fits the record; null is empty text."""
+    paths = field_paths(record)
+    mapping = max((m for m in layouts if _fits(m, paths)), key=lambda m: len(m.paths), default=None)
     if mapping is None:
         return None
     if not mapping.items:
         return [(role, str(record[name] or "")) for role, name in mapping.turns]
     named = dict(mapping.roles)
-    return [(named.get(m[mapping.role], m[mapping.role] or ""), str(m[mapping.text] or "")) for m in record[mapping.items]]
+    return [(named.get(m.get(mapping.role), m.get(mapping.role) or ""), str(m.get(mapping.text) or "")) for m in record[mapping.items]]
 
 
 def escape(text: str) -> str:
@@ -96,7 +104,7 @@ def read_turns(formatted: str) -> list[tuple[str, str, int, int]]:
     return [(m[1], unescape(m[2]), m.start(2), m.end(2)) for m in _TURN.finditer(formatted)]
 
 
-def _formatted(batches: Iterator[pa.RecordBatch], layouts: dict[str, Mapping]) -> Iterator[pa.RecordBatch]:
+def _formatted(batches: Iterator[pa.RecordBatch], layouts: tuple[Mapping, ...]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts, schemas, masks = [], [], []
         for source in batch.column("record").to_pylist():
@@ -118,12 +126,11 @@ def format_chats(records: DataFrame, layouts: tuple[Mapping, ...] = LAYOUTS) ->
     """One row per row of ``records`` (conv_id, record): conv_id, schema, formatted, loss_mask.
 
     ``loss_mask`` holds the character ranges to learn from, the assistant's texts. A record that is
-    not a JSON object, or whose schema no mapping has, keeps its fingerprint and gets a NULL text,
+    not a JSON object, or that no mapping fits, keeps its fingerprint and gets a NULL text,
     so that new layouts can be counted and declared.
     """
-    known = {fingerprint(mapping.paths): mapping for mapping in layouts}
     return records.select("conv_id", "record").mapInArrow(
-        partial(_formatted, layouts=known), "conv_id long, schema string, formatted string, loss_mask array<struct<start: long, end: long>>")
+        partial(_formatted, layouts=layouts), "conv_id long, schema string, formatted string, loss_mask array<struct<start: long, end: long>>")
 
 
 def conversation_records(turns: DataFrame) -> DataFrame:
