@@ -30,7 +30,8 @@ PATTERNS = {
     "ssn": r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])",
     "key": r"(?<!\w)(?:AKIA|ASIA)[A-Z0-9]{16}(?!\w)",
     "phone": r"(?<![\w+])(?:\+?1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}(?!\w)",
-    "card": r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])",
+    # a short last group before a point or slash starts an address or a date
+    "card": r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-]|(?<=[ -]\d{1,3})[./]\d)",
 }
 
 #: Every pattern needs one of these, so a text without them is not searched further.
