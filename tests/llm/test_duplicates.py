@@ -8,8 +8,11 @@ import pytest
 
 from voltfleet.llm.components import connected_components
 from voltfleet.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, split_directory
+from voltfleet.llm.mixing import mixed_texts
 from voltfleet.llm.near_dedup import drop_near_duplicates, near_duplicates
+from voltfleet.llm.pseudonyms import pseudonymise
 from voltfleet.llm.substring_dedup import drop_repeated_passages
+from voltfleet.llm.toxicity import training_rows
 
 SCHEMA = "doc_id long, text string, source string, component long, bucket string"
 
@@ -86,6 +89,38 @@ def test_original_with_many_copies_unlike_each_other(spark):
     assert got.where("kept").count() == 1
 
 
+def test_pages_with_a_common_form_do_not_all_meet(spark, tmp_path):
+    """Made-up pages: half of each is the same form, and each comes in two versions."""
+    def hub_pairs(groups):
+        form = " ".join(f"form{k}" for k in range(90))
+        docs = [(2 * g + version, f"{form} {' '.join(f'own{g}x{k}' for k in range(60))} v{version}", "s", 0, "b") for g in range(groups) for version in (0, 1)]
+        folder = f"{tmp_path}/{groups}"
+        got = near_duplicates(spark.createDataFrame(docs, SCHEMA), folder)
+        assert got.where("component_id = doc_id - doc_id % 2").count() == 2 * groups
+        assert spark.read.parquet(f"{folder}/crowd").count() > groups  # the form does crowd them
+        return spark.read.parquet(f"{folder}/hub-pairs-0").count()
+
+    assert hub_pairs(600) <= 2.5 * hub_pairs(300) + 100
+
+
+def test_rows_and_columns_survive_whatever_they_are_called(spark):
+    """Made-up rows: two texts under one id, one of them a near copy, and columns named like helpers."""
+    text = " ".join(f"w{k}" for k in range(60))
+    names = ["_id", "_sha", "_number", "row", "id", "sha", "text_key", "dropped_id", "component_id", "toxic", "repetition", "n_replaced", "values"]
+    docs = spark.createDataFrame([(i, t, "s", *names) for i, t in [(1, text), (2, f"{text} more"), (2, "another text"), (3, "another  text")]],
+                                 ["doc_id", "text", "source", *names])
+    near = drop_near_duplicates(docs)
+    assert near.columns == docs.columns
+    assert sorted((r["doc_id"], r["text"]) for r in near.collect())[:2] == [(1, text), (2, "another text")]
+    exact = drop_exact_duplicates(docs)
+    assert exact.columns == docs.columns and exact.count() == 3 and {tuple(r)[3:] for r in exact.collect()} == {tuple(names)}
+    hidden = pseudonymise(docs, "key")
+    assert hidden.columns == [c for c in docs.columns if c != "n_replaced"] + ["n_replaced"]
+    assert mixed_texts(docs).columns == [c for c in docs.columns if c != "repetition"] + ["repetition"]
+    labels = spark.createDataFrame([(k, 0) for k in range(9)], "doc_id long, toxic int")
+    assert training_rows(docs, labels).columns == ["text", "toxic"]
+
+
 def test_repeated_passages(spark, rows):
     words = [(r[0], re.findall(r"[^\x20\x09-\x0D]+", r[1] or "")) for r in rows]
     first = {}

@@ -13,7 +13,7 @@ that fills a third of the table costs one row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from voltfleet.llm.words import SPACE_PATTERN
@@ -98,19 +98,16 @@ def drop_exact_duplicates(docs: DataFrame, folder: str | None = None) -> DataFra
 
     Rows equal in doc_id and text count as one row, of which any stays.
     """
-    kept = exact_duplicates(docs, folder).where("kept").select(
-        F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha")).distinct()
-    keyed = docs.withColumns({"_sha": F.sha2(normalised(), 256), "_id": F.col("doc_id")})
-    once = keyed.join(kept, keyed["_id"].eqNullSafe(kept["_id"]) & (keyed["_sha"] == kept["_sha"]), "left_semi")
-    return first_rows(once, ["_id", "_sha"]).drop("_id", "_sha")
+    kept = exact_duplicates(docs, folder).where("kept").select("doc_id", "text_sha256").distinct()
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").alias("id"), F.sha2(normalised(), 256).alias("sha"))
+    once = keyed.join(kept, keyed["id"].eqNullSafe(kept["doc_id"]) & (keyed["sha"] == kept["text_sha256"]), "left_semi")
+    return first_rows(once, ["id", "sha"]).select("row.*")
 
 
 def first_rows(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """One row for each value of ``keys``."""
-    from pyspark.sql import Window
-
+    """One row for each value of ``keys``; ``rows`` has no column of the name _number."""
     number = F.row_number().over(Window.partitionBy(*keys).orderBy(F.lit(1)))
-    return rows.withColumn("_row", number).where("_row = 1").drop("_row")
+    return rows.withColumn("_number", number).where("_number = 1").drop("_number")
 
 
 def exact_duplicates_job(spark: SparkSession, root: str) -> DataFrame:

@@ -37,8 +37,8 @@ SMOOTHING = 10_000.0
 #: Probability of staying in a state before the first round.
 STAY = 0.99
 #: Tokens that one recursion handles side by side, and distinct words a task holds before it passes counts on.
-SLICE_TOKENS = 500_000
-HELD_WORDS = 2_000_000
+SLICE_TOKENS = 400_000
+HELD_WORDS = 1_000_000
 END = np.uint64(0)  # stands for the end mark among the hashes of words
 
 _COUNTS = "word long, count long"
@@ -108,7 +108,9 @@ def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(word_hashes(words), words.first[1:], END), words.counts + 1
 
 
-def _summed(words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """One list of words and counts from several."""
+    words, counts = (np.concatenate(column) for column in zip(*parts, strict=True))
     distinct, number = np.unique(words, return_inverse=True)
     return distinct, np.bincount(number, counts, len(distinct)).astype(np.int64)
 
@@ -118,15 +120,17 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def batch() -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(count)], ["word", "count"])
 
-    word, count = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    word, count, waiting = np.zeros(0, np.uint64), np.zeros(0, np.int64), []
     for rows in batches:
         texts = text_array(rows.column("text").filter(rows.column("learn")))
         for low, high in blocks(texts):
-            new, times = np.unique(token_hashes(texts.slice(low, high - low))[0], return_counts=True)
-            word, count = _summed(np.concatenate([word, new]), np.concatenate([count, times]))
-            if len(word) > HELD_WORDS:
-                yield batch()
-                word, count = word[:0], count[:0]
+            waiting.append(np.unique(token_hashes(texts.slice(low, high - low))[0], return_counts=True))
+            if sum(len(new) for new, _ in waiting) > HELD_WORDS // 2:
+                (word, count), waiting = _summed([(word, count), *waiting]), []
+                if len(word) > HELD_WORDS:
+                    yield batch()
+                    word, count = word[:0], count[:0]
+    word, count = _summed([(word, count), *waiting])
     yield batch()
 
 

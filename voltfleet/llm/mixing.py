@@ -79,8 +79,10 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1, 2, 3), max_epo
 def mixed_texts(docs: DataFrame, seed: int = 17) -> DataFrame:
     """The mix itself: the columns of ``docs`` and ``repetition``, one row for each pass over a text.
 
-    The last pass over a document at the boundary holds its first words only, one space between.
+    The last pass over a document at the boundary holds its first words only, one space between. A
+    column of ``docs`` that is called ``repetition`` gives way.
     """
+    docs = docs.drop("repetition")
     others = tuple(c for c in docs.columns if c not in ("doc_id", "source"))
     mix = mix_sources(docs.withColumnsRenamed({c: f"own_{c}" for c in others}).withColumn("text", F.col("own_text")), seed=seed,
                       carry=tuple(f"own_{c}" for c in others))

@@ -11,12 +11,15 @@ All work is done by built-in DataFrame functions, within each row.
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ROUNDS = 8
+#: Session setting that holds the secret key.
+KEY_SETTING = "spark.voltfleet.pseudonymKey"
 #: Most steps to an allowed value; at least 0.6 of all values are allowed, so 40 steps miss one time in 10**15.
 WALK = 40
 #: A Gregorian cycle of 400 years has 146,097 = 189 x 773 days; dates stay within 1800 to 2199.
@@ -188,21 +191,24 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text", reverse: bool =
 
     ``reverse`` with the same key restores the original. What has the form of a number but fails its
     check (a card's Luhn digit, an address byte over 255, a day that does not exist) stays as it is.
-    NULL stays NULL; empty texts stay empty.
+    NULL stays NULL; empty texts stay empty. A column ``n_replaced`` of ``docs`` is replaced.
     """
     pattern = "|".join(PATTERNS.values())
     values = F.when(F.col(text).rlike(HINT), F.regexp_extract_all(F.col(text), F.lit(pattern), F.lit(0)))
-    found = docs.withColumn("_values", F.when(F.size(values) > 0, values))
-    found = found.withColumns({"_between": F.when(F.col("_values").isNotNull(), F.split(text, pattern, -1)),
-                               "_new": F.transform("_values", lambda v: pseudonym(v, key, reverse))})
-    pieces = F.zip_with("_new", "_values", lambda n, v: F.coalesce(n, v))
-    joined = F.array_join(F.flatten(F.zip_with("_between", pieces, lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
-    return found.withColumns({
-        text: F.coalesce(joined, F.col(text)),
-        "n_replaced": F.coalesce(F.size(F.filter("_new", lambda n: n.isNotNull())), F.lit(0)),
-    }).drop("_values", "_between", "_new")
-
-
-def pseudonymise_job(spark: SparkSession, root: str, key: str = "set a secret key here") -> DataFrame:
-    """The documents table with pseudonyms for personal data."""
+    found = docs.select(F.struct(*docs.columns).alias("row"), F.col(text).alias("old"), F.when(F.size(values) > 0, values).alias("values"))
+    found = found.withColumns({"between": F.when(F.col("values").isNotNull(), F.split("old", pattern, -1)),
+                               "new": F.transform("values", lambda v: pseudonym(v, key, reverse))})
+    pieces = F.zip_with("new", "values", lambda n, v: F.coalesce(n, v))
+    joined = F.array_join(F.flatten(F.zip_with("between", pieces, lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
+    columns = [F.coalesce(joined, F.col("old")).alias(c) if c == text else F.col("row")[c].alias(c) for c in docs.columns if c != "n_replaced"]
+    return found.select(*columns, F.coalesce(F.size(F.filter("new", lambda n: n.isNotNull())), F.lit(0)).alias("n_replaced"))
+
+
+def pseudonymise_job(spark: SparkSession, root: str, key: str | None = None) -> DataFrame:
+    """The documents table with pseudonyms for personal data.
+
+    The key is ``key`` or the session's setting ``KEY_SETTING``. Without either a random one is
+    drawn: pseudonyms then link equal values of this run only, and nobody can reverse them.
+    """
+    key = key or spark.conf.get(KEY_SETTING, None) or secrets.token_hex(32)
     return pseudonymise(spark.read.parquet(f"{root}/documents.parquet"), key)

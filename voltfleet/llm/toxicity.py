@@ -198,9 +198,9 @@ def fit_toxicity(texts: list[str], labels: np.ndarray) -> ToxicityModel:
 
     # few words are close to any landmark; only their rows are kept
     matters, close = np.zeros(len(distinct.start), bool), [np.zeros((0, landmarks.count), np.float32)]
-    for low in range(0, len(matters), 5_000):
-        part = landmarks.similarities(Words(distinct.data, distinct.start[low:low + 5_000], distinct.end[low:low + 5_000], distinct.first))
-        matters[low:low + 5_000] = part.any(axis=1)
+    for low in range(0, len(matters), 1_000):
+        part = landmarks.similarities(Words(distinct.data, distinct.start[low:low + 1_000], distinct.end[low:low + 1_000], distinct.first))
+        matters[low:low + 1_000] = part.any(axis=1)
         close.append(part[part.any(axis=1)])
     sentence = _sentences(words)
     in_document = document[np.flatnonzero(np.append(True, sentence[1:] != sentence[:-1]))]
@@ -296,7 +296,7 @@ def training_rows(docs: DataFrame, labels: DataFrame, candidates: int = TRAINING
     """
     usable = labels.select("doc_id", "toxic").where(~held_out()).distinct()
     chosen = [usable.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(candidates) for label in (0, 1)]
-    return docs.join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").select("text", "toxic")
+    return docs.select("doc_id", "text").join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").select("text", "toxic")
 
 
 def toxicity_job(spark: SparkSession, root: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Words, shingles and hashes of many texts at once, computed on Arrow's string buffers with numpy.
 
 A word is a run of bytes other than the space and the controls 0x09 to 0x0D. Texts are handled in
-blocks of a few megabytes, so memory stays bounded whatever the size of an Arrow batch.
+blocks of half a megabyte, so memory stays bounded whatever the size of an Arrow batch.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import pyarrow as pa
 
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 SPACE_PATTERN = r"[\x20\x09-\x0D]+"
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 500_000
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -90,21 +90,31 @@ def mix(x: np.ndarray) -> np.ndarray:
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``n`` powers of the hash base and of its inverse modulo 2**64."""
     global _TABLES
-    if len(_TABLES[0]) < n:
-        step = np.full(max(n, BLOCK_BYTES + 1), _BASE, np.uint64)
-        back = np.full(len(step), pow(_BASE, -1, 2**64), np.uint64)
-        step[0] = back[0] = 1
-        _TABLES = np.multiply.accumulate(step), np.multiply.accumulate(back)
-    return _TABLES
+    if len(_TABLES[0]) >= n:
+        return _TABLES
+    step = np.full(max(n, BLOCK_BYTES + 1), _BASE, np.uint64)
+    back = np.full(len(step), pow(_BASE, -1, 2**64), np.uint64)
+    step[0] = back[0] = 1
+    tables = np.multiply.accumulate(step), np.multiply.accumulate(back)
+    if n <= BLOCK_BYTES + 1:  # those for a single longer word are not kept
+        _TABLES = tables
+    return tables
 
 
 _TABLES = np.zeros(0, np.uint64), np.zeros(0, np.uint64)
 
 
 def range_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the bytes in each range, from one running sum over the block."""
+    """A 64-bit hash of the bytes in each range (in order, without overlap), from running sums over the data."""
     if not len(start):
         return np.zeros(0, np.uint64)
+    if len(data) > BLOCK_BYTES and len(start) > 1:
+        parts, low = [], 0
+        while low < len(start):
+            high = max(int(np.searchsorted(end, start[low] + BLOCK_BYTES, side="right")), low + 1)
+            parts.append(range_hashes(data[start[low]:end[high - 1]], start[low:high] - start[low], end[low:high] - start[low]))
+            low = high
+        return np.concatenate(parts)
     power, inverse = _powers(len(data) + 1)
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE[data] * power[:len(data)], out=total[1:])
