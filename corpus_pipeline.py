@@ -14,6 +14,7 @@ from voltfleet.llm.mixing import mixed_texts
 from voltfleet.llm.near_dedup import drop_near_duplicates
 from voltfleet.llm.toxicity import drop_toxic, train_toxicity, training_rows
 from voltfleet.session import run_dir
+from voltfleet.streaming.common import exists
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -50,11 +51,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, root: str) -> DataFrame:
-    """Apply all stages to the documents table; results lie in the session's shared folder."""
-    folder = run_dir(spark, "corpus")
+def run(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages to the documents table; their results lie in ``folder``.
+
+    Without a folder the run takes a new one in the session's shared folder. A run that is given the
+    folder of a failed one goes on after its last complete stage.
+    """
+    folder = folder or run_dir(spark, "corpus")
     docs = spark.read.parquet(f"{root}/documents.parquet")
     for name, stage in STAGES:
-        stage(spark, docs, root).write.parquet(f"{folder}/{name}")
+        if not exists(spark, f"{folder}/{name}/_SUCCESS"):
+            stage(spark, docs, root).write.mode("overwrite").parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
