@@ -80,18 +80,19 @@ def test_late_readings_clear_the_only_alert_of_a_day(spark, tmp_path):
 
 def test_failed_publish_keeps_the_earlier_result(spark, tmp_path):
     path = f"{tmp_path}/latest"
+    result = common.VersionedResult(path)
     frame = lambda *rows: spark.createDataFrame(list(rows), "site_id string, price int")
 
     def fail(rows):
         return rows.selectExpr("site_id", "cast(raise_error('no space') as int) as price")
 
-    common.republish_latest(frame(("a", 1), ("b", 1)), path, 0, ["site_id"], lambda rows: rows)
+    common.republish_latest(frame(("a", 1), ("b", 1)), result, 0, ["site_id"], lambda rows: rows)
     with pytest.raises(Exception, match="no space"):
-        common.republish_latest(frame(("a", 2)), path, 1, ["site_id"], fail)
+        common.republish_latest(frame(("a", 2)), result, 1, ["site_id"], fail)
     read = lambda: sorted(map(tuple, common.published(spark, path, frame(("a", 1)).schema).collect()))
     assert read() == [("a", 1), ("b", 1)]
     for _ in range(2):  # the batch is repeated after a restart
-        common.republish_latest(frame(("a", 2)), path, 1, ["site_id"], lambda rows: rows)
+        common.republish_latest(frame(("a", 2)), result, 1, ["site_id"], lambda rows: rows)
         assert read() == [("a", 2), ("b", 1)]
 
 

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltfleet import functions as fx
-from voltfleet.operators import (assets, diagnostics, energy, market, quality, quantiles, strategy, thermal,
-                                 timeseries, weather)
+from voltfleet.operators import (accuracy, assets, diagnostics, energy, health, incidents, market, quality, quantiles, strategy,
+                                 thermal, timeseries, trading, weather)
 from voltfleet.plans import reports
 from voltfleet.schemas import TABLES, TELEMETRY_TABLES, WEATHER_COLUMNS
 from voltfleet.session import run_dir
@@ -21,6 +21,7 @@ from voltfleet.sources import forecast, sinks, tables
 from voltfleet.streaming.feeds import stream_refresh_market, stream_refresh_weather
 from voltfleet.streaming.ingest import stream_ingest_telemetry
 from voltfleet.streaming.live import stream_live_energy, stream_live_rack_delta, stream_thermal_alerts
+from voltfleet.streaming.status import stream_site_status
 
 BATTERY_COLUMNS = ["site_id", "date", "timestamp", "rack_id", "battery_module_id", "module_voltage_V",
                    "rack_total_current_A", "module_temperature_C", "soc_percent"]
@@ -515,6 +516,38 @@ def daily_risk_bands_job(spark: SparkSession, root: str) -> DataFrame:
     return thermal.daily_risk_bands(_battery(spark, root))
 
 
+def module_health_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """Usable capacity, fade, change of resistance and thermal alerts of every module."""
+    return health.module_health_report(_battery(spark, root), _read(spark, root, "module_specs"))
+
+
+def incident_log_job(spark: SparkSession, root: str) -> DataFrame:
+    """Telemetry outages, grid faults and thermal alerts as incidents with start, end and length."""
+    return incidents.incident_log(_environment(spark, root), _inverter(spark, root), _battery(spark, root))
+
+
+def forecast_accuracy_job(spark: SparkSession, root: str) -> DataFrame:
+    """Errors of temperature and radiation forecasts by site and lead time."""
+    return accuracy.forecast_accuracy(_payloads(spark, root), _environment(spark, root))
+
+
+# --- trading ----------------------------------------------------------------------------------
+
+def dispatch_schedule_job(spark: SparkSession, root: str) -> DataFrame:
+    """The schedule of charging and discharging that earns most, for every site and day."""
+    return trading.dispatch_schedule(_read(spark, root, "sites"), _market(spark, root))
+
+
+def trading_report_job(spark: SparkSession, root: str) -> DataFrame:
+    """What every site earned per day at market prices, beside its best schedule."""
+    return trading.trading_report(_inverter(spark, root), _market(spark, root), _read(spark, root, "sites"))
+
+
+def label_backtest_job(spark: SparkSession, root: str) -> DataFrame:
+    """What following the price labels would have earned every site per day, beside its best schedule."""
+    return trading.label_backtest(_read(spark, root, "sites"), _market(spark, root))
+
+
 # --- ingestion --------------------------------------------------------------------------------
 
 def ingest_telemetry_job(spark: SparkSession, root: str) -> DataFrame:
@@ -523,35 +556,43 @@ def ingest_telemetry_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 # --- streams ----------------------------------------------------------------------------------
+# ``progress`` names the folder that holds a stream's results and how far it has read; a job that is
+# given the folder of an earlier run reads only what has landed since. The live jobs also share the
+# store of readings in it. Without it each run starts anew in the session's shared folder.
 
-def stream_ingest_telemetry_job(spark: SparkSession, root: str) -> DataFrame:
+def stream_ingest_telemetry_job(spark: SparkSession, root: str, progress: str | None = None) -> DataFrame:
     """Stream the landed telemetry into day-partitioned tables and report rows stored."""
-    work = run_dir(spark, "stream_ingest_telemetry")
+    work = progress or run_dir(spark, "stream_ingest_telemetry")
     return stream_ingest_telemetry(spark, root, f"{work}/store", f"{work}/checkpoints")
 
 
-def stream_refresh_market_job(spark: SparkSession, root: str) -> DataFrame:
+def stream_refresh_market_job(spark: SparkSession, root: str, progress: str | None = None) -> DataFrame:
     """Stream-label landed market prices and keep the latest snapshot per site published."""
-    work = run_dir(spark, "stream_refresh_market")
-    return stream_refresh_market(spark, root, f"{work}/out", f"{work}/checkpoint")
+    work = progress or run_dir(spark, "stream_refresh_market")
+    return stream_refresh_market(spark, root, f"{work}/market", f"{work}/checkpoints/market")
 
 
-def stream_refresh_weather_job(spark: SparkSession, root: str) -> DataFrame:
+def stream_refresh_weather_job(spark: SparkSession, root: str, progress: str | None = None) -> DataFrame:
     """Stream-refresh forecast analytics and keep the latest forecast per site published."""
-    work = run_dir(spark, "stream_refresh_weather")
-    return stream_refresh_weather(spark, root, f"{work}/out", f"{work}/checkpoint")
+    work = progress or run_dir(spark, "stream_refresh_weather")
+    return stream_refresh_weather(spark, root, f"{work}/weather", f"{work}/checkpoints/weather")
 
 
-def stream_live_energy_job(spark: SparkSession, root: str) -> DataFrame:
+def stream_live_energy_job(spark: SparkSession, root: str, progress: str | None = None) -> DataFrame:
     """Daily energy and efficiency per site, kept current by a stream."""
-    return stream_live_energy(spark, root, run_dir(spark, "stream_live_energy"))
+    return stream_live_energy(spark, root, progress or run_dir(spark, "stream_live_energy"))
 
 
-def stream_live_rack_delta_job(spark: SparkSession, root: str) -> DataFrame:
+def stream_live_rack_delta_job(spark: SparkSession, root: str, progress: str | None = None) -> DataFrame:
     """Rack temperature spread per 10-minute slot, kept current by a stream."""
-    return stream_live_rack_delta(spark, root, run_dir(spark, "stream_live_rack_delta"))
+    return stream_live_rack_delta(spark, root, progress or run_dir(spark, "stream_live_rack_delta"))
 
 
-def stream_thermal_alerts_job(spark: SparkSession, root: str) -> DataFrame:
+def stream_thermal_alerts_job(spark: SparkSession, root: str, progress: str | None = None) -> DataFrame:
     """Thermal alerts per site and 10-minute slot, kept current by a stream."""
-    return stream_thermal_alerts(spark, root, run_dir(spark, "stream_thermal_alerts"))
+    return stream_thermal_alerts(spark, root, progress or run_dir(spark, "stream_thermal_alerts"))
+
+
+def stream_site_status_job(spark: SparkSession, root: str, progress: str | None = None) -> DataFrame:
+    """The current charge, voltage, current, power and grid condition of every site, kept current by a stream."""
+    return stream_site_status(spark, root, f"{progress or run_dir(spark, 'stream_site_status')}/site_status")

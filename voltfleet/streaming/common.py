@@ -87,15 +87,36 @@ def published(spark: SparkSession, path: str, schema: T.StructType, before: int
     return versions.join(versions.agg(F.max("batch_id").alias("batch_id")), "batch_id", "left_semi").drop("batch_id")
 
 
-def republish_latest(fresh: DataFrame, path: str, batch_id: int, keys: list[str], newest) -> None:
+class VersionedResult:
+    """A published result with one version for each batch that changed it.
+
+    Readers take the newest version, so none sees a half-written one. Versions that this object wrote
+    are removed once ``keep`` newer ones exist; a reader has that many batches to finish. Those of
+    earlier runs stay.
+    """
+
+    def __init__(self, path: str, keep: int = 5) -> None:
+        self.path, self.keep, self.written = path, keep, []
+
+    def publish(self, frame: DataFrame, batch_id: int) -> None:
+        """Write ``frame`` as the version of ``batch_id`` and remove the oldest of this object's versions."""
+        spark = frame.sparkSession
+        overwrite_batch(frame, self.path, batch_id)
+        self.written = [b for b in self.written if b != batch_id] + [batch_id]
+        while len(self.written) > self.keep:
+            old = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/batch_id={self.written.pop(0)}")
+            old.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(old, True)
+
+
+def republish_latest(fresh: DataFrame, result: VersionedResult, batch_id: int, keys: list[str], newest) -> None:
     """Publish ``newest`` of the ``fresh`` rows and the previous version's rows whose ``keys`` they do not replace.
 
     Each batch writes a version of its own and reads only earlier ones, so a failed or repeated
     batch leaves the versions before it whole.
     """
-    previous = published(fresh.sparkSession, path, fresh.schema, before=batch_id)
+    previous = published(fresh.sparkSession, result.path, fresh.schema, before=batch_id)
     kept = previous.join(fresh.select(*keys).distinct(), keys, "left_anti")
-    overwrite_batch(newest(fresh.unionByName(kept)), path, batch_id)
+    result.publish(newest(fresh.unionByName(kept)), batch_id)
 
 
 def unique_name(name: str) -> str:

@@ -16,7 +16,7 @@ from voltfleet import schemas
 from voltfleet.operators import market, weather
 from voltfleet.sources.sinks import read_stored, write_partitioned
 from voltfleet.sources.tables import latest_snapshot, table_path
-from voltfleet.streaming.common import (append_new_rows, bind, overwrite_batch, read_stream, republish_latest,
+from voltfleet.streaming.common import (VersionedResult, append_new_rows, bind, overwrite_batch, read_stream, republish_latest,
                                        run_to_completion)
 
 MARKET_COLUMNS = ["site_id", "snapshot_ts", "timestamp", "price_eur_mwh"]
@@ -26,7 +26,7 @@ WEATHER_ROW_SCHEMA = ("payload_id bigint, site_id string, snapshot_ts timestamp_
                       "estimated_power_kw double, temperature_out_of_range boolean, batch_id long")
 
 
-def market_batch(batch: DataFrame, batch_id: int, out: str) -> None:
+def market_batch(batch: DataFrame, batch_id: int, out: str, latest: VersionedResult) -> None:
     """Store new price rows, relabel the snapshot days they touch and republish the latest per site."""
     spark = batch.sparkSession
     raw_path, labels_path = f"{out}/market_raw", f"{out}/market_analytics"
@@ -38,20 +38,20 @@ def market_batch(batch: DataFrame, batch_id: int, out: str) -> None:
     write_partitioned(labelled, labels_path, "snapshot_day")
     # The new latest snapshot of a site is either the published one or one of the relabelled days.
     fresh = read_stored(spark, labels_path, labelled.schema).join(days, "snapshot_day", "left_semi").drop("snapshot_day")
-    republish_latest(fresh, f"{out}/market_analytics_latest", batch_id, ["site_id", "snapshot_ts"], latest_snapshot)
+    republish_latest(fresh, latest, batch_id, ["site_id", "snapshot_ts"], latest_snapshot)
 
 
 def stream_refresh_market(spark: SparkSession, source_root: str, out: str, checkpoint: str,
                           max_files: int | None = None) -> DataFrame:
     """Label landed market prices as they arrive; return every stored labelled row."""
     stream = read_stream(spark, table_path(source_root, "market_prices"), schemas.MARKET, max_files=max_files)
-    run_to_completion(stream, checkpoint, bind(market_batch, out=out), "refresh_market")
+    run_to_completion(stream, checkpoint, bind(market_batch, out=out, latest=VersionedResult(f"{out}/market_analytics_latest")), "refresh_market")
     schema = T.StructType([*schemas.MARKET.fields, T.StructField("recommendation", T.StringType()),
                            T.StructField("snapshot_day", T.DateType())])
     return read_stored(spark, f"{out}/market_analytics", schema).select(*MARKET_COLUMNS, "recommendation")
 
 
-def weather_batch(batch: DataFrame, batch_id: int, out: str) -> None:
+def weather_batch(batch: DataFrame, batch_id: int, out: str, latest: VersionedResult) -> None:
     """Decode, validate, fill and enrich one batch of payloads; write rows, quarantine and latest."""
     spark = batch.sparkSession
     rows, rejected = weather.refresh_weather(batch)
@@ -61,7 +61,7 @@ def weather_batch(batch: DataFrame, batch_id: int, out: str) -> None:
     # The new latest forecast of a site is either the published one or one stored by this batch.
     fresh = (read_stored(spark, f"{out}/weather_analytics", WEATHER_ROW_SCHEMA)
              .where(F.col("batch_id") == batch_id).drop("batch_id"))
-    republish_latest(fresh, f"{out}/weather_analytics_latest", batch_id, ["payload_id"], newest_forecast)
+    republish_latest(fresh, latest, batch_id, ["payload_id"], newest_forecast)
 
 
 def newest_forecast(rows: DataFrame) -> DataFrame:
@@ -79,5 +79,5 @@ def stream_refresh_weather(spark: SparkSession, source_root: str, out: str, chec
     """
     stream = read_stream(spark, table_path(source_root, "forecast_payloads"), schemas.FORECAST_PAYLOADS,
                          max_files=max_files)
-    run_to_completion(stream, checkpoint, bind(weather_batch, out=out), "refresh_weather")
+    run_to_completion(stream, checkpoint, bind(weather_batch, out=out, latest=VersionedResult(f"{out}/weather_analytics_latest")), "refresh_weather")
     return read_stored(spark, f"{out}/weather_analytics", WEATHER_ROW_SCHEMA).select(*weather.WEATHER_ROW_COLUMNS)
