@@ -40,6 +40,16 @@ def test_rerun_keeps_what_other_landed_days_brought(spark, tmp_path):
     assert _counts(sinks.ingest_telemetry(spark, f"{tmp_path}/again", store)) == first
 
 
+def test_corrected_rerun_leaves_no_row_of_the_earlier_run(spark, tmp_path):
+    late = dt.datetime(2026, 6, 2, 23, 59, 57)  # belongs to 3 June
+    _land(spark, f"{tmp_path}/first", [(DAY, late), (DAY, dt.datetime(2026, 6, 2, 8)), (dt.date(2026, 6, 3), dt.datetime(2026, 6, 3, 8))])
+    _land(spark, f"{tmp_path}/corrected", [(DAY, dt.datetime(2026, 6, 2, 8))])
+    store = f"{tmp_path}/store"
+    sinks.ingest_telemetry(spark, f"{tmp_path}/first", store)
+    assert _counts(sinks.ingest_telemetry(spark, f"{tmp_path}/corrected", store)) == {(t, 2): 1 for t in schemas.TELEMETRY_TABLES}
+    assert _counts(sinks.stored_row_counts(spark, store)) == {(t, day): 1 for t in schemas.TELEMETRY_TABLES for day in (2, 3)}
+
+
 def test_stream_reads_old_files_and_equals_the_batch_result(spark, tmp_path):
     time = dt.datetime(2026, 6, 2, 12)
     _land(spark, f"{tmp_path}/in", [(DAY, time), (dt.date(2026, 6, 3), time)])  # one reading under two dates

@@ -22,16 +22,10 @@ def distinct_rows(frame: DataFrame, cluster_by: Sequence[str] | None = None) ->
     return frame.distinct()
 
 
-SALTS = 8
-
-
 def join_by_group(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``groups`` (one row per value of ``keys``) to the rows of each group, split over ``SALTS`` tasks.
+    """Join ``groups`` (one row per value of ``keys``) to the rows of each group.
 
-    A hub site gains racks, so the readings of one site and time grow with the fleet, and adaptive
-    execution cannot split a join whose other side is an aggregate on the same keys. Each group is
-    repeated for every salt, and each reading takes one salt from its other columns.
+    Keys must include the time. A group is then one site at one instant, and even a site that sends most
+    of all readings spreads over as many tasks as it has instants.
     """
-    salt = F.pmod(F.xxhash64(*(c for c in rows.columns if c not in keys)), F.lit(SALTS)).cast("int")
-    repeated = groups.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return rows.withColumn("_salt", salt).join(repeated, [*keys, "_salt"], how).drop("_salt")
+    return rows.join(groups, list(keys), how)

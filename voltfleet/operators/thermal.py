@@ -4,8 +4,8 @@ Groups use either the exact reading time (``timestamp``), as the dashboard did,
 10-minute slot (``slot_ts``), which undoes the per-reading clock jitter. A site-wide group holds
 every module of a site at one instant, so a hub site that gains racks makes its groups grow with
 the fleet. Group statistics are therefore aggregates with map-side combining (the exact median
-keeps a count per distinct value, the deviation running moments), joined back to the readings with
-a salt, so that a hub group is spread over several tasks.
+keeps a count per distinct value, the deviation running moments), joined back to the readings by
+site and time, so that a hub site is spread over as many groups as it has times.
 """
 
 from __future__ import annotations

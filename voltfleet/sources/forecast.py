@@ -14,8 +14,13 @@ from pyspark.sql import functions as F
 from voltfleet.functions.arrays import fill_array
 from voltfleet.schemas import FORECAST_ARRAYS, FORECAST_MEASURES
 
-_HOURLY = "struct<hourly: struct<{}>>".format(", ".join(
-    f"{name}: array<{'variant' if name in FORECAST_MEASURES else 'string'}>" for name in FORECAST_ARRAYS))
+
+def _layout(measure: str) -> str:
+    return "struct<hourly: struct<{}>>".format(", ".join(
+        f"{name}: array<{measure if name in FORECAST_MEASURES else 'string'}>" for name in FORECAST_ARRAYS))
+
+
+_NUMBERS, _ANY = _layout("double"), _layout("variant")
 
 # Accepted form of a forecast time: ISO date, 'T', hours and minutes, optional seconds.
 _TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2})?$"
@@ -23,10 +28,6 @@ _TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2})?$"
 REJECT_REASONS = ("empty_payload", "not_json", "no_hourly", "no_rows", "unequal_lengths", "bad_time")
 
 
-def _parsed(body: Column) -> Column:
-    return F.from_json(body, _HOURLY)
-
-
 def _arrays(hourly: Column) -> dict[str, Column]:
     return {name: hourly[name] for name in FORECAST_ARRAYS}
 
@@ -52,9 +53,22 @@ def keep_where(frame: DataFrame, condition: Column) -> DataFrame:
 
 
 def with_hourly(payloads: DataFrame, body_col: str = "body") -> DataFrame:
-    """Add ``_hourly`` (the parsed block) to each payload row."""
+    """Add ``_hourly`` (the parsed block) to each payload row.
+
+    Measurements are parsed as plain numbers. Only a body in which that fails, or that spells out a
+    non-number, is parsed again with the type of each element.
+    """
     body = F.col(body_col)
-    return payloads.withColumn("_hourly", F.when(is_single_value(body), _parsed(body)["hourly"]))
+    fast = payloads.withColumn("_fast", F.when(is_single_value(body), F.from_json(body, _NUMBERS)["hourly"]))
+    plain = F.col("_fast").isNull()
+    if_all = F.lit(True)
+    for name in FORECAST_MEASURES:
+        if_all = if_all & F.coalesce(F.forall(F.col("_fast")[name], lambda x: x.isNull() | (F.abs(x) < float("inf"))), F.lit(False))
+    typed = F.from_json(body, _ANY)["hourly"]
+    careful = F.when(typed.isNotNull(), F.struct(*(
+        (_numbers(typed[name]) if name in FORECAST_MEASURES else typed[name]).alias(name) for name in FORECAST_ARRAYS)))
+    hourly = F.when(plain & ~is_single_value(body), None).when(if_all, F.col("_fast")).otherwise(careful)
+    return fast.withColumn("_hourly", hourly).drop("_fast")
 
 
 def is_single_value(body: Column) -> Column:
@@ -76,12 +90,14 @@ def reject_reason(body: Column, hourly: Column) -> Column:
     """
     arrays = _arrays(hourly)
     lengths = [_length(a) for a in arrays.values()]
+    # a block with any element needs no closer look at the text
+    filled = F.greatest(*lengths) > 0
     hourly_keys = F.json_object_keys(F.get_json_object(body, "$.hourly"))
     times = F.coalesce(arrays["time"], F.array().cast("array<string>"))
     bad_time = F.exists(times, lambda t: parse_time(t).isNull())
     return (F.when(body.isNull() | body.rlike(r"^[\s\p{Z}]*$"), "empty_payload")
-            .when(F.json_object_keys(body).isNull() | ~is_single_value(body), "not_json")
-            .when(hourly.isNull() | hourly_keys.isNull() | (F.size(hourly_keys) == 0), "no_hourly")
+            .when(~filled & (F.json_object_keys(body).isNull() | ~is_single_value(body)), "not_json")
+            .when(~filled & (hourly.isNull() | hourly_keys.isNull() | (F.size(hourly_keys) == 0)), "no_hourly")
             .when(F.greatest(*lengths) == 0, "no_rows")
             .when(F.greatest(*lengths) != F.least(*lengths), "unequal_lengths")
             .when(bad_time, "bad_time"))
@@ -97,8 +113,11 @@ def validate_forecast(payloads: DataFrame) -> DataFrame:
 
 def _numbers(arr: Column) -> Column:
     """The elements that are JSON numbers; NULL for all others."""
-    number = lambda x: F.when(F.schema_of_variant(x).rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL)"), F.try_variant_get(x, "$", "double"))
-    return F.coalesce(F.transform(arr, number), F.array().cast("array<double>"))
+    return F.transform(arr, lambda x: F.when(F.schema_of_variant(x).rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL)"), F.try_variant_get(x, "$", "double")))
+
+
+def _measured(arr: Column) -> Column:
+    return F.coalesce(arr, F.array().cast("array<double>"))
 
 
 def _explode_hourly(frame: DataFrame, measures: dict[str, Column], times: Column) -> DataFrame:
@@ -123,7 +142,7 @@ def decode_forecast_json(payloads: DataFrame) -> DataFrame:
     """
     parsed = with_hourly(payloads)
     arrays = _arrays(F.col("_hourly"))
-    measures = {name: _numbers(arrays[name]) for name in FORECAST_MEASURES}
+    measures = {name: _measured(arrays[name]) for name in FORECAST_MEASURES}
     times = F.coalesce(arrays["time"], F.array().cast("array<string>"))
     return _explode_hourly(parsed, measures, times)
 
@@ -143,7 +162,7 @@ def filled_payloads(checked: DataFrame) -> DataFrame:
     accepted = keep_where(checked, F.col("_reason").isNull())
     arrays = _arrays(F.col("_hourly"))
     return accepted.select("payload_id", "site_id", "snapshot_ts", arrays["time"].alias("time"),
-                           *[fill_array(_numbers(arrays[name])).alias(FORECAST_MEASURES[name])
+                           *[fill_array(_measured(arrays[name])).alias(FORECAST_MEASURES[name])
                              for name in FORECAST_MEASURES])
 
 
