@@ -94,14 +94,23 @@ def unescape(text: str) -> str:
     return re.sub(r"<(\\*)\\\|", r"<\1|", text)
 
 
+def escape_role(role: str) -> str:
+    """The role without bars: each becomes a backslash and a slash."""
+    return role.replace("\\", r"\\").replace("|", r"\/")
+
+
+def unescape_role(role: str) -> str:
+    return re.sub(r"\\(.)", lambda m: "|" if m[1] == "/" else m[1], role)
+
+
 def format_turns(turns: list[tuple[str, str]]) -> str:
-    """The turns as one text. Roles are free text without bars."""
-    return "".join(f"<|{role.replace('|', '/')}|>{escape(text)}{END}" for role, text in turns)
+    """The turns as one text."""
+    return "".join(f"<|{escape_role(role)}|>{escape(text)}{END}" for role, text in turns)
 
 
 def read_turns(formatted: str) -> list[tuple[str, str, int, int]]:
     """Role, text, and the range of the escaped text for each turn of a formatted conversation."""
-    return [(m[1], unescape(m[2]), m.start(2), m.end(2)) for m in _TURN.finditer(formatted)]
+    return [(unescape_role(m[1]), unescape(m[2]), m.start(2), m.end(2)) for m in _TURN.finditer(formatted)]
 
 
 def _formatted(batches: Iterator[pa.RecordBatch], layouts: tuple[Mapping, ...]) -> Iterator[pa.RecordBatch]:
