@@ -1,13 +1,15 @@
 """Main text of web pages by deducing each site's template.
 
 Pages of one host come from one template. Two kinds of tokens are counted over all pages of a host:
-structural roles (the path of tags and classes down to a block) and texts at a role. Tokens with the
+structural roles (a hash of the path of tags and classes down to a block) and texts at a role. Tokens with the
 same occurrence vector, how often each page has them, form an equivalence class. Classes that cover
 most of a host's pages with text belong to the template, so a broken page costs nothing. Texts that
 such a page has once are fixed parts. Classes nested in these repeat within a page: their texts are
 fixed when the class also holds a role, whose every block then reads the same. Repeated roles whose
-texts are nearly all links are menus. What remains are slots. Of these the article is kept, without the parts that tags and class names declare as
-navigation, adverts, forms, notices or comments.
+texts are nearly all links are menus. What remains are slots.
+
+A page with an article element gives all of its text, without the parts that tags and class names declare
+as navigation, adverts, forms, notices or comments; any other page gives its slots without such parts.
 
 Occurrence vectors are never built. A sum of hashes over (page, count) stands for each, so counting is
 a partial aggregation and a host with a third of all pages is no special case.
@@ -125,7 +127,7 @@ def read_blocks(source: str) -> list[Block]:
             articles.append((side, tag == "main" or "main" in names.split(), len(named), end, named))
         elif side and tag not in ("html", "body"):
             named = (*named, end)
-        stack.append(_Open(tag, f"{above.role}/{tag}{'.' + names if names else ''}", above.article or article, above.chrome or declared, named))
+        stack.append(_Open(tag, str(_token(above.role, tag, names)), above.article or article, above.chrome or declared, named))
     page.parts.append(source[end:])
     page.flush(stack[-1])
     # "has-sidebar" around the article names the layout; comments and teasers can be article elements too
@@ -180,9 +182,13 @@ def site_templates(pages: DataFrame) -> DataFrame:
 
 
 def main_text(blocks: list[Block], template: set[int]) -> str:
-    """The article's blocks joined by line ends; without an article element, all open slots."""
-    slots = [b for b in blocks if not b.chrome and _token(b.role) not in template and _token(b.role, b.text) not in template]
-    return "\n".join(b.text for b in ([b for b in slots if b.article] or slots))
+    """The blocks of the article element joined by line ends; without one, the open slots of the template.
+
+    Headings that all articles of a site have are part of them, however many pages the site has.
+    """
+    own = [b for b in blocks if not b.chrome]
+    article = [b for b in own if b.article]
+    return "\n".join(b.text for b in article or own if b.article or not {_token(b.role), _token(b.role, b.text)} & template)
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
