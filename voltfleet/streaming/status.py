@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from voltfleet import schemas
 from voltfleet.functions.columns import slot_start
+from voltfleet.sources.sinks import read_stored
 from voltfleet.sources.tables import table_path
 from voltfleet.streaming.common import VersionedResult, bind, published, read_stream, unique_name
 
@@ -69,7 +70,7 @@ def status_batch(batch: DataFrame, batch_id: int, state: VersionedResult, status
     spark = batch.sparkSession
     before = published(spark, state.path, spark.createDataFrame([], STATE).schema, before=batch_id)
     state.publish(newest(batch.unionByName(before)), batch_id)
-    status.publish(site_status(spark.read.schema(STATE).parquet(f"{state.path}/batch_id={batch_id}")), batch_id)
+    status.publish(site_status(read_stored(spark, f"{state.path}/batch_id={batch_id}", STATE)), batch_id)
 
 
 def start_site_status(spark: SparkSession, source_root: str, progress: str, interval: str | None = "60 seconds",
