@@ -1,5 +1,6 @@
 """Invariants over the dirty tables and schema enforcement before any write."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -109,3 +110,28 @@ def test_hardware_choice_narrows_battery_figures_only(spark):
         assert (n.total_discharged_MWh, n.total_charged_MWh, n.rte_percent, n.max_ambient_temp_C) == \
                (w.total_discharged_MWh, w.total_charged_MWh, w.rte_percent, w.max_ambient_temp_C)
         assert n.high_current_samples <= w.high_current_samples
+        assert n.energy_series == w.energy_series and len(n.module_series or []) <= len(w.module_series or [])
+
+
+def test_report_series_follow_the_readings(spark):
+    """Each day's series against a plain loop over the stored rows."""
+    t = {n: read_table(spark, ROOT, n) for n in ("environment_telemetry", "inverter_telemetry", "battery_telemetry",
+                                                 "market_prices", "forecast_payloads")}
+    report = reports.site_day_report(*t.values()).collect()
+    slots: dict = {}
+    for r in {tuple(r): r for r in t["battery_telemetry"].where("timestamp IS NOT NULL").collect()}.values():
+        mark = dt.datetime(2026, 1, 1) + dt.timedelta(minutes=10) * round((r.timestamp - dt.datetime(2026, 1, 1)) / dt.timedelta(minutes=10))
+        slots.setdefault((r.site_id, mark.date()), {}).setdefault(mark, {}).setdefault(r.rack_id, []).append(r)
+    assert any(r.module_series for r in report)
+    for day in report:
+        wanted = []
+        for mark, racks in sorted(slots.get((day.site_id, day.date), {}).items()):
+            volts = [r.module_voltage_V for rows in racks.values() for r in rows if r.module_voltage_V is not None]
+            temps = [[r.module_temperature_C for r in rows if r.module_temperature_C is not None] for rows in racks.values()]
+            wanted.append((mark, min(volts, default=None), max(volts, default=None), max((max(x) for x in temps if x), default=None),
+                           max((max(x) - min(x) for x in temps if x), default=None)))
+        assert [tuple(s) for s in day.module_series or []] == wanted
+        times = [s.timestamp for s in day.energy_series if s.timestamp]
+        assert times == sorted(times)
+        if day.energy_series[0].timestamp:
+            assert day.energy_series[-1].state_of_energy_MWh == pytest.approx(day.total_charged_MWh - day.total_discharged_MWh, abs=1e-6)

@@ -9,7 +9,7 @@ from voltfleet.plans import jobs
 from voltfleet.sources import sinks, tables
 
 WRITERS = {"ingest_telemetry_job", "refresh_market_analytics_job", "refresh_weather_analytics_job",
-           "validate_forecast_job", "scan_raw_snapshot_job"}
+           "validate_forecast_job"}
 BATCH_JOBS = sorted(n for n in dir(jobs) if n.endswith("_job") and not n.startswith("stream_") and n not in WRITERS)
 
 

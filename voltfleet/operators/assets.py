@@ -11,6 +11,8 @@ from voltfleet.operators.common import distinct_rows
 from voltfleet.schemas import AMBIENT_SENSORS
 
 CURRENT = "rack_total_current_A"
+#: About 10 MB of rack and module ids.
+BROADCAST_PAIRS = 100_000
 
 
 def filter_racks(battery: DataFrame, racks: Iterable[str]) -> DataFrame:
@@ -24,9 +26,9 @@ def filter_racks(battery: DataFrame, racks: Iterable[str]) -> DataFrame:
 def filter_modules(battery: DataFrame, racks: Iterable[str], modules: Iterable[Sequence[str]]) -> DataFrame:
     """Rows of the chosen (rack, module) pairs whose rack is also among ``racks``.
 
-    The pairs come from the caller, so their size is known before planning: they become a small
-    frame that is broadcast into a left semi join, which keeps every matching row (repeats
-    included) without copying any columns of the list.
+    The pairs become a frame for a left semi join, which keeps every matching row (repeats
+    included). Up to ``BROADCAST_PAIRS`` of them are broadcast, so the readings stay where they are;
+    longer lists are joined as Spark sees fit.
     """
     chosen_racks = set(racks)
     pairs = sorted({(r, m) for r, m in modules if r in chosen_racks})
@@ -34,8 +36,10 @@ def filter_modules(battery: DataFrame, racks: Iterable[str], modules: Iterable[S
         return battery.where(F.lit(False))
     spark = battery.sparkSession
     wanted = spark.createDataFrame(pairs, "rack_id string, battery_module_id string")
+    if len(pairs) <= BROADCAST_PAIRS:
+        wanted = F.broadcast(wanted)
     return (filter_racks(battery, chosen_racks)
-            .join(F.broadcast(wanted), ["rack_id", "battery_module_id"], "left_semi")
+            .join(wanted, ["rack_id", "battery_module_id"], "left_semi")
             .select(*battery.columns))
 
 

@@ -153,6 +153,18 @@ def slot_rack_spread(battery: DataFrame) -> DataFrame:
     return rows.groupBy("site_id", "rack_id", "slot_ts").agg((F.max(TEMP) - F.min(TEMP)).alias("delta_t_C"))
 
 
+def slot_module_range(battery: DataFrame) -> DataFrame:
+    """Per site and 10-minute slot: lowest and highest module voltage, highest temperature and widest rack spread.
+
+    Readings are reduced by rack first, so the slots of a site with many racks are combined in many tasks.
+    """
+    racks = slot_readings(battery).groupBy("site_id", "rack_id", "slot_ts").agg(
+        F.min("module_voltage_V").alias("low"), F.max("module_voltage_V").alias("high"), F.min(TEMP).alias("cold"), F.max(TEMP).alias("hot"))
+    return racks.groupBy("site_id", "slot_ts").agg(
+        F.min("low").alias("min_voltage_V"), F.max("high").alias("max_voltage_V"), F.max("hot").alias("max_temperature_C"),
+        F.max(F.col("hot") - F.col("cold")).alias("max_rack_delta_C"))
+
+
 def hottest_modules(battery: DataFrame, k: int = 20, threshold_sigma: float = 3.0) -> DataFrame:
     """Modules with the most slot alerts over the whole period, best ``k`` ranks with ties kept."""
     alerts = slot_thermal_alerts(battery, threshold_sigma)

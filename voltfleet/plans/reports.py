@@ -11,9 +11,9 @@ from voltfleet.functions.columns import SLOTS_PER_DAY, format_fixed, slot_start
 from voltfleet.operators.assets import (filter_modules, filter_racks, high_current_samples, module_series,
                                         unpivot_sensors)
 from voltfleet.operators.common import distinct_rows
-from voltfleet.operators.energy import STEP_HOURS, energy_and_rte, state_of_energy
+from voltfleet.operators.energy import POWER, STEP_HOURS, energy_and_rte, state_of_energy
 from voltfleet.operators.strategy import (daily_market_weather, strategy_rules, top_recommendations)
-from voltfleet.operators.thermal import slot_rack_spread, slot_thermal_scores, thermal_risk_band
+from voltfleet.operators.thermal import slot_module_range, slot_rack_spread, slot_thermal_scores, thermal_risk_band
 
 SITE_DAY = ["site_id", "date"]
 
@@ -132,16 +132,24 @@ def site_day_report(environment: DataFrame, inverter: DataFrame, battery: DataFr
                     k: int = 2, step_hours: float = STEP_HOURS) -> DataFrame:
     """The monitoring report of chosen sites, days, racks and modules, one row per site and day.
 
-    KPIs and energy cover the whole site; thermal spread and high-current sample counts cover only
-    the chosen racks and modules, as the dashboard's hardware filter does; strategy advice is the
-    first ``k`` rules from that day's latest market snapshot and accepted forecast.
+    KPIs and energy cover the whole site; thermal spread, high-current sample counts and the module
+    series cover only the chosen racks and modules, as the dashboard's hardware filter does; strategy
+    advice is the first ``k`` rules from that day's latest market snapshot and accepted forecast.
+
+    ``energy_series`` follows power and state of energy through the day, ``module_series`` the range
+    of module voltages, the hottest module and the widest rack spread of each 10-minute slot. Both are
+    in time order and as long as a day has slots, however many modules a site has.
     """
     env, inv, bat = (_scope(f, sites, dates) for f in (environment, inverter, battery))
     if racks is not None:
         bat = filter_racks(bat, racks) if modules is None else filter_modules(bat, racks, modules)
     kpis = kpi_summary(env, inv, step_hours)
-    spread = (slot_rack_spread(bat).groupBy("site_id", F.to_date("slot_ts").alias("date"))
-              .agg(F.max("delta_t_C").alias("max_rack_delta_C")))
+    energy = (state_of_energy(inv, step_hours=step_hours).groupBy(*SITE_DAY)
+              .agg(F.sort_array(F.collect_list(F.struct("timestamp", POWER, "state_of_energy_MWh"))).alias("energy_series")))
+    slots = slot_module_range(bat)
+    modules = (slots.groupBy("site_id", F.to_date("slot_ts").alias("date"))
+               .agg(F.max("max_rack_delta_C").alias("max_rack_delta_C"),
+                    F.sort_array(F.collect_list(F.struct(*slots.columns[1:]))).alias("module_series")))
     samples = (high_current_samples(distinct_rows(bat)).groupBy(*SITE_DAY)
                .agg(F.count(F.lit(1)).alias("high_current_samples")))
     mkt = market if sites is None else market.where(F.col("site_id").isin(list(sites)))
@@ -150,8 +158,8 @@ def site_day_report(environment: DataFrame, inverter: DataFrame, battery: DataFr
                                   keys=("site_id", "day"))
               .groupBy("site_id", F.col("day").alias("date"))
               .agg(F.sort_array(F.collect_list(F.struct("action_number", "rule_code", "severity"))).alias("advice")))
-    return (kpis.join(spread, SITE_DAY, "left").join(samples, SITE_DAY, "left").join(advice, SITE_DAY, "left")
+    return (kpis.join(energy, SITE_DAY, "left").join(modules, SITE_DAY, "left").join(samples, SITE_DAY, "left").join(advice, SITE_DAY, "left")
             .select(*SITE_DAY, "max_ambient_temp_C", "total_discharged_MWh", "total_charged_MWh", "rte_percent",
                     "max_rack_delta_C",
                     F.coalesce("high_current_samples", F.lit(0)).cast("bigint").alias("high_current_samples"),
-                    "advice"))
+                    "advice", "energy_series", "module_series"))

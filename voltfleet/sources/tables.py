@@ -113,10 +113,12 @@ def latest_snapshot(frame: DataFrame, key: str = "site_id", snapshot_col: str =
 
 def scan_latest_snapshot(market: DataFrame, as_of=None) -> DataFrame:
     """Distinct market rows of each site's most recent snapshot, optionally as of a time."""
-    return latest_snapshot(market.distinct(), as_of=as_of)
+    return latest_snapshot(market, as_of=as_of).distinct()
 
 
-def scan_raw_snapshot(market: DataFrame, site_id: str, snapshot_ts) -> DataFrame:
-    """Every stored row of one site's snapshot, repeats included."""
-    return market.where((F.col("site_id") == F.lit(site_id))
-                        & (F.col("snapshot_ts") == F.lit(snapshot_ts).cast("timestamp_ntz")))
+def scan_raw_snapshot(market: DataFrame, site_id: str, snapshot_ts=None) -> DataFrame:
+    """Every stored row of one site's snapshot, repeats included; without a time, of its newest one."""
+    site = market.where(F.col("site_id") == F.lit(site_id))
+    if snapshot_ts is None:
+        return latest_snapshot(site)
+    return site.where(F.col("snapshot_ts") == F.lit(snapshot_ts).cast("timestamp_ntz"))
