@@ -8,12 +8,15 @@ stretch of ``STRETCH`` words does with at most ``SUBSTITUTED`` of them replaced.
 counts, however long the passage is, and so does a copy with words inserted or dropped.
 
 All work is done by built-in DataFrame functions. The benchmark's hashes are broadcast in blocks of
-a fixed size, so documents are never shuffled and a larger benchmark only means more blocks.
+``BLOCK_SEEDS``, each with its place in the benchmark but without any words (about 100 MB a block), so
+documents are never shuffled and a larger benchmark only means more blocks. Its words are joined to
+the hits.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +28,7 @@ MIN_WORDS = 4
 MIN_MATCH = 0.5
 STRETCH = 13
 SUBSTITUTED = 2
-BLOCK_ITEMS = 50_000
+BLOCK_SEEDS = 1_000_000
 
 
 def _word_hashes(text: str) -> F.Column:
@@ -46,46 +49,59 @@ def _seeds(rows: DataFrame, masks: list[str]) -> DataFrame:
     return rows.withColumn("seed", F.explode(F.array(*seeds))).where("seed IS NOT NULL")
 
 
+def _overlaps(docs: DataFrame, benchmark: DataFrame, masks: tuple[str, ...], min_match: float, block_seeds: int) -> DataFrame:
+    """Each alignment that counts: doc_id, text_key (hash of the document's text), item_id, matched, item_words."""
+    items = (benchmark.select("item_id", _word_hashes("text").alias("words")).where(F.size("words") > 0).distinct()
+             .select("item_id", F.xxhash64("item_id", "words").alias("item"), "words"))
+    long_items = items.where(F.size("words") >= MIN_WORDS)
+    short = sorted(r["n"] for r in items.where(F.size("words") < max(map(len, masks))).select(F.size("words").alias("n")).distinct().collect())
+    every = [*masks, *("1" * n for n in short if n >= MIN_WORDS)]
+    seeds = sum(F.greatest(F.size("words") - len(mask) + 1, F.lit(0)).cast("long") for mask in every)
+    count = math.ceil((long_items.agg(F.sum(seeds)).first()[0] or 0) / block_seeds) or 1
+    texts = docs.select("doc_id", F.xxhash64("text").alias("text_key"), _word_hashes("text").alias("words"))
+    keys = _seeds(long_items, every).select("seed", "item", F.col("at").alias("item_at"), F.size("words").alias("item_words"))
+    shift = F.col("at") - F.col("item_at")
+    # only the stretch of the document that the passage covers goes on
+    stretch = F.slice("words", F.greatest(shift, F.lit(0)) + 1, F.col("item_words") + F.least(shift, F.lit(0)))
+    found = reduce(DataFrame.unionByName, (
+        _seeds(texts, every).join(F.broadcast(keys.where(F.pmod(F.xxhash64("item", "item_at"), F.lit(count)) == block)), "seed")
+        .select("doc_id", "text_key", "item", shift.alias("shift"), stretch.alias("stretch")) for block in range(count)))
+    aligned = found.distinct().join(items, "item")
+    in_place = F.transform("words", lambda word, k: F.coalesce(word == F.get("stretch", k + F.least("shift", F.lit(0))), F.lit(False)).cast("int"))
+    dense = F.when(F.size("same") >= STRETCH, F.exists(F.sequence(F.lit(1), F.size("same") - STRETCH + 1), lambda k: F.aggregate(
+        F.slice("same", k, STRETCH), F.lit(0), lambda n, one: n + one) >= STRETCH - SUBSTITUTED)).otherwise(False)
+    passages = (
+        aligned.select("doc_id", "text_key", "item_id", in_place.alias("same"))
+        .withColumn("matched", F.aggregate("same", F.lit(0), lambda n, one: n + one)).withColumn("item_words", F.size("same"))
+        .where((F.col("matched") >= min_match * F.col("item_words")) | ((F.col("matched") >= STRETCH - SUBSTITUTED) & dense)))
+    passages = passages.select("doc_id", "text_key", "item_id", "matched", "item_words")
+    if not short or short[0] >= MIN_WORDS:
+        return passages
+    whole = texts.where(F.size("words") < MIN_WORDS).join(items.where(F.size("words") < MIN_WORDS), "words")
+    return passages.unionByName(whole.select("doc_id", "text_key", "item_id", F.size("words").alias("matched"), F.size("words").alias("item_words")))
+
+
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, masks: tuple[str, ...] = MASKS, min_match: float = MIN_MATCH,
-                       block_items: int = BLOCK_ITEMS) -> DataFrame:
+                       block_seeds: int = BLOCK_SEEDS) -> DataFrame:
     """Documents that hold a benchmark passage: doc_id, item_id, matched and item_words.
 
     ``matched`` counts the passage's words that stand in place in the best alignment. Case and the
     kind of white space don't matter. Passages with fewer words than a mask are found without
-    substitutions; those under ``MIN_WORDS`` words identify nothing and are skipped. NULL and empty
-    texts match nothing; repeated rows give one result.
+    substitutions; those under ``MIN_WORDS`` words say nothing about a longer text, so they match only a
+    document that consists of them. NULL and empty texts match nothing; repeated rows give one result.
+    Texts and passages of any length are compared whole, and other columns are ignored.
     """
-    items = benchmark.select("item_id", _word_hashes("text").alias("words")).where(F.size("words") >= MIN_WORDS).distinct()
-    shape = items.agg(F.count(F.lit(1)).alias("n"), F.collect_set(
-        F.when(F.size("words") < max(map(len, masks)), F.size("words"))).alias("short")).first()
-    every = [*masks, *("1" * n for n in sorted(shape["short"]))]
-    count = math.ceil(shape["n"] / block_items) or 1
-    texts = docs.select("doc_id", _word_hashes("text").alias("words"))
-    found = None
-    for block in range(count):
-        part = items.where(F.pmod(F.xxhash64("item_id", "words"), F.lit(count)) == block)
-        keys = _seeds(part, every).select("seed", "item_id", F.col("at").alias("item_at"), F.col("words").alias("item"))
-        hits = _seeds(texts, every).join(F.broadcast(keys), "seed")
-        shift = F.col("at") - F.col("item_at")
-        # only the stretch of the document that the passage covers goes on
-        rows = hits.select("doc_id", "item_id", shift.alias("shift"), "item",
-                           F.slice("words", F.greatest(shift, F.lit(0)) + 1, F.size("item") + F.least(shift, F.lit(0))).alias("stretch"))
-        found = rows if found is None else found.unionByName(rows)
-    in_place = F.transform("item", lambda word, k: word == F.get("stretch", k + F.least("shift", F.lit(0))))
-    stretch = F.when(F.size("same") >= STRETCH, F.exists(F.sequence(F.lit(1), F.size("same") - STRETCH + 1), lambda k: F.aggregate(
-        F.slice("same", k, STRETCH), F.lit(0), lambda n, one: n + one) >= STRETCH - SUBSTITUTED)).otherwise(False)
-    return (
-        found.groupBy("doc_id", "item_id", "shift").agg(F.first("item").alias("item"), F.first("stretch").alias("stretch"))
-        .select("doc_id", "item_id", F.transform(in_place, lambda same: F.coalesce(same, F.lit(False)).cast("int")).alias("same"))
-        .select("doc_id", "item_id", F.aggregate("same", F.lit(0), lambda n, one: n + one).alias("matched"), F.size("same").alias("item_words"), "same")
-        .where((F.col("matched") >= min_match * F.col("item_words")) | ((F.col("matched") >= STRETCH - SUBSTITUTED) & stretch))
-        .groupBy("doc_id", "item_id").agg(F.max("matched").alias("matched"), F.max("item_words").alias("item_words"))
-    )
+    return (_overlaps(docs, benchmark, masks, min_match, block_seeds)
+            .groupBy("doc_id", "item_id").agg(F.max("matched").alias("matched"), F.max("item_words").alias("item_words")))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id holds no benchmark passage, all columns unchanged."""
-    return docs.join(benchmark_overlaps(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """The rows of ``docs`` whose text holds no benchmark passage, all columns unchanged.
+
+    Different texts under one doc_id are judged each; rows without a doc_id stay.
+    """
+    found = _overlaps(docs, benchmark, MASKS, MIN_MATCH, BLOCK_SEEDS).select(F.col("doc_id").alias("found_id"), F.col("text_key").alias("found_key")).distinct()
+    return docs.join(found, (docs["doc_id"] == found["found_id"]) & (F.xxhash64(docs["text"]) == found["found_key"]), "left_anti")
 
 
 def benchmark_overlaps_job(spark: SparkSession, root: str) -> DataFrame:
