@@ -1,8 +1,9 @@
 """Chat training texts from records of different layouts.
 
-A record is a JSON object. The set of its field paths, such as ``messages[].role``, is its schema.
-Of the declared mappings, which say where the turns are, the one that names most of these paths is
-taken; fields that it does not name don't matter. Prompt and
+A record is a JSON object. Mappings declare where a layout keeps its turns, by field paths such as
+``messages[].role``. The paths of a record that any mapping names are hashed, and this fingerprint selects
+the mapping; fields that no mapping names don't matter. A fingerprint seen for the first time gets the
+mapping whose paths are all there, the one with most paths where several are. Prompt and
 completion pairs, instructions with optional input, and message lists thus become the same turns.
 
 A turn is written as ``<|role|>``, its text and ``<|end|>``. Texts that contain such marks are
@@ -68,16 +69,29 @@ def fingerprint(paths: set[str] | frozenset[str]) -> str:
     return hashlib.blake2b("\n".join(sorted(paths)).encode(), digest_size=8).hexdigest()
 
 
-def _fits(mapping: Mapping, paths: set[str]) -> bool:
-    """Whether all fields of the mapping are there, and always as plain values."""
-    return mapping.paths <= paths and not any(
-        long.startswith((f"{short}.", f"{short}[")) for path in paths for named in mapping.paths for short, long in ((path, named), (named, path)))
+def named_fields(paths: set[str], layouts: tuple[Mapping, ...]) -> set[str]:
+    """Paths of a record that mappings name; with a star where a plain value and a nested one are mixed up."""
+    found = set()
+    for name in frozenset().union(*(m.paths for m in layouts)):
+        if name in paths:
+            found.add(name)
+        if any(path.startswith((f"{name}.", f"{name}[")) or name.startswith((f"{path}.", f"{path}[")) for path in paths):
+            found.add(f"{name}*")
+    return found
 
 
-def canonical_turns(record: dict, layouts: tuple[Mapping, ...]) -> list[tuple[str, str]] | None:
-    """Turns as (role, text), or None if no mapping fits the record; null is empty text."""
-    paths = field_paths(record)
-    mapping = max((m for m in layouts if _fits(m, paths)), key=lambda m: len(m.paths), default=None)
+def select_mapping(paths: set[str], layouts: tuple[Mapping, ...], known: dict[str, Mapping | None]) -> Mapping | None:
+    """The mapping for a record's paths, looked up by fingerprint in ``known``, which learns new ones."""
+    fields = named_fields(paths, layouts)
+    key = fingerprint(fields)
+    if key not in known:
+        fitting = (m for m in layouts if m.paths <= fields and not any(f"{path}*" in fields for path in m.paths))
+        known[key] = max(fitting, key=lambda m: len(m.paths), default=None)
+    return known[key]
+
+
+def canonical_turns(record: dict, mapping: Mapping | None) -> list[tuple[str, str]] | None:
+    """Turns as (role, text), or None without a mapping; null is empty text."""
     if mapping is None:
         return None
     if not mapping.items:
@@ -114,6 +128,7 @@ def read_turns(formatted: str) -> list[tuple[str, str, int, int]]:
 
 
 def _formatted(batches: Iterator[pa.RecordBatch], layouts: tuple[Mapping, ...]) -> Iterator[pa.RecordBatch]:
+    known: dict[str, Mapping | None] = {}
     for batch in batches:
         texts, schemas, masks = [], [], []
         for source in batch.column("record").to_pylist():
@@ -121,10 +136,11 @@ def _formatted(batches: Iterator[pa.RecordBatch], layouts: tuple[Mapping, ...])
                 record = json.loads(source or "")
             except ValueError:
                 record = None
-            turns = canonical_turns(record, layouts) if isinstance(record, dict) else None
+            paths = field_paths(record) if isinstance(record, dict) else None
+            turns = None if paths is None else canonical_turns(record, select_mapping(paths, layouts, known))
             text = None if turns is None else format_turns(turns)
             texts.append(text)
-            schemas.append(fingerprint(field_paths(record)) if isinstance(record, dict) else None)
+            schemas.append(None if paths is None else fingerprint(paths))
             masks.append(text and [{"start": a, "end": b} for role, _, a, b in read_turns(text) if role == "assistant"])
         kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
         yield pa.RecordBatch.from_arrays([batch.column("conv_id"), pa.array(schemas, pa.string()), pa.array(texts, pa.string()), pa.array(masks, kind)],
@@ -135,8 +151,8 @@ def format_chats(records: DataFrame, layouts: tuple[Mapping, ...] = LAYOUTS) ->
     """One row per row of ``records`` (conv_id, record): conv_id, schema, formatted, loss_mask.
 
     ``loss_mask`` holds the character ranges to learn from, the assistant's texts. A record that is
-    not a JSON object, or that no mapping fits, keeps its fingerprint and gets a NULL text,
-    so that new layouts can be counted and declared.
+    not a JSON object, or that no mapping fits, gets a NULL text; ``schema``, the hash of all field
+    paths of a record, lets such layouts be counted and declared.
     """
     return records.select("conv_id", "record").mapInArrow(
         partial(_formatted, layouts=layouts), "conv_id long, schema string, formatted string, loss_mask array<struct<start: long, end: long>>")
