@@ -3,23 +3,28 @@
 Groups use either the exact reading time (``timestamp``), as the dashboard did, or the nearest
 10-minute slot (``slot_ts``), which undoes the per-reading clock jitter. A site-wide group holds
 every module of a site at one instant, so a hub site that gains racks makes its groups grow with
-the fleet. Group statistics are therefore aggregates with map-side combining (the exact median
-keeps a count per distinct value, the deviation running moments), joined back to the readings by
-site and time, so that a hub site is spread over as many groups as it has times.
+the fleet. Readings are therefore dealt out by site and time together, which spreads a hub site over
+as many groups as it has times. That one shuffle serves the removal of repeats, the statistics of
+each group and their way back to its readings.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltfleet.functions.columns import slot_date, slot_start
-from voltfleet.operators.common import distinct_rows, join_by_group
+from voltfleet.operators.common import distinct_rows
 
 TEMP = "module_temperature_C"
 ZERO_STD_REPLACEMENT = 1e-6
+#: A site at one time and at one sampling mark. The time comes first because rows sort faster by it.
+SITE_TIME = ("timestamp", "site_id")
+SITE_SLOT = ("slot_ts", "site_id")
 
 
 def with_slot(battery: DataFrame, ts: str = "timestamp") -> DataFrame:
@@ -29,11 +34,11 @@ def with_slot(battery: DataFrame, ts: str = "timestamp") -> DataFrame:
 
 def snap_to_grid(battery: DataFrame) -> DataFrame:
     """Distinct readings with their nearest sampling slot and the slot's day."""
-    return with_slot(distinct_rows(battery))
+    return with_slot(distinct_rows(battery, SITE_TIME))
 
 
 def temperature_delta(battery: DataFrame, time_col: str = "timestamp", grid: bool = False) -> DataFrame:
-    """Hottest, coldest and spread of module temperature per site, time and rack.
+    """Hottest, coldest and spread of module temperature per site, time and rack; repeats cannot change them.
 
     ``grid=True`` groups by the nearest 10-minute slot instead of the exact time, so jittered
     readings of one slot share a group; the time column is then ``slot_ts``.
@@ -42,7 +47,6 @@ def temperature_delta(battery: DataFrame, time_col: str = "timestamp", grid: boo
     if grid:
         frame = frame.withColumn("slot_ts", slot_start("timestamp"))
         time_col = "slot_ts"
-    frame = distinct_rows(frame)
     return (frame.groupBy("site_id", time_col, "rack_id")
             .agg(F.max(TEMP).alias("max_temperature_C"), F.min(TEMP).alias("min_temperature_C"))
             .withColumn("delta_t_C", F.col("max_temperature_C") - F.col("min_temperature_C")))
@@ -56,32 +60,31 @@ def thermal_risk_band(delta: DataFrame) -> DataFrame:
     return delta.select("site_id", time_col, "rack_id", "delta_t_C", band.alias("risk_band"))
 
 
-def group_stats(rows: DataFrame, by: Sequence[str], value: str = TEMP) -> DataFrame:
-    """Per group of ``by`` (rows with a NULL key left out): count, exact median and sample deviation of ``value``."""
-    keys = list(by)
-    complete = F.lit(True)
-    for k in keys:
-        complete = complete & F.col(k).isNotNull()
-    return rows.where(complete).groupBy(*keys).agg(
-        F.count(value).alias("readings"), F.median(value).alias("spatial_median"),
-        F.stddev_samp(value).alias("spatial_std"))
+def with_group_stats(rows: DataFrame, by: Sequence[str], value: str = TEMP) -> DataFrame:
+    """Add the count, exact median and sample deviation of ``value`` over each row's group of ``by``.
+
+    Rows with a NULL key belong to no group and get NULL statistics.
+    """
+    group = Window.partitionBy(*by)
+    complete = reduce(and_, [F.col(k).isNotNull() for k in by])
+    stats = {"readings": F.count(value), "spatial_median": F.median(value), "spatial_std": F.stddev_samp(value)}
+    return rows.withColumns({name: F.when(complete, stat.over(group)) for name, stat in stats.items()})
 
 
 def spatial_stats(battery: DataFrame, time_col: str = "timestamp") -> DataFrame:
     """Number, median and sample standard deviation of module temperatures per site and time."""
-    return group_stats(distinct_rows(battery), ["site_id", time_col])
+    by = [time_col, "site_id"]
+    rows = with_group_stats(distinct_rows(battery.dropna(subset=by), by), by)
+    return rows.select("site_id", time_col, "readings", "spatial_median", "spatial_std").distinct()
 
 
 def attach_spatial_stats(battery: DataFrame, time_col: str = "timestamp") -> DataFrame:
     """Every distinct reading with the median and deviation of its site's temperatures at its time.
 
-    The statistics are one row per group, so the left join keeps every reading exactly once; a
-    reading without a time matches no group and gets NULL statistics.
+    A reading without a time belongs to no group and gets NULL statistics.
     """
-    by = ["site_id", time_col]
-    rows = distinct_rows(battery)
-    stats = group_stats(rows, by).drop("readings")
-    return join_by_group(rows, stats, by).select(*battery.columns, "spatial_median", "spatial_std")
+    by = [time_col, "site_id"]
+    return with_group_stats(distinct_rows(battery, by), by).drop("readings")
 
 
 def z_score(value: Column, median: Column, std: Column) -> Column:
@@ -91,7 +94,7 @@ def z_score(value: Column, median: Column, std: Column) -> Column:
 
 
 def thermal_anomalies(battery: DataFrame, threshold_sigma: float = 3.0, value_col: str = TEMP,
-                      by: Sequence[str] = ("site_id", "timestamp"), strict: bool = False) -> DataFrame:
+                      by: Sequence[str] = SITE_TIME, strict: bool = False) -> DataFrame:
     """Score each distinct reading against the median and sample deviation of its group.
 
     ``temperature_z_score`` is NULL for a group of one, a NULL value or a NULL time;
@@ -103,32 +106,38 @@ def thermal_anomalies(battery: DataFrame, threshold_sigma: float = 3.0, value_co
         if strict:
             raise ValueError(f"no column {value_col!r} to score")
         return battery.select("*", F.lit(0.0).alias("temperature_z_score"), F.lit(False).alias("is_thermal_anomaly"))
-    keys = list(by)
-    rows = distinct_rows(battery)
-    stats = group_stats(rows, keys, value_col)
+    rows = with_group_stats(distinct_rows(battery, by), by, value_col)
     z = z_score(F.col(value_col), F.col("spatial_median"), F.col("spatial_std"))
-    scored = join_by_group(rows, stats, keys).select(*battery.columns, z.alias("temperature_z_score"))
+    scored = rows.select(*battery.columns, z.alias("temperature_z_score"))
     flag = F.coalesce(F.abs(F.col("temperature_z_score")) > F.lit(float(threshold_sigma)), F.lit(False))
     return scored.withColumn("is_thermal_anomaly", flag)
 
 
 def slot_readings(battery: DataFrame) -> DataFrame:
-    """Distinct readings that have a time, with ``slot_ts`` and ``slot_date`` added."""
-    return with_slot(distinct_rows(battery.where(F.col("timestamp").isNotNull())))
+    """Distinct readings that have a time, with ``slot_ts`` and ``slot_date`` added, partitioned by site and slot."""
+    rows = battery.where(F.col("timestamp").isNotNull()).withColumn("slot_ts", slot_start("timestamp"))
+    return distinct_rows(rows, SITE_SLOT).withColumn("slot_date", F.to_date("slot_ts"))
 
 
 def slot_thermal_scores(battery: DataFrame) -> DataFrame:
-    """Every distinct reading with a time and temperature, scored against its site and slot."""
-    rows = slot_readings(battery).where(F.col(TEMP).isNotNull())
-    stats = group_stats(rows, ["site_id", "slot_ts"])
-    return (join_by_group(rows, stats, ["site_id", "slot_ts"], "inner")
+    """Every distinct reading with a time, scored against its site and slot; a missing temperature has no score."""
+    return score_slots(slot_readings(battery))
+
+
+def score_slots(readings: DataFrame) -> DataFrame:
+    """Add ``temperature_z_score`` to readings without repeats that know their slot."""
+    return (with_group_stats(readings, SITE_SLOT)
             .withColumn("temperature_z_score", z_score(F.col(TEMP), F.col("spatial_median"), F.col("spatial_std")))
             .drop("readings", "spatial_median", "spatial_std"))
 
 
 def slot_thermal_alerts(battery: DataFrame, threshold_sigma: float = 3.0) -> DataFrame:
     """Readings whose temperature is more than ``threshold_sigma`` deviations from the site's median at their slot."""
-    scored = slot_thermal_scores(battery)
+    return alerting(slot_thermal_scores(battery.where(F.col(TEMP).isNotNull())), threshold_sigma)
+
+
+def alerting(scored: DataFrame, threshold_sigma: float = 3.0) -> DataFrame:
+    """The alerts among scored readings."""
     alerts = scored.where(F.abs(F.col("temperature_z_score")) > F.lit(float(threshold_sigma)))
     return alerts.select("site_id", "slot_ts", "rack_id", "battery_module_id", "timestamp", TEMP,
                          "temperature_z_score", "slot_date")
@@ -146,10 +155,10 @@ def slot_rack_delta(battery: DataFrame) -> DataFrame:
 def slot_rack_spread(battery: DataFrame) -> DataFrame:
     """Largest minus smallest module temperature per site, rack and 10-minute slot (NULL without temperatures).
 
-    Max and min cannot change with repeated rows, so the optimizer drops the de-duplication and
-    the readings are reduced with map-side partial aggregation straight from the scan.
+    Max and min cannot change with repeated rows, so the readings are reduced with map-side partial
+    aggregation straight from the scan.
     """
-    rows = slot_readings(battery)
+    rows = with_slot(battery.where(F.col("timestamp").isNotNull()))
     return rows.groupBy("site_id", "rack_id", "slot_ts").agg((F.max(TEMP) - F.min(TEMP)).alias("delta_t_C"))
 
 
@@ -158,7 +167,7 @@ def slot_module_range(battery: DataFrame) -> DataFrame:
 
     Readings are reduced by rack first, so the slots of a site with many racks are combined in many tasks.
     """
-    racks = slot_readings(battery).groupBy("site_id", "rack_id", "slot_ts").agg(
+    racks = with_slot(battery.where(F.col("timestamp").isNotNull())).groupBy("site_id", "rack_id", "slot_ts").agg(
         F.min("module_voltage_V").alias("low"), F.max("module_voltage_V").alias("high"), F.min(TEMP).alias("cold"), F.max(TEMP).alias("hot"))
     return racks.groupBy("site_id", "slot_ts").agg(
         F.min("low").alias("min_voltage_V"), F.max("high").alias("max_voltage_V"), F.max("hot").alias("max_temperature_C"),
