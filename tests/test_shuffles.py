@@ -27,6 +27,7 @@ def battery(spark):
 ONE_SHUFFLE = {
     "attach_spatial_stats": thermal.attach_spatial_stats,
     "thermal_anomalies": thermal.thermal_anomalies,
+    "slot_thermal_alerts": thermal.slot_thermal_alerts,
 }
 
 
