@@ -26,6 +26,7 @@ def battery(spark):
 
 ONE_SHUFFLE = {
     "snap_to_grid": thermal.snap_to_grid,
+    "spatial_stats": thermal.spatial_stats,
     "attach_spatial_stats": thermal.attach_spatial_stats,
     "thermal_anomalies": thermal.thermal_anomalies,
     "slot_thermal_alerts": thermal.slot_thermal_alerts,
