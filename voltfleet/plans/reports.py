@@ -13,7 +13,7 @@ from voltfleet.operators.assets import (filter_modules, filter_racks, high_curre
 from voltfleet.operators.common import distinct_rows
 from voltfleet.operators.energy import POWER, STEP_HOURS, energy_and_rte, state_of_energy
 from voltfleet.operators.strategy import (daily_market_weather, strategy_rules, top_recommendations)
-from voltfleet.operators.thermal import slot_module_range, slot_rack_spread, slot_thermal_scores, thermal_risk_band
+from voltfleet.operators.thermal import TEMP, slot_module_range, slot_rack_spread, slot_thermal_scores, thermal_risk_band
 
 SITE_DAY = ["site_id", "date"]
 
@@ -49,7 +49,7 @@ def daily_fleet_report(inverter: DataFrame, environment: DataFrame, battery: Dat
     """One row per site and inverter day: energy, efficiency, peak ambient, worst rack spread,
     thermal alerts and missing inverter slots.
 
-    Battery figures are first reduced per site, rack and slot (or to alert rows) and only then
+    Battery figures are first reduced per site, rack and slot and only then
     rolled up to the day, so the hub site's rows are combined in many tasks before any per-day
     group is formed.
     """
@@ -58,14 +58,14 @@ def daily_fleet_report(inverter: DataFrame, environment: DataFrame, battery: Dat
              .select(*SITE_DAY, slot_start("timestamp").alias("_slot"))
              .where(F.to_date("_slot") == F.col("date"))
              .groupBy(*SITE_DAY).agg(F.count_distinct("_slot").alias("_present")))
-    # The spread needs only max and min per rack and slot (repeats cannot change them), so it is
-    # reduced straight from the readings; only the alert count needs the scored readings.
-    spread = (slot_rack_spread(battery).groupBy("site_id", F.to_date("slot_ts").alias("date"))
-              .agg(F.max("delta_t_C").alias("max_rack_delta_C")))
-    alerts = (slot_thermal_scores(battery).where(F.abs(F.col("temperature_z_score")) > F.lit(float(threshold_sigma)))
-              .groupBy("site_id", F.col("slot_date").alias("date")).agg(F.count(F.lit(1)).alias("_alerts")))
+    # the scored readings of a site and slot lie together, so its racks are reduced where they are
+    alert = F.abs(F.col("temperature_z_score")) > F.lit(float(threshold_sigma))
+    racks = slot_thermal_scores(battery).groupBy("slot_ts", "site_id", "rack_id").agg(
+        (F.max(TEMP) - F.min(TEMP)).alias("delta_t_C"), F.count_if(alert).alias("alerts"))
+    thermal = racks.groupBy("site_id", F.to_date("slot_ts").alias("date")).agg(
+        F.max("delta_t_C").alias("max_rack_delta_C"), F.sum("alerts").alias("_alerts"))
     report = (energy.join(peak_ambient(environment), SITE_DAY, "left")
-              .join(spread, SITE_DAY, "left").join(alerts, SITE_DAY, "left").join(slots, SITE_DAY, "left"))
+              .join(thermal, SITE_DAY, "left").join(slots, SITE_DAY, "left"))
     return report.select(
         *SITE_DAY, "total_discharged_MWh", "total_charged_MWh", "rte_percent", "max_ambient_temp_C",
         "max_rack_delta_C", F.coalesce("_alerts", F.lit(0)).cast("bigint").alias("thermal_alerts"),
