@@ -31,12 +31,3 @@ def first_of_equals(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     copy = F.row_number().over(Window.partitionBy(*columns).orderBy(columns[0]))
     zeros = {c: F.when(F.col(c) == 0, F.lit(0).cast(kind)).otherwise(F.col(c)) for c, kind in rows.dtypes if kind in ("double", "float")}
     return rows.withColumn("_copy", copy).where("_copy = 1").drop("_copy").withColumns(zeros)
-
-
-def join_by_group(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``groups`` (one row per value of ``keys``) to the rows of each group.
-
-    Keys must include the time. A group is then one site at one instant, and even a site that sends most
-    of all readings spreads over as many tasks as it has instants.
-    """
-    return rows.join(groups, list(keys), how)

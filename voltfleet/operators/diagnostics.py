@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from voltfleet.functions.columns import clamp, slot_number, slot_start
 from voltfleet.operators.assets import high_current_samples
-from voltfleet.operators.common import distinct_rows, join_by_group
+from voltfleet.operators.common import distinct_rows
 from voltfleet.operators.thermal import with_slot
 
 MODULE = ("site_id", "rack_id", "battery_module_id")
@@ -83,19 +83,29 @@ def module_rows(battery: DataFrame) -> DataFrame:
     return distinct_rows(battery, cluster_by=list(MODULE))
 
 
-def module_slots(battery: DataFrame) -> DataFrame:
-    """Per module and 10-minute slot: mean temperature ``T`` and mean current ``I`` of distinct readings."""
-    rows = with_slot(module_rows(battery.where(F.col("timestamp").isNotNull())))
-    return (rows.groupBy(*MODULE, "slot_ts")
-            .agg(F.avg("module_temperature_C").alias("T"), F.avg("rack_total_current_A").alias("I")))
-
-
 def ambient_slots(environment: DataFrame, sensor: str = "ambient_temp_sensor_01_C") -> DataFrame:
     """Per site and 10-minute slot: mean ambient temperature ``A`` of distinct environment rows."""
     rows = distinct_rows(environment.where(F.col("timestamp").isNotNull()))
     return rows.groupBy("site_id", slot_start("timestamp").alias("slot_ts")).agg(F.avg(sensor).alias("A"))
 
 
+def module_days(battery: DataFrame, environment: DataFrame) -> DataFrame:
+    """Per module and slot day its ``steps`` in time order: slot_ts, mean temperature T, mean current I and ambient temperature A.
+
+    Readings are dealt out by site and day. That one shuffle serves the removal of repeats, the means and
+    the join with the site's ambient temperatures of the day, of which there are at most 144.
+    """
+    by = ["slot_date", "site_id"]
+    rows = distinct_rows(with_slot(battery.where(F.col("timestamp").isNotNull())), by)
+    slots = rows.groupBy("slot_date", *MODULE, "slot_ts").agg(
+        F.avg("module_temperature_C").alias("T"), F.avg("rack_total_current_A").alias("I"))
+    days = slots.groupBy("slot_date", *MODULE).agg(F.sort_array(F.collect_list(F.struct("slot_ts", "T", "I"))).alias("steps"))
+    ambient = ambient_slots(environment).groupBy(F.to_date("slot_ts").alias("slot_date"), "site_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("slot_ts", "A"))).alias("ambient"))
+    steps = F.transform("steps", lambda x: x.withField("A", F.try_element_at("ambient", x["slot_ts"])))
+    return days.join(ambient, by, "left").select(*MODULE, "slot_date", steps.alias("steps"))
+
+
 def _with_previous(slots: DataFrame, minutes: int = 10) -> DataFrame:
     """Add ``T_prev``: the module's ``T`` at the slot exactly ``minutes`` earlier, else NULL."""
     w = Window.partitionBy(*MODULE).orderBy("slot_ts")
@@ -106,8 +116,7 @@ def _with_previous(slots: DataFrame, minutes: int = 10) -> DataFrame:
 
 def thermal_inputs(battery: DataFrame, environment: DataFrame) -> DataFrame:
     """Module slots with the previous slot's temperature and the site's ambient temperature."""
-    slots = _with_previous(module_slots(battery))
-    return join_by_group(slots, ambient_slots(environment), ["site_id", "slot_ts"])
+    return _with_previous(module_days(battery, environment).select(*MODULE, F.inline("steps")))
 
 
 def one_step_temperature(t_prev: Column, current: Column, ambient: Column, r: Column, loss: Column,
@@ -138,11 +147,7 @@ def thermal_model_rollout(battery: DataFrame, specs: DataFrame, environment: Dat
     spec = module_specs_unique(specs).select(*MODULE, F.col("internal_resistance_ohm").alias("R"),
                                              F.col("thermal_loss_factor").alias("L"),
                                              F.col("heating_coefficient").alias("H"))
-    slots = join_by_group(module_slots(battery), ambient_slots(environment), ["site_id", "slot_ts"])
-    slots = slots.withColumn("day", F.to_date("slot_ts"))
-    days = (slots.groupBy(*MODULE, "day")
-            .agg(F.sort_array(F.collect_list(F.struct("slot_ts", "T", "I", "A"))).alias("steps"))
-            .join(spec, list(MODULE), "left"))
+    days = module_days(battery, environment).join(spec, list(MODULE), "left")
 
     def step(acc: Column, x: Column) -> Column:
         prev = F.when(F.size(acc) > 0, F.element_at(acc, -1))
