@@ -6,7 +6,7 @@ import re
 import pytest
 
 from voltfleet import schemas
-from voltfleet.operators import thermal
+from voltfleet.operators import diagnostics, thermal
 
 NOON = dt.datetime(2026, 6, 1, 12, 0)
 
@@ -48,3 +48,9 @@ def test_statistics_of_distinct_readings(battery):
     assert rows["a", NOON].spatial_std == pytest.approx(13 ** 0.5)
     assert rows["c", None].spatial_median is None and rows["c", None].spatial_std is None
     assert str(rows["b", NOON].rack_total_current_A) == "0.0"
+
+
+def test_readings_meet_ambient_temperatures_in_one_shuffle(spark, battery):
+    environment = spark.createDataFrame([], schemas.ENVIRONMENT)
+    plan = diagnostics.module_days(battery, environment)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange[^\n]*REPARTITION_BY_COL", plan)) == 1
