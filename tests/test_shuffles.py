@@ -6,7 +6,7 @@ import re
 import pytest
 
 from voltfleet import schemas
-from voltfleet.operators import diagnostics, thermal
+from voltfleet.operators import diagnostics, quality, thermal
 
 NOON = dt.datetime(2026, 6, 1, 12, 0)
 
@@ -50,6 +50,13 @@ def test_statistics_of_distinct_readings(battery):
     assert str(rows["b", NOON].rack_total_current_A) == "0.0"
 
 
+def test_missing_slots_at_every_bit(battery):
+    """A day with one reading lacks the other 143 slots, whichever one it is."""
+    missing = quality.missing_slots({"battery": battery}).where("battery_module_id = 'a'").collect()
+    midnight = dt.datetime.combine(NOON.date(), dt.time())
+    assert {r.slot_ts for r in missing} == {midnight + dt.timedelta(minutes=10 * i) for i in range(144)} - {NOON}
+
+
 def test_readings_meet_ambient_temperatures_in_one_shuffle(spark, battery):
     environment = spark.createDataFrame([], schemas.ENVIRONMENT)
     plan = diagnostics.module_days(battery, environment)._jdf.queryExecution().executedPlan().toString()

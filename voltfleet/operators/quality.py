@@ -9,6 +9,9 @@ from voltfleet.functions.columns import SLOTS_PER_DAY, STEP_MINUTES, at_minute,
 from voltfleet.operators.common import distinct_rows
 from voltfleet.schemas import AMBIENT_SENSORS
 
+# A day's slots are kept as bits of numbers that hold so many each.
+WORD = 48
+
 # Columns that identify an asset in each telemetry table.
 ASSET_KEYS = {
     "environment": ("site_id",),
@@ -55,28 +58,29 @@ def null_profile(frame: DataFrame, table_name: str, keys: tuple[str, ...] = ("si
                           (F.col("_c.null_values") > 0).alias("has_nulls"))
 
 
-def _asset_slots(frame: DataFrame, table_name: str) -> DataFrame:
-    """Distinct (asset, slot index, slot day) of the readings that have a time."""
+def _slots(frame: DataFrame, table_name: str) -> DataFrame:
+    """Asset, slot index and slot day of the readings that have a time."""
     keys = ASSET_KEYS[table_name]
     n = slot_number("timestamp")
     return (frame.where(F.col("timestamp").isNotNull())
-            .select(*keys, slot_date("timestamp").alias("day"), (n % SLOTS_PER_DAY).cast("int").alias("slot_index"))
-            .distinct())
+            .select(*keys, slot_date("timestamp").alias("day"), (n % SLOTS_PER_DAY).cast("int").alias("slot_index")))
 
 
 def missing_slots(tables: dict[str, DataFrame]) -> DataFrame:
     """Slots of each asset's reporting days at which it sent no reading.
 
-    Per asset and day the present slot indexes are collected (at most 144), and the missing ones
-    are the difference with the full day: one aggregation and no join against a generated grid.
+    Per asset and day the present slots are bits of three numbers, which tasks combine before
+    the shuffle, and the missing ones are the bits not set: no join against a generated grid.
     """
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("slot_index") % WORD).cast("int"))
+    words = [F.bit_or(F.when(F.floor(F.col("slot_index") / WORD) == w, bit).otherwise(F.lit(0).cast("long"))) for w in range(SLOTS_PER_DAY // WORD)]
+    absent = lambda i: F.call_function("getbit", F.get("_have", F.floor(i / WORD).cast("int")), i % WORD) == 0
     out = None
     for name, frame in tables.items():
         keys = ASSET_KEYS[name]
-        present = _asset_slots(frame, name)
-        per_day = present.groupBy(*keys, "day").agg(F.collect_set("slot_index").alias("_have"))
+        per_day = _slots(frame, name).groupBy(*keys, "day").agg(F.array(*words).alias("_have"))
         missing = per_day.select(*keys, "day", F.explode(
-            F.array_except(F.sequence(F.lit(0), F.lit(SLOTS_PER_DAY - 1)), F.col("_have"))).alias("slot_index"))
+            F.filter(F.sequence(F.lit(0), F.lit(SLOTS_PER_DAY - 1)), absent)).alias("slot_index"))
         rows = missing.select(
             F.lit(name).alias("table_name"), "site_id",
             (F.col("rack_id") if "rack_id" in keys else F.lit(None).cast("string")).alias("rack_id"),
@@ -92,7 +96,7 @@ def telemetry_coverage(tables: dict[str, DataFrame]) -> DataFrame:
     out = None
     for name, frame in tables.items():
         keys = ASSET_KEYS[name]
-        present = _asset_slots(frame, name)
+        present = _slots(frame, name).distinct()
         per_asset = present.groupBy(*keys, "day").agg(F.count(F.lit(1)).alias("_slots"))
         per_site = per_asset.groupBy("site_id", "day").agg(
             F.count(F.lit(1)).alias("assets"), F.sum("_slots").alias("slots_present"))
