@@ -28,7 +28,7 @@ def check_inputs(environment: DataFrame, inverter: DataFrame, battery: DataFrame
     """
     parts = []
     for name, frame in (("environment", environment), ("inverter", inverter), ("battery", battery)):
-        parts.append(distinct_rows(frame).groupBy("site_id", "date")
+        parts.append(distinct_rows(frame, ("timestamp", "site_id")).groupBy("site_id", "date")
                      .agg(F.count(F.lit(1)).alias("n")).withColumn("table_name", F.lit(name)))
     counts = parts[0].unionByName(parts[1]).unionByName(parts[2])
 
