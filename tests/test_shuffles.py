@@ -6,7 +6,7 @@ import re
 import pytest
 
 from voltfleet import schemas
-from voltfleet.operators import diagnostics, quality, thermal
+from voltfleet.operators import assets, diagnostics, quality, thermal
 
 NOON = dt.datetime(2026, 6, 1, 12, 0)
 
@@ -30,6 +30,7 @@ ONE_SHUFFLE = {
     "attach_spatial_stats": thermal.attach_spatial_stats,
     "thermal_anomalies": thermal.thermal_anomalies,
     "slot_thermal_alerts": thermal.slot_thermal_alerts,
+    "module_series": assets.module_series,
 }
 
 

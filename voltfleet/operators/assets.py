@@ -7,7 +7,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltfleet.operators.common import distinct_rows
+from voltfleet.operators.common import first_of_equals
 from voltfleet.schemas import AMBIENT_SENSORS
 
 CURRENT = "rack_total_current_A"
@@ -65,10 +65,15 @@ def asset_catalog(battery: DataFrame) -> DataFrame:
 
 
 def module_series(battery: DataFrame) -> DataFrame:
-    """Voltage and temperature of each module over time, ordered by module and then time."""
-    rows = distinct_rows(battery).select("site_id", "rack_id", "battery_module_id", "timestamp",
-                                         "module_voltage_V", "module_temperature_C")
-    return rows.orderBy("site_id", "rack_id", "battery_module_id", F.col("timestamp").asc_nulls_last())
+    """Voltage and temperature of each module over time, ordered by module and then time.
+
+    Readings are dealt out in ranges of the final order, which bring equal ones together too, so
+    removing repeats and ordering take one shuffle.
+    """
+    order = ["site_id", "rack_id", "battery_module_id", F.col("timestamp").asc_nulls_last()]
+    shown = ["site_id", "rack_id", "battery_module_id", "timestamp", "module_voltage_V", "module_temperature_C"]
+    rows = first_of_equals(battery.repartitionByRange(*order), shown)
+    return rows.select(*shown).orderBy(*order)
 
 
 def sort_by_time(battery: DataFrame) -> DataFrame:
