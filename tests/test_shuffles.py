@@ -7,6 +7,7 @@ import pytest
 
 from voltfleet import schemas
 from voltfleet.operators import assets, diagnostics, quality, thermal
+from voltfleet.sources import sinks
 
 NOON = dt.datetime(2026, 6, 1, 12, 0)
 
@@ -31,6 +32,7 @@ ONE_SHUFFLE = {
     "thermal_anomalies": thermal.thermal_anomalies,
     "slot_thermal_alerts": thermal.slot_thermal_alerts,
     "module_series": assets.module_series,
+    "storage_order": lambda battery: sinks.storage_order(sinks.telemetry_day(battery)),
 }
 
 

@@ -55,21 +55,29 @@ def null_safe_match(left: DataFrame, right: DataFrame, columns) -> F.Column:
     return cond
 
 
-def append_new_rows(rows: DataFrame, store: str, partition_col: str, *within: str) -> None:
-    """Append the rows of ``rows`` not yet in the partitioned ``store``.
-
-    ``rows`` must already be free of exact repeats. Stored rows are matched on every column with
-    NULL-safe equality (a hash join on all columns). The store is first cut to the partitions the
-    batch touches with a left semi join on the partition column, which dynamic partition pruning
-    turns into a partition filter (it does not prune the right side of an anti join), so a batch
-    reads only its own days of history. Replaying a batch after its append committed appends nothing.
+def not_stored(rows: DataFrame, store: str, partition_col: str) -> DataFrame:
+    """The rows of ``rows`` not yet in the partitioned ``store``.
+
+    Stored rows are matched on every column with NULL-safe equality (a hash join on all columns). The
+    store is first cut to the partitions the batch touches with a left semi join on the partition
+    column, which dynamic partition pruning turns into a partition filter (it does not prune the right
+    side of an anti join), so a batch reads only its own days of history.
     """
     spark = rows.sparkSession
-    if exists(spark, store):
-        touched = rows.select(partition_col).distinct()
-        stored = spark.read.schema(rows.schema).parquet(store).join(touched, partition_col, "left_semi")
-        rows = rows.join(stored, null_safe_match(rows, stored, rows.columns), "left_anti")
-    rows.hint("rebalance", partition_col).write.mode("append").partitionBy(partition_col, *within).parquet(store)
+    if not exists(spark, store):
+        return rows
+    touched = F.broadcast(rows.select(partition_col).distinct())
+    stored = spark.read.schema(rows.schema).parquet(store).join(touched, partition_col, "left_semi")
+    return rows.join(stored, null_safe_match(rows, stored, rows.columns), "left_anti")
+
+
+def append_new_rows(rows: DataFrame, store: str, partition_col: str) -> None:
+    """Append the rows of ``rows``, which must be free of exact repeats, that ``store`` lacks.
+
+    Replaying a batch after its append committed appends nothing.
+    """
+    rows = not_stored(rows, store, partition_col)
+    rows.hint("rebalance", partition_col).write.mode("append").partitionBy(partition_col).parquet(store)
 
 
 def overwrite_batch(frame: DataFrame, path: str, batch_id: int, partition_col: str | None = None) -> None:

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from voltfleet import schemas
-from voltfleet.sources.sinks import LANDED, prepare_telemetry, stored_row_counts
+from voltfleet.sources.sinks import LANDED, storage_order, stored_row_counts, telemetry_day
 from voltfleet.sources.tables import table_path
-from voltfleet.streaming.common import append_new_rows, bind, read_stream, run_to_completion
+from voltfleet.streaming.common import bind, not_stored, read_stream, run_to_completion
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, store: str) -> None:
     """Store one micro-batch: exact repeats once, slot day as ``date``, rows already stored skipped."""
-    append_new_rows(prepare_telemetry(batch), store, "date", LANDED)
+    rows = storage_order(not_stored(telemetry_day(batch), store, "date"))
+    rows.write.mode("append").partitionBy("date", LANDED).parquet(store)
 
 
 def ingest_table_stream(spark: SparkSession, source: str, store: str, checkpoint: str, table: str,
