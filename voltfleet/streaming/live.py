@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from voltfleet import schemas
 from voltfleet.operators.energy import STEP_HOURS, charged, discharged, rte
-from voltfleet.operators.thermal import slot_readings, slot_thermal_alerts
+from voltfleet.operators.thermal import TEMP, alerting, score_slots, slot_readings, with_slot
 from voltfleet.sources.sinks import read_stored
 from voltfleet.sources.tables import table_path
 from voltfleet.streaming.common import bind, overwrite_batch, read_stream, run_to_completion, unique_name
@@ -109,13 +109,14 @@ def merge_rack_partials(spark: SparkSession, partials: str) -> DataFrame:
 def alerts_batch(batch: DataFrame, batch_id: int, store: str, out: str, threshold_sigma: float) -> None:
     """Recompute the alerts of every slot day the batch touched, from all stored readings of those days.
 
+    The store holds no repeats and keeps a reading with the day of its slot, so a day's slots are whole.
     A row without a slot marks each recomputed day, so that a day whose alerts have all cleared is known too.
     """
     spark = batch.sparkSession
     days = batch.where(F.col("timestamp").isNotNull()).select("date").distinct()
-    stored = spark.read.schema(schemas.BATTERY).parquet(store).join(days, "date", "left_semi")
-    alerts = slot_thermal_alerts(stored, threshold_sigma).join(days.withColumnRenamed("date", "slot_date"),
-                                                              "slot_date", "left_semi")
+    stored = spark.read.schema(schemas.BATTERY).parquet(store).join(F.broadcast(days), "date", "left_semi")
+    readings = with_slot(stored.where(F.col("timestamp").isNotNull() & F.col(TEMP).isNotNull()))
+    alerts = alerting(score_slots(readings), threshold_sigma)
     marks = days.select(F.col("date").alias("slot_date"))
     overwrite_batch(alerts.unionByName(marks, allowMissingColumns=True), out, batch_id)
 
