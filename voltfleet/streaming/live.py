@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from voltfleet import schemas
 from voltfleet.operators.energy import STEP_HOURS, charged, discharged, rte
-from voltfleet.operators.thermal import TEMP, alerting, score_slots, slot_readings, with_slot
+from voltfleet.operators.thermal import TEMP, alerting, score_slots, with_slot
 from voltfleet.sources.sinks import read_stored
 from voltfleet.sources.tables import table_path
 from voltfleet.streaming.common import bind, overwrite_batch, read_stream, run_to_completion, unique_name
@@ -76,8 +76,8 @@ def current_energy(spark: SparkSession, updates: str) -> DataFrame:
 
 
 def rack_partials_batch(batch: DataFrame, batch_id: int, out: str) -> None:
-    """Partial spread figures of the newly stored readings of one batch."""
-    parts = (slot_readings(batch).groupBy("site_id", "rack_id", "slot_ts")
+    """Partial spread figures of the newly stored readings of one batch, which hold no repeats."""
+    parts = (with_slot(batch.where(F.col("timestamp").isNotNull())).groupBy("site_id", "rack_id", "slot_ts")
              .agg(F.max("module_temperature_C").alias("max_t"), F.min("module_temperature_C").alias("min_t"),
                   F.count("module_temperature_C").alias("n")))
     overwrite_batch(parts, out, batch_id)
