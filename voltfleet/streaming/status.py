@@ -43,12 +43,13 @@ def telemetry_stream(spark: SparkSession, source_root: str, max_files: int | Non
 def newest(rows: DataFrame) -> DataFrame:
     """What the status needs of state rows: all distinct battery readings of a site's newest mark, its newest values, and its name."""
     dated = rows.where("at IS NOT NULL")
-    battery = dated.where("source = 'battery_telemetry'").distinct()
+    battery = dated.where("source = 'battery_telemetry'")
     last = battery.groupBy("source", "site_id").agg(F.max("at").alias("at"))
     values = dated.where("source != 'battery_telemetry'").groupBy("source", "site_id").agg(
         F.max(F.struct("at", -F.col("value"))).alias("last")).select("source", "site_id", "last.at", (-F.col("last")["col2"]).alias("value"))
     sites = rows.select(F.lit("site").alias("source"), "site_id").distinct()
-    kept = battery.join(last, ["source", "site_id", "at"], "left_semi")
+    # one row per site goes to the readings, so that only those of the newest marks move
+    kept = battery.join(F.broadcast(last), ["source", "site_id", "at"], "left_semi").distinct()
     return kept.unionByName(values, allowMissingColumns=True).unionByName(sites, allowMissingColumns=True)
 
 
