@@ -6,7 +6,7 @@ import re
 import pytest
 
 from voltfleet import schemas
-from voltfleet.operators import assets, diagnostics, quality, thermal
+from voltfleet.operators import assets, diagnostics, health, quality, thermal
 from voltfleet.sources import sinks
 
 NOON = dt.datetime(2026, 6, 1, 12, 0)
@@ -64,3 +64,19 @@ def test_readings_meet_ambient_temperatures_in_one_shuffle(spark, battery):
     environment = spark.createDataFrame([], schemas.ENVIRONMENT)
     plan = diagnostics.module_days(battery, environment)._jdf.queryExecution().executedPlan().toString()
     assert len(re.findall(r"Exchange[^\n]*REPARTITION_BY_COL", plan)) == 1
+
+
+def test_health_report_moves_readings_once(spark, battery):
+    specs = spark.createDataFrame([], schemas.MODULE_SPECS)
+    plan = health.module_health_report(battery, specs)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"REPARTITION_BY_COL", plan)) == 1
+    assert len(re.findall(r"Scan ExistingRDD[^\n]*module_temperature_C", plan)) == 1
+
+
+def test_charge_steps_cross_blocks_but_not_days(spark):
+    """Made-up charge that falls by a point at each mark from 03:40 to 04:10 and from 23:40 to 00:10."""
+    times = [dt.datetime(2026, 6, 1, hour, 40) + i * dt.timedelta(minutes=10) for hour in (3, 23) for i in range(4)]
+    rows = [reading("a", 20.0, time) | {"soc_percent": 50.0 - i} for i, time in enumerate(times)]
+    battery = spark.createDataFrame([tuple(r[f.name] for f in schemas.BATTERY.fields) for r in rows], schemas.BATTERY)
+    steps = health.charge_steps(health.block_readings(battery)).where("x IS NOT NULL").collect()
+    assert sorted((r.timestamp, r.x) for r in steps) == [(t, 1.0) for t in (*times[1:4], times[5], times[7])]

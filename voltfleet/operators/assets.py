@@ -48,8 +48,13 @@ def high_current_samples(battery: DataFrame, threshold_a: float = 5.0) -> DataFr
 
     Written as two comparisons rather than ``abs`` so the filter is pushed into the Parquet scan.
     """
+    return battery.where(is_high_current(threshold_a))
+
+
+def is_high_current(threshold_a: float = 5.0) -> Column:
+    """Whether a reading's current is strictly above ``threshold_a`` or below its negative."""
     i = F.col(CURRENT)
-    return battery.where((i > F.lit(threshold_a)) | (i < F.lit(-threshold_a)))
+    return (i > F.lit(threshold_a)) | (i < F.lit(-threshold_a))
 
 
 def asset_catalog(battery: DataFrame) -> DataFrame:

@@ -218,11 +218,19 @@ def internal_resistance(battery: DataFrame, by: Sequence[str] = MODULE, threshol
     if remove_charge_term:
         rows = rows.where(F.col("soc_percent").isNotNull()).withColumn(
             "module_voltage_V", F.col("module_voltage_V") - F.lit(VOLTAGE_SPAN) * F.col("soc_percent") / F.lit(100.0))
+    return fit_resistance(rows, keys)
+
+
+def fit_resistance(samples: DataFrame, keys: Sequence[str], **also: Column) -> DataFrame:
+    """Resistance of each group of ``samples`` by ``keys``; ``also`` names further aggregates of the same groups.
+
+    Rows whose voltage and current are both NULL are no samples and count only for the further aggregates.
+    """
     v, i = "module_voltage_V", "rack_total_current_A"
-    fit = rows.groupBy(*keys).agg(
+    fit = samples.groupBy(*keys).agg(
         F.regr_slope(v, i).alias("_slope"), F.regr_intercept(v, i).alias("_icpt"), F.regr_r2(v, i).alias("_r2"),
-        F.count(F.lit(1)).alias("samples"), _varies(v).alias("_vv"), _varies(i).alias("_vi"))
-    return fit.select(*keys,
+        F.count(v).alias("samples"), _varies(v).alias("_vv"), _varies(i).alias("_vi"), *(c.alias(name) for name, c in also.items()))
+    return fit.select(*keys, *also,
                       F.when(F.col("_vi"), -F.col("_slope")).alias("resistance_ohm"),
                       F.when(F.col("_vi"), F.col("_icpt")).alias("intercept_V"),
                       F.when(F.col("_vi") & F.col("_vv"), F.col("_r2")).alias("r_squared"),
@@ -256,11 +264,15 @@ def resistance_drift(battery: DataFrame, specs: DataFrame, threshold_a: float =
 def internal_resistance_daily(battery: DataFrame, threshold_a: float = 5.0) -> DataFrame:
     """Per module and landed day resistance, and its change from the module's earliest fitted day."""
     daily = internal_resistance(battery, by=(*MODULE, "date"), threshold_a=threshold_a)
+    return with_resistance_change(daily).select(*MODULE, "date", "resistance_ohm", "r_squared", "samples", "change_ohm")
+
+
+def with_resistance_change(daily: DataFrame) -> DataFrame:
+    """Add ``change_ohm``: each day's resistance minus that of the module's earliest fitted day."""
     w = (Window.partitionBy(*MODULE).orderBy("date")
          .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     first = F.first("resistance_ohm", ignorenulls=True).over(w)
-    return daily.select(*MODULE, "date", "resistance_ohm", "r_squared", "samples",
-                        (F.col("resistance_ohm") - first).alias("change_ohm"))
+    return daily.withColumn("change_ohm", F.col("resistance_ohm") - first)
 
 
 def module_cycles_daily(battery: DataFrame) -> DataFrame:

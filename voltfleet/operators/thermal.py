@@ -124,9 +124,9 @@ def slot_thermal_scores(battery: DataFrame) -> DataFrame:
     return score_slots(slot_readings(battery))
 
 
-def score_slots(readings: DataFrame) -> DataFrame:
-    """Add ``temperature_z_score`` to readings without repeats that know their slot."""
-    return (with_group_stats(readings, SITE_SLOT)
+def score_slots(readings: DataFrame, by: Sequence[str] = SITE_SLOT) -> DataFrame:
+    """Add ``temperature_z_score`` to readings without repeats that know their slot; ``by`` names site and slot."""
+    return (with_group_stats(readings, by)
             .withColumn("temperature_z_score", z_score(F.col(TEMP), F.col("spatial_median"), F.col("spatial_std")))
             .drop("readings", "spatial_median", "spatial_std"))
 
@@ -136,9 +136,14 @@ def slot_thermal_alerts(battery: DataFrame, threshold_sigma: float = 3.0) -> Dat
     return alerting(slot_thermal_scores(battery.where(F.col(TEMP).isNotNull())), threshold_sigma)
 
 
+def is_alert(threshold_sigma: float = 3.0) -> Column:
+    """Whether a scored reading is more than ``threshold_sigma`` deviations from the median; NULL without a score."""
+    return F.abs(F.col("temperature_z_score")) > F.lit(float(threshold_sigma))
+
+
 def alerting(scored: DataFrame, threshold_sigma: float = 3.0) -> DataFrame:
     """The alerts among scored readings."""
-    alerts = scored.where(F.abs(F.col("temperature_z_score")) > F.lit(float(threshold_sigma)))
+    alerts = scored.where(is_alert(threshold_sigma))
     return alerts.select("site_id", "slot_ts", "rack_id", "battery_module_id", "timestamp", TEMP,
                          "temperature_z_score", "slot_date")
 
