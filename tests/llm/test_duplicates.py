@@ -5,11 +5,12 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from voltfleet.llm.components import connected_components
 from voltfleet.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, split_directory
 from voltfleet.llm.mixing import mixed_texts
-from voltfleet.llm.near_dedup import drop_near_duplicates, near_duplicates
+from voltfleet.llm.near_dedup import _may_hold, drop_near_duplicates, near_duplicates
 from voltfleet.llm.pseudonyms import pseudonymise
 from voltfleet.llm.substring_dedup import drop_repeated_passages
 from voltfleet.llm.toxicity import training_rows
@@ -149,3 +150,13 @@ def test_components_of_chains_and_stars(spark):
     links = [(k, k + 1) for k in range(10, 40)] + [(100, k) for k in range(101, 150)] + [(99, 149), (5, 5)]
     got = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {k: 10 for k in range(11, 41)} | {k: 99 for k in range(100, 150)}
+
+
+def test_texts_are_looked_up_once_and_mostly_stay_at_home(spark, rows, tmp_path):
+    near_duplicates(spark.createDataFrame(rows, SCHEMA), str(tmp_path / "run"))
+    assert [path.name for path in (tmp_path / "run").glob("wanted*")] == ["wanted"]
+    keys = spark.range(20_000).select("id", (F.col("id") * 7).alias("other"))
+    wanted = keys.where("id % 20 = 3")
+    held = {r["id"] for r in _may_hold(keys, wanted, ["id", "other"]).collect()}
+    assert held >= set(range(3, 20_000, 20)) and len(held) < 3000
+    assert _may_hold(keys, wanted.limit(0), ["id", "other"]).count() == 0
