@@ -48,9 +48,12 @@ _STEPS = [(a, b, DECAY ** (b - 2)) for b in range(2, SPAN) for a in range(1, b)]
 def _letters(words: Words) -> Words:
     """The words as letter codes between edge marks, without digits and punctuation."""
     codes = _CODE[words.data]
-    kept = np.concatenate([[0], np.cumsum(codes > 0)])
+    kept = np.zeros(len(codes) + 1, np.int64)
+    np.cumsum(codes > 0, out=kept[1:])
     start, length = kept[words.start], kept[words.end] - kept[words.start] + 2
-    data, offsets = gather(np.concatenate([[_EDGE], codes[codes > 0], [_EDGE]]), start, length)
+    del kept
+    edge = np.full(1, _EDGE, codes.dtype)
+    data, offsets = gather(np.concatenate([edge, codes[codes > 0], edge]), start, length)
     data[offsets[:-1]] = data[offsets[1:] - 1] = _EDGE
     return Words(data, offsets[:-1], offsets[1:], words.first)
 
@@ -214,6 +217,7 @@ def fit_toxicity(texts: list[str], labels: np.ndarray) -> ToxicityModel:
     value, vector = np.linalg.eigh(landmarks.similarities(chosen_words))
     root = vector / np.sqrt(np.maximum(value, 1e-3))
     x, suspicious = features @ root, features.sum(axis=1)
+    del features, close
     for _ in range(3):
         best = np.full(len(texts), -np.inf)
         np.maximum.at(best, of, suspicious)
